@@ -97,6 +97,22 @@ def parse_decimal_text(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
+_MIN_NORMAL = 2.2250738585072014e-308
+
+
+def _subnormal_scientific(x: Column) -> Column:
+    """Shortest round-trip ``%e`` text of a subnormal double (fewer than 15
+    significant digits are exact there, so every precision is tried); null
+    for other values."""
+    chain = None
+    for p in range(1, 18):
+        cand = F.format_string(f"%.{p - 1}e", x)
+        chain = F.when(cand.try_cast("double") == x, cand) if chain is None else chain.when(
+            cand.try_cast("double") == x, cand
+        )
+    return F.when((F.abs(x) < F.lit(_MIN_NORMAL)) & (x != 0), chain)
+
+
 def _scientific_to_plain(sci: Column) -> Column:
     """Turn Java ``%e`` text (``-d.ddde+XX``) into plain decimal text with no
     exponent, trailing zeros removed and at least one fractional digit."""
@@ -140,9 +156,12 @@ def with_plain_decimal_texts(df: DataFrame, fields: dict[str, Column]) -> DataFr
     )
     df = df.withColumns(
         {
-            t[n][4]: F.when(col(n, 1).try_cast("double") == col(n, 0), col(n, 1))
-            .when(col(n, 2).try_cast("double") == col(n, 0), col(n, 2))
-            .otherwise(col(n, 3))
+            t[n][4]: F.coalesce(
+                _subnormal_scientific(col(n, 0)),
+                F.when(col(n, 1).try_cast("double") == col(n, 0), col(n, 1))
+                .when(col(n, 2).try_cast("double") == col(n, 0), col(n, 2))
+                .otherwise(col(n, 3)),
+            )
             for n in names
         }
     )
@@ -185,14 +204,18 @@ def plain_decimal_text(c: Column) -> Column:
     one fractional digit and no exponent: 52.0, -122.23, 1234567.0.
 
     Candidates with 15, 16 and 17 significant digits are tried in that order;
-    the first that reads back exactly is used.  Null and non-finite give null.
+    the first that reads back exactly is used.  For a normal double, if any
+    text of 15 digits or fewer reads back exactly, the 15-digit rounding is
+    that text padded with zeros, which are then dropped.  Subnormal doubles
+    have less precision, so there every length is tried.  Null and non-finite give null.
     """
     x = finite_or_null(c.cast("double"))
     cands = [F.when(x.isNotNull(), F.format_string(f"%.{p - 1}e", x)) for p in (15, 16, 17)]
-    chosen = (
+    chosen = F.coalesce(
+        _subnormal_scientific(x),
         F.when(cands[0].try_cast("double") == x, cands[0])
         .when(cands[1].try_cast("double") == x, cands[1])
-        .otherwise(cands[2])
+        .otherwise(cands[2]),
     )
     return F.when(x.isNotNull(), _scientific_to_plain(chosen))
 
