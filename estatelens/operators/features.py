@@ -57,7 +57,13 @@ def clean_districts(districts: DataFrame) -> DataFrame:
 
     Repeated input rows stay as often as they appear.
     """
-    derived = with_derived_features(finite_measures(districts))
+    complete = F.lit(True)
+    for c in S.SOURCE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    for c in S.NUMERIC_MEASURES:
+        complete = complete & (F.abs(F.col(c)) < F.lit(float("inf")))
+    # Null checks on stored columns reach the Parquet scan as pushed filters.
+    derived = with_derived_features(districts.where(complete))
     return derived.where(clean_row_flag(derived)).select(*CLEAN_COLUMNS)
 
 
