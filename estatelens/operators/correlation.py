@@ -33,21 +33,47 @@ def _pair_aggs(a: Column, b: Column, tag: str, diagonal: bool = False) -> list[C
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] = S.NUMERIC_MEASURES) -> DataFrame:
-    """All ordered pairs (col_a, col_b), diagonal included: corr and n_pairs."""
+    """All ordered pairs (col_a, col_b), diagonal included: corr and n_pairs.
+
+    Each row is unpivoted into one (pair, x, y) entry per unordered pair
+    inside the scan stage, masked to the rows where both values are present;
+    a grouped aggregation with map-side partial aggregates then leaves one
+    row per pair.  The same work as one wide aggregate, with generated code
+    that stays small however many columns there are.
+    """
     vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
-    aggs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            aggs += _pair_aggs(F.col(a), F.col(columns[j]), f"{i}_{j}", diagonal=(i == j))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
     entries = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            tag = f"{min(i, j)}_{max(i, j)}"
-            entries.append(
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                         F.col(f"c_{tag}").alias("corr"), F.col(f"n_{tag}").alias("n_pairs"))
-            )
-    return rows_from_entries(vals.agg(*aggs), entries)
+    for k, (i, j) in enumerate(pairs):
+        a, b = F.col(columns[i]), F.col(columns[j])
+        both = a.isNotNull() & b.isNotNull()
+        entries.append(F.struct(F.lit(k).alias("pair"), F.when(both, a).alias("x"), F.when(both, b).alias("y")))
+    stats = (
+        vals.select(F.inline(F.array(*entries)))
+        .groupBy("pair")
+        .agg(
+            F.count("x").alias("n"),
+            F.covar_samp("x", "y").alias("cov"),
+            F.stddev_samp("x").alias("sx"),
+            F.stddev_samp("y").alias("sy"),
+        )
+    )
+    defined = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    diagonal = F.col("pair").isin([k for k, (i, j) in enumerate(pairs) if i == j])
+    corr = F.when(
+        defined,
+        F.when(diagonal, F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
+        ),
+    )
+    # Both orders of each pair: a literal table of p * p names, joined by broadcast.
+    names = df.sparkSession.createDataFrame(
+        [(k, columns[u], columns[v]) for k, (i, j) in enumerate(pairs) for u, v in sorted({(i, j), (j, i)})],
+        "pair int, col_a string, col_b string",
+    )
+    return F.broadcast(names).join(stats.select("pair", corr.alias("corr"), F.col("n").alias("n_pairs")), "pair").select(
+        "col_a", "col_b", "corr", "n_pairs"
+    )
 
 
 def correlations_with(df: DataFrame, columns: list[str], target: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Unregularised least squares from one distributed pass.
-
-The executors compute the feature means and the centred cross-product
-(covariance) matrix with Spark's numerically stable ``covar_pop`` aggregates;
-only that p x p summary reaches the driver, where the normal equations are
-solved.  When features are collinear the solution with the smallest
-coefficient norm (intercept excluded) is returned: the rank is found on the
-correlation-scaled matrix, and the particular solution is projected off the
-null space in the original units.
+"""Unregularised least squares from distributed moments.
+
+The executors compute the feature means and the covariance matrix with
+MLlib's column summarizer and distributed Gramian (per-partition
+cross-products combined by a tree aggregate); only that p x p summary
+reaches the driver, where the normal equations are solved.  When features
+are collinear the solution with the smallest coefficient norm (intercept
+excluded) is returned: the rank is found on the correlation-scaled matrix,
+and the particular solution is projected off the null space in the original
+units.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,27 +63,39 @@ def _min_norm_solve(cov: np.ndarray, rhs: np.ndarray) -> np.ndarray:
     return beta
 
 
-def fit_least_squares(df: DataFrame, features: list[Column], names: list[str], label: Column) -> LinearFit:
-    """Fit label = intercept + sum beta_j * feature_j by least squares."""
+def _moments(df: DataFrame, features: list[Column], label: Column) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and sample covariance matrix of (features..., label),
+    from MLlib's distributed Gramian (a tree aggregate of per-partition
+    cross-products) and its column summarizer."""
     p = len(features)
-    vals = df.select(*[f.cast("double").alias(f"x{i}") for i, f in enumerate(features)], label.cast("double").alias("y"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.var_pop("y").alias("vy")]
-    aggs += [F.avg(f"x{i}").alias(f"m{i}") for i in range(p)]
-    aggs += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.covar_pop(f"x{i}", "y").alias(f"cy{i}") for i in range(p)]
-    row = vals.agg(*aggs).first()
-    n = row["n"]
+    cols = [f"x{i}" for i in range(p)] + ["y"]
+    vals = df.select(*[f.cast("double").alias(c) for f, c in zip(features, cols)], label.cast("double").alias("y"))
+    vec = VectorAssembler(inputCols=cols, outputCol="v", handleInvalid="skip").transform(vals).select("v")
+    summary = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("v")).alias("s")).first()["s"]
+    n = int(summary["count"])
     if n == 0:
         raise ValueError("cannot fit least squares on an empty table")
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    rhs = np.array([row[f"cy{i}"] or 0.0 for i in range(p)])
-    beta = _min_norm_solve(cov, rhs)
-    means = np.array([row[f"m{i}"] for i in range(p)])
-    intercept = float(row["my"] - means @ beta)
-    return LinearFit(list(names), intercept, [float(b) for b in beta], n, float((row["vy"] or 0.0) * n))
+    means = summary["mean"].toArray()
+    var = summary["variance"].toArray()
+    if n < 2:
+        return n, means, np.zeros((p + 1, p + 1))
+    corr = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    sd = np.sqrt(np.clip(var, 0.0, None))
+    corr = np.where(np.isfinite(corr), corr, 0.0)
+    cov = corr * np.outer(sd, sd)
+    np.fill_diagonal(cov, var)
+    return n, means, cov
+
+
+def fit_least_squares(df: DataFrame, features: list[Column], names: list[str], label: Column) -> LinearFit:
+    """Fit label = intercept + sum beta_j * feature_j by least squares.
+
+    Rows with a missing feature or label are left out."""
+    p = len(features)
+    n, means, cov = _moments(df, features, label)
+    beta = _min_norm_solve(cov[:p, :p], cov[:p, p])
+    intercept = float(means[p] - means[:p] @ beta)
+    return LinearFit(list(names), intercept, [float(b) for b in beta], n, float(cov[p, p] * (n - 1)))
 
 
 def r_squared(df: DataFrame, fit: LinearFit, features: list[Column], label: Column) -> float | None:
