@@ -1,4 +1,4 @@
-"""Pearson correlations with pairwise deletion, in one aggregation pass.
+"""Pearson correlations with pairwise deletion.
 
 Spark's ``corr`` raises on a constant column under ANSI mode and
 ``ml.stat.Correlation`` has no pairwise deletion, so each pair is computed as
@@ -9,29 +9,15 @@ constant side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
 from estatelens.functions.numeric import finite_or_null
-from estatelens.operators.common import numbered, rows_from_entries
+from estatelens.operators.common import numbered
 from estatelens.operators.encoding import TargetEncoding, target_encode_apply
 
 
-def _pair_aggs(a: Column, b: Column, tag: str, diagonal: bool = False) -> list[Column]:
-    both = a.isNotNull() & b.isNotNull()
-    ma, mb = F.when(both, a), F.when(both, b)
-    sa, sb = F.stddev_samp(ma), F.stddev_samp(mb)
-    n = F.count_if(both)
-    defined = (n >= 2) & (sa > 0) & (sb > 0)
-    if diagonal:
-        corr = F.when(defined, F.lit(1.0))
-    else:
-        raw = F.try_divide(F.covar_samp(ma, mb), sa * sb)
-        corr = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    return [corr.alias(f"c_{tag}"), n.alias(f"n_{tag}")]
-
-
 def correlation_matrix(df: DataFrame, columns: list[str] = S.NUMERIC_MEASURES) -> DataFrame:
     """All ordered pairs (col_a, col_b), diagonal included: corr and n_pairs.
 
@@ -77,15 +63,38 @@ def correlation_matrix(df: DataFrame, columns: list[str] = S.NUMERIC_MEASURES) -
 
 
 def correlations_with(df: DataFrame, columns: list[str], target: str) -> DataFrame:
-    """Signed correlation of each column with ``target``: (column_name, corr)."""
-    vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in dict.fromkeys(columns + [target])])
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += _pair_aggs(F.col(c), F.col(target), str(i), diagonal=(c == target))
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c_{i}").alias("corr")) for i, c in enumerate(columns)
-    ]
-    return rows_from_entries(vals.agg(*aggs), entries)
+    """Signed correlation of each column with ``target``: (column_name, corr).
+
+    Unpivoted like :func:`correlation_matrix`: one (column, x, y) entry per
+    column and row, then one small grouped aggregate."""
+    names = list(dict.fromkeys(columns + [target]))
+    vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in names])
+    y = F.col(target)
+    entries = []
+    for c in columns:
+        x = F.col(c)
+        both = x.isNotNull() & y.isNotNull()
+        entries.append(F.struct(F.lit(c).alias("column_name"), F.when(both, x).alias("x"), F.when(both, y).alias("y")))
+    stats = (
+        vals.select(F.inline(F.array(*entries)))
+        .groupBy("column_name")
+        .agg(
+            F.count("x").alias("n"),
+            F.covar_samp("x", "y").alias("cov"),
+            F.stddev_samp("x").alias("sx"),
+            F.stddev_samp("y").alias("sy"),
+        )
+    )
+    defined = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    corr = F.when(
+        defined,
+        F.when(F.col("column_name") == F.lit(target), F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
+        ),
+    )
+    # Every requested column appears, even when no row reaches the aggregate.
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return F.broadcast(listed).join(stats.select("column_name", corr.alias("corr")), "column_name", "left")
 
 
 TARGET_CORRELATION_COLUMNS = S.NUMERIC_INPUTS + [S.LABEL] + S.DERIVED_FEATURES

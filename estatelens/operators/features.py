@@ -74,3 +74,26 @@ def clean_row_flag(derived: DataFrame) -> Column:
     for c in S.SOURCE_COLUMNS + S.DERIVED_FEATURES:
         flag = flag & F.col(c).isNotNull()
     return flag
+
+
+def align_columns(df: DataFrame, columns: list[str], on_missing: str = "error", fill: float = 0.0) -> DataFrame:
+    """Select ``columns`` in that order and drop any others.
+
+    An absent column is an error (``on_missing='error'``), becomes ``fill``
+    (``'zero'``) or becomes null (``'null'``).
+    """
+    present = set(df.columns)
+    missing = [c for c in columns if c not in present]
+    if missing and on_missing == "error":
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    if on_missing not in ("error", "zero", "null"):
+        raise ValueError("on_missing must be 'error', 'zero' or 'null'")
+    out = []
+    for c in columns:
+        if c in present:
+            out.append(F.col(c))
+        elif on_missing == "zero":
+            out.append(F.lit(fill).cast("double").alias(c))
+        else:
+            out.append(F.lit(None).cast("double").alias(c))
+    return df.select(*out)

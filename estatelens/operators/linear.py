@@ -104,3 +104,9 @@ def r_squared(df: DataFrame, fit: LinearFit, features: list[Column], label: Colu
     row = df.agg(F.sum(e * e).alias("sse"), F.var_pop(label).alias("v"), F.count(F.lit(1)).alias("n")).first()
     sst = (row["v"] or 0.0) * row["n"]
     return None if sst <= 0 else 1.0 - row["sse"] / sst
+
+
+def add_constant(df: DataFrame, name: str = "const") -> DataFrame:
+    """Prepend a column of ones for models without their own intercept; the
+    fits here take the intercept themselves and do not need it."""
+    return df.select(F.lit(1.0).alias(name), "*")

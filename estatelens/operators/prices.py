@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas as S
 from estatelens.operators.common import rows_from_entries
-from estatelens.operators.quantiles import exact_quantiles
+from estatelens.operators.quantiles import quantiles_with
 
 # Price bands: (name, lower bound inclusive or None, upper bound exclusive or None).
 PRICE_BANDS = [
@@ -29,10 +29,10 @@ PRICE_ZONES = [
 INCOME_BINS = ["Low", "Medium-Low", "Medium-High", "High"]
 
 
-def price_stats(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+def price_stats(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
     """Min, max, mean, median, sample deviation and sum of price.  An empty
     input gives a sum of 0 and nulls elsewhere."""
-    median = exact_quantiles(clean, [(label, 0.5)])[(label, 0.5)]
+    median = quantiles_with(clean, [(label, 0.5)], known)[(label, 0.5)]
     p = F.col(label)
     return clean.agg(
         F.min(p).alias("price_min"),
@@ -87,16 +87,21 @@ def price_by_category(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
     )
 
 
-def income_quartile_edges(clean: DataFrame, income: str = "median_income") -> list[float | None]:
+INCOME_EDGE_QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+
+def income_quartile_edges(clean: DataFrame, income: str = "median_income", known=None) -> list[float | None]:
     """e0 = min, e1..e3 = quartiles (linear interpolation), e4 = max."""
-    q = exact_quantiles(clean, [(income, 0.0), (income, 0.25), (income, 0.5), (income, 0.75), (income, 1.0)])
+    q = quantiles_with(clean, [(income, p) for p in INCOME_EDGE_QUANTILES], known)
     return [q[(income, p)] for p in (0.0, 0.25, 0.5, 0.75, 1.0)]
 
 
-def income_quartile_prices(clean: DataFrame, income: str = "median_income", label: str = S.LABEL) -> DataFrame:
+def income_quartile_prices(
+    clean: DataFrame, income: str = "median_income", label: str = S.LABEL, known=None
+) -> DataFrame:
     """Mean price per right-closed income quartile bin (the first bin holds
     the minimum).  Repeated edges make every bin report 0 rows and mean 0."""
-    edges = income_quartile_edges(clean, income)
+    edges = income_quartile_edges(clean, income, known)
     x, p = F.col(income), F.col(label)
     degenerate = any(e is None for e in edges) or len(set(edges)) < len(edges)
     aggs = []

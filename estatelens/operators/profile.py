@@ -16,7 +16,7 @@ from estatelens import schemas as S
 from estatelens.functions.numeric import finite_or_null, is_finite
 from estatelens.operators.common import numbered, rows_from_entries
 from estatelens.operators.features import CLEAN_COLUMNS, clean_row_flag, finite_measures, with_derived_features
-from estatelens.operators.quantiles import exact_quantiles
+from estatelens.operators.quantiles import exact_quantiles, quantiles_with
 
 
 def _kind(data_type: T.DataType) -> str:
@@ -137,8 +137,8 @@ def geo_extent(clean: DataFrame) -> DataFrame:
     )
 
 
-def _min_max_mean_median(clean: DataFrame, column: str, prefix: str) -> DataFrame:
-    median = exact_quantiles(clean, [(column, 0.5)])[(column, 0.5)]
+def _min_max_mean_median(clean: DataFrame, column: str, prefix: str, known=None) -> DataFrame:
+    median = quantiles_with(clean, [(column, 0.5)], known)[(column, 0.5)]
     return clean.agg(
         F.min(column).alias(f"{prefix}_min"),
         F.max(column).alias(f"{prefix}_max"),
@@ -146,12 +146,12 @@ def _min_max_mean_median(clean: DataFrame, column: str, prefix: str) -> DataFram
     ).withColumn(f"{prefix}_median", F.lit(median).cast("double"))
 
 
-def age_stats(clean: DataFrame) -> DataFrame:
-    return _min_max_mean_median(clean, "housing_median_age", "age")
+def age_stats(clean: DataFrame, known=None) -> DataFrame:
+    return _min_max_mean_median(clean, "housing_median_age", "age", known)
 
 
-def population_stats(clean: DataFrame) -> DataFrame:
-    return _min_max_mean_median(clean, "population", "pop")
+def population_stats(clean: DataFrame, known=None) -> DataFrame:
+    return _min_max_mean_median(clean, "population", "pop", known)
 
 
 def room_stats(clean: DataFrame) -> DataFrame:

@@ -82,17 +82,23 @@ def exact_quantiles(
     aggs = []
     for i, c in enumerate(columns):
         aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}")]
-    for j, t in enumerate(targets):
-        lo_q, hi_q = max(0.0, t.q - margin), min(1.0, t.q + margin)
-        aggs.append(F.percentile_approx(t.column, [lo_q, hi_q], accuracy).alias(f"b{j}"))
+    # One sketch per column serves every target on it: its bracket edges.
+    edges = {c: [] for c in columns}
+    for t in targets:
+        edges[t.column] += [max(0.0, t.q - margin), min(1.0, t.q + margin)]
+    for i, c in enumerate(columns):
+        aggs.append(F.percentile_approx(c, edges[c], accuracy).alias(f"b{i}"))
     row = vals.agg(*aggs).first()
-    for j, t in enumerate(targets):
+    used = {c: 0 for c in columns}
+    for t in targets:
         i = columns.index(t.column)
+        k = used[t.column]
+        used[t.column] += 2
         t.n = row[f"n{i}"]
         if t.n == 0:
             continue
         t.k_lo, t.k_hi = math.floor(t.pos), math.ceil(t.pos)
-        lo, hi = row[f"b{j}"]
+        lo, hi = row[f"b{i}"][k], row[f"b{i}"][k + 1]
         t.lo = row[f"mn{i}"] if t.q - margin <= 0 else lo
         t.hi = row[f"mx{i}"] if t.q + margin >= 1 else hi
         mn, mx = row[f"mn{i}"], row[f"mx{i}"]
@@ -197,6 +203,19 @@ def _fetch_distinct(vals: DataFrame, t: _Target) -> None:
     t.values = sorted((r["v"], r["count"]) for r in grouped.toLocalIterator())
 
 
+def quantiles_with(
+    df: DataFrame, specs: list[tuple[str, float]], known: dict[tuple[str, float], float | None] | None = None
+) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of ``specs``, taking any already in ``known`` (values
+    computed earlier over the same rows) and computing the rest in one go."""
+    known = known or {}
+    missing = [s for s in specs if s not in known]
+    out = {s: known[s] for s in specs if s in known}
+    if missing:
+        out.update(exact_quantiles(df, missing))
+    return out
+
+
 def exact_quantile(df: DataFrame, column: str, q: float, **kw) -> float | None:
     return exact_quantiles(df, [(column, q)], **kw)[(column, q)]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas as S
-from estatelens.operators.quantiles import approx_quantiles, exact_quantiles
+from estatelens.operators.quantiles import approx_quantiles, quantiles_with
 
 # The quantiles the market insights use: (column, q).
 INSIGHT_QUANTILES = [
@@ -37,9 +37,9 @@ _THRESHOLD_SCHEMA = T.StructType(
 )
 
 
-def quantile_thresholds(clean: DataFrame, specs=INSIGHT_QUANTILES) -> DataFrame:
+def quantile_thresholds(clean: DataFrame, specs=INSIGHT_QUANTILES, known=None) -> DataFrame:
     """Exact thresholds: one row per (column_name, q, value)."""
-    values = exact_quantiles(clean, list(specs))
+    values = quantiles_with(clean, list(specs), known)
     spark = SparkSession.getActiveSession() or clean.sparkSession
     return spark.createDataFrame([(c, float(q), values[(c, q)]) for c, q in specs], _THRESHOLD_SCHEMA)
 
@@ -67,8 +67,8 @@ def market_overview(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
     )
 
 
-def _segment(clean: DataFrame, q: float, above: bool, label: str) -> DataFrame:
-    threshold = exact_quantiles(clean, [(label, q)])[(label, q)]
+def _segment(clean: DataFrame, q: float, above: bool, label: str, known=None) -> DataFrame:
+    threshold = quantiles_with(clean, [(label, q)], known)[(label, q)]
     p = F.col(label)
     inside = (p > F.lit(threshold)) if above else (p < F.lit(threshold))
     thr = F.lit(threshold).cast("double")
@@ -96,21 +96,21 @@ def _segment(clean: DataFrame, q: float, above: bool, label: str) -> DataFrame:
     return total.unionByName(per_category)
 
 
-def premium_segment(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+def premium_segment(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
     """Rows priced strictly above the 0.9 quantile: a total row and one row per category."""
-    return _segment(clean, PREMIUM_Q, True, label)
+    return _segment(clean, PREMIUM_Q, True, label, known)
 
 
-def affordable_segment(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+def affordable_segment(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
     """Rows priced strictly below the 0.25 quantile: a total row and one row per category."""
-    return _segment(clean, AFFORDABLE_Q, False, label)
+    return _segment(clean, AFFORDABLE_Q, False, label, known)
 
 
-def opportunity_counts(clean: DataFrame) -> DataFrame:
+def opportunity_counts(clean: DataFrame, known=None) -> DataFrame:
     """Spacious homes (rooms per household above its 0.8 quantile), crowded
     households (more than 3 people per household) and undervalued districts
     (income above its 0.7 quantile and price below its median).  Overlapping."""
-    q = exact_quantiles(clean, [("rooms_per_household", 0.8), ("median_income", 0.7), (S.LABEL, 0.5)])
+    q = quantiles_with(clean, [("rooms_per_household", 0.8), ("median_income", 0.7), (S.LABEL, 0.5)], known)
     return clean.agg(
         F.count_if(F.col("rooms_per_household") > F.lit(q[("rooms_per_household", 0.8)])).alias("n_spacious"),
         F.count_if(F.col("population_per_household") > F.lit(CROWDED_PEOPLE_PER_HOUSEHOLD)).alias("n_growing"),
@@ -120,10 +120,10 @@ def opportunity_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def segment_income_profile(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+def segment_income_profile(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
     """Size, mean price and mean income per segment ('affordable' below the
     0.25 price quantile, 'premium' above the 0.9 one) and category."""
-    q = exact_quantiles(clean, [(label, AFFORDABLE_Q), (label, PREMIUM_Q)])
+    q = quantiles_with(clean, [(label, AFFORDABLE_Q), (label, PREMIUM_Q)], known)
     p = F.col(label)
     segment = F.when(p < F.lit(q[(label, AFFORDABLE_Q)]), F.lit("affordable")).when(
         p > F.lit(q[(label, PREMIUM_Q)]), F.lit("premium")

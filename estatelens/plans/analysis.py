@@ -151,7 +151,7 @@ def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_impact_summary(clean)
 
 
-def price_impact_summary(clean: DataFrame) -> DataFrame:
+def price_impact_summary(clean: DataFrame, known=None) -> DataFrame:
     """Correlation items per factor group, plus mean price per category
     (location) and per income quartile (income)."""
     spark = clean.sparkSession
@@ -170,7 +170,7 @@ def price_impact_summary(clean: DataFrame) -> DataFrame:
         F.lit("mean_price").alias("kind"),
         F.col("mean_price").alias("value"),
     )
-    quartile_items = prices.income_quartile_prices(clean).select(
+    quartile_items = prices.income_quartile_prices(clean, known=known).select(
         F.lit("income").alias("factor_group"),
         F.col("bin").alias("item"),
         F.lit("mean_price").alias("kind"),

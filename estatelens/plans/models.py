@@ -14,6 +14,7 @@ Layout of a bundle folder:
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -154,6 +155,7 @@ def save_bundle(bundle: PriceModelBundle, path: str) -> str:
         "label_min": bundle.label_min,
         "label_max": bundle.label_max,
         "settings": bundle.settings,
+        "saved_id": uuid.uuid4().hex,
     }
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
     return path
@@ -166,19 +168,29 @@ def bundle_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+_LOADED: dict[tuple[str, str], PriceModelBundle] = {}
+
+
 def load_bundle(spark: SparkSession, path: str) -> PriceModelBundle:
-    """Load a bundle written by :func:`save_bundle`; raises when it is missing."""
+    """Load a bundle written by :func:`save_bundle`; raises when it is missing.
+
+    Loaded bundles are kept per process, keyed by folder and metadata, so a
+    series of jobs on one model reads its trees once.
+    """
     try:
         meta_text = spark.read.text(f"{path}/meta").first()
     except Exception as exc:
         raise FileNotFoundError(f"no price model bundle at {path}") from exc
     if meta_text is None:
         raise FileNotFoundError(f"no price model bundle at {path}")
+    key = (path, meta_text[0])
+    if key in _LOADED and _LOADED[key].encoding.table.sparkSession is spark:
+        return _LOADED[key]
     meta = json.loads(meta_text[0])
     model = PipelineModel.load(f"{path}/model")
     table = spark.read.parquet(f"{path}/encoding")
     encoding = TargetEncoding(table, meta["prior"], meta["n_categories"], meta["category_column"])
-    return PriceModelBundle(
+    bundle = PriceModelBundle(
         model=model,
         feature_names=meta["feature_names"],
         encoding=encoding,
@@ -187,3 +199,5 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModelBundle:
         label_max=meta["label_max"],
         settings=meta["settings"],
     )
+    _LOADED[key] = bundle
+    return bundle

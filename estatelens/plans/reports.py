@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas as S
 from estatelens.operators import correlation, prices, profile, segments
 from estatelens.operators.features import clean_districts
+from estatelens.operators.quantiles import exact_quantiles
 from estatelens.plans.analysis import price_impact_summary
 from estatelens.plans.training import feature_importance, model_performance, served_bundle
 from estatelens.session import fresh_location, shared_dir
@@ -57,6 +58,13 @@ def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None =
     raw = read_districts(spark, data_dir)
     clean = clean_districts(raw).persist()
     try:
+        # Every quantile the report uses, computed together over the clean rows.
+        known = exact_quantiles(
+            clean,
+            [("housing_median_age", 0.5), ("population", 0.5)]
+            + [("median_income", p) for p in prices.INCOME_EDGE_QUANTILES]
+            + list(segments.INSIGHT_QUANTILES),
+        )
         parts = [
             _wide("overview", profile.dataset_overview(clean).limit(1).select("n_rows", "n_columns")),
             profile.null_counts(raw).select(
@@ -66,9 +74,9 @@ def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None =
                 F.lit(None).cast("string").alias("text"),
             ),
             _wide("attributes", profile.geo_extent(clean)),
-            _wide("attributes", profile.age_stats(clean)),
+            _wide("attributes", profile.age_stats(clean, known)),
             _wide("attributes", profile.room_stats(clean)),
-            _wide("attributes", profile.population_stats(clean)),
+            _wide("attributes", profile.population_stats(clean, known)),
             _wide("attributes", profile.household_stats(clean)),
             _wide("attributes", profile.income_stats(clean)),
             profile.category_counts(clean).select(
@@ -77,7 +85,7 @@ def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None =
                 F.col("n_rows").cast("double").alias("value"),
                 F.col(S.CATEGORY).alias("text"),
             ),
-            _wide("prices", prices.price_stats(clean)),
+            _wide("prices", prices.price_stats(clean, known=known)),
             prices.price_bands(clean).select(
                 F.lit("prices").alias("section"),
                 F.concat(F.lit("band:"), "band").alias("metric"),
@@ -102,22 +110,22 @@ def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None =
                 F.col("importance").alias("value"),
                 F.col("feature").alias("text"),
             ),
-            price_impact_summary(clean).select(
+            price_impact_summary(clean, known).select(
                 F.lit("influences").alias("section"),
                 F.concat_ws(":", "factor_group", "kind").alias("metric"),
                 F.col("value"),
                 F.col("item").alias("text"),
             ),
             _wide("insights", segments.market_overview(clean)),
-            segments.quantile_thresholds(clean).select(
+            segments.quantile_thresholds(clean, known=known).select(
                 F.lit("insights").alias("section"),
                 F.concat(F.lit("threshold:"), "column_name", F.lit("@"), F.col("q").cast("string")).alias("metric"),
                 F.col("value"),
                 F.lit(None).cast("string").alias("text"),
             ),
-            _segment_rows("premium", segments.premium_segment(clean)),
-            _segment_rows("affordable", segments.affordable_segment(clean)),
-            _wide("insights", segments.opportunity_counts(clean)),
+            _segment_rows("premium", segments.premium_segment(clean, known=known)),
+            _segment_rows("affordable", segments.affordable_segment(clean, known=known)),
+            _wide("insights", segments.opportunity_counts(clean, known)),
             _wide("model", model_performance(served_bundle(spark, data_dir, bundle_path), clean)),
         ]
         out = parts[0]

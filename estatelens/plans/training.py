@@ -44,9 +44,23 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_districts(read_districts(spark, data_dir))
 
 
+def _file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(file, length, modification time) of every input file of a table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(spark.read.parquet(path).inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        status = p.getFileSystem(conf).getFileStatus(p)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return stamps
+
+
 def _input_key(spark: SparkSession, data_dir: str, purpose: str, settings: M.ForestSettings) -> str:
-    files = sorted(spark.read.parquet(table_path(data_dir, "districts")).inputFiles())
-    digest = hashlib.sha1(json_key(purpose, files, settings.__dict__).encode()).hexdigest()[:16]
+    """Folder of a model trained from this exact input: the key covers each
+    input file's name, length and modification time and the settings."""
+    stamps = _file_stamps(spark, table_path(data_dir, "districts"))
+    digest = hashlib.sha1(json_key(purpose, stamps, settings.__dict__).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/estatelens/models/{purpose}-{digest}"
 
 
