@@ -61,35 +61,38 @@ def _decimal_digit_table() -> tuple[str, str]:
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?$"
 
 
-_WS_TRIM = r"(?U)^\s+|\s+$"
-
+def with_parsed_decimals(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add one parsed double per entry of ``fields`` (output name -> text),
+    by the rule of :func:`parse_decimal_text`.
 
-def trim_white_space(c: Column) -> Column:
-    """Remove surrounding white space of any kind (not only ASCII blanks)."""
-    return F.regexp_replace(c, _WS_TRIM, "")
+    The parse runs in its own projection and the finiteness guard in the
+    next, so each text goes through the regular expressions once.
+    """
+    raw = {f"__parsed_{i}": _parse_unchecked(text) for i, text in enumerate(fields.values())}
+    staged = df.withColumns(raw)
+    out = {name: finite_or_null(F.col(f"__parsed_{i}")) for i, name in enumerate(fields)}
+    return staged.withColumns(out).drop(*raw)
 
 
-def with_parsed_decimals(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    """Add one parsed double per entry of ``fields`` (output name -> text),
-    by :func:`parse_decimal_text`."""
-    return df.withColumns({name: parse_decimal_text(text) for name, text in fields.items()})
+def _parse_unchecked(c: Column) -> Column:
+    src, dst = _decimal_digit_table()
+    ascii_text = F.when(c.rlike("[^\\x00-\\x7F]"), F.translate(c, src, dst)).otherwise(c)
+    matched = F.regexp_extract(ascii_text, f"(?U)^\\s*({DECIMAL_PATTERN[1:-1]})\\s*$", 1)
+    return F.regexp_replace(matched, "_", "").try_cast("double")
 
 
 def parse_decimal_text(c: Column) -> Column:
     """Parse typed text as a finite double, or null when it is not a decimal number.
 
-    The text is trimmed of white space of any kind and every Unicode decimal
-    digit is mapped to its ASCII digit; the result must then match
-    :data:`DECIMAL_PATTERN` as a whole (``regexp_extract`` gives '' otherwise,
-    which the cast turns into null).  Words such as ``nan`` and ``inf``, hex
-    and thousands separators do not match.  Underscores are removed before the
-    cast.  Values that overflow to infinity are null.  The input is referenced
-    once, so the expression stays small wherever the optimizer inlines it.
+    Every Unicode decimal digit is mapped to its ASCII digit (only texts
+    holding a non-ASCII character need the mapping); the result, with white
+    space of any kind around it, must match :data:`DECIMAL_PATTERN`
+    (``regexp_extract`` gives '' otherwise, which the cast turns into null).
+    Words such as ``nan`` and ``inf``, hex and thousands separators do not
+    match.  Underscores are removed before the cast.  Values that overflow to
+    infinity are null.  Many fields at once: :func:`with_parsed_decimals`.
     """
-    src, dst = _decimal_digit_table()
-    ascii_text = F.translate(trim_white_space(c), src, dst)
-    matched = F.regexp_extract(ascii_text, f"^({DECIMAL_PATTERN[1:-1]})$", 1)
-    return finite_or_null(F.regexp_replace(matched, "_", "").try_cast("double"))
+    return finite_or_null(_parse_unchecked(c))
 
 
 # ---------------------------------------------------------------------------

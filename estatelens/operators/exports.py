@@ -10,6 +10,7 @@ order, into one file below a folder per user.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,10 +220,11 @@ def export_history(log: DataFrame, fmt: str, path: str, as_of: Column | None = N
     what was written."""
     check_format(fmt)
     as_of = as_of if as_of is not None else F.localtimestamp()
+    # Formatted once: the write and the returned frame share the persisted rows.
     if fmt == "csv":
-        rows = csv_rows(log)
+        rows = csv_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
         write_csv(rows, path)
         return rows
-    lines = json_lines(log, as_of) if fmt == "json" else text_lines(log, as_of)
+    lines = (json_lines(log, as_of) if fmt == "json" else text_lines(log, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     write_lines(lines, path)
     return lines
