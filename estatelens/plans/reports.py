@@ -157,3 +157,21 @@ def _segment_rows(name: str, seg: DataFrame) -> DataFrame:
         F.col(S.CATEGORY).alias("text"),
     )
     return t.unionByName(c)
+
+
+def report_documents(report: DataFrame) -> DataFrame:
+    """Pack a (section, metric, value, text) report into one JSON document per
+    section: a metric -> value map and the list of labelled entries.  A
+    section holds a bounded number of metrics, so its entries fit in a row."""
+    return report.groupBy("section").agg(
+        F.to_json(
+            F.struct(
+                F.map_from_entries(
+                    F.collect_list(F.when(F.col("text").isNull(), F.struct("metric", "value")))
+                ).alias("metrics"),
+                F.sort_array(
+                    F.collect_list(F.when(F.col("text").isNotNull(), F.struct("metric", "text", "value")))
+                ).alias("entries"),
+            )
+        ).alias("document")
+    )

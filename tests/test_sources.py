@@ -49,3 +49,14 @@ def test_align_columns(spark):
     assert align_columns(df, ["a", "c"], on_missing="null").first()["c"] is None
     with pytest.raises(ValueError):
         align_columns(df, ["a", "c"])
+
+
+def test_report_documents_pack_sections(spark):
+    from estatelens.plans.reports import report_documents
+    import json
+
+    rows = [("prices", "price_min", 1.0, None), ("prices", "band:a", 3.0, None), ("attributes", "category_count", 5.0, "INLAND")]
+    docs = {r["section"]: json.loads(r["document"]) for r in report_documents(
+        spark.createDataFrame(rows, "section string, metric string, value double, text string")).collect()}
+    assert docs["prices"]["metrics"] == {"price_min": 1.0, "band:a": 3.0}
+    assert docs["attributes"]["entries"] == [{"metric": "category_count", "text": "INLAND", "value": 5.0}]
