@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from estatelens import schemas as S
 
 
-def with_residuals(df: DataFrame, actual: str = "actual", predicted: str = "predicted", error: str = "error") -> DataFrame:
-    """Add error = actual - predicted."""
-    return df.withColumn(error, F.col(actual) - F.col(predicted))
-
-
 def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """n_rows, mae, mse, rmse = sqrt(mse) and r2 = 1 - SSE / SST.
 

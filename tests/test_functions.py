@@ -20,7 +20,7 @@ from estatelens.functions.numeric import (
     safe_ratio,
     with_plain_decimal_texts,
 )
-from estatelens.functions.text import iso_timestamp_text, prediction_id, user_file_key
+from estatelens.functions.text import file_stamp_text, iso_timestamp_text, prediction_id, report_timestamp_text, user_file_key
 
 
 def python_parse(text):
@@ -135,6 +135,8 @@ def test_iso_timestamp_text(spark):
     )
     got = [r[0] for r in df.select(iso_timestamp_text(F.col("ts"))).collect()]
     assert got == ["2021-12-27T12:23:04.756995", "2021-12-27T12:23:04", None]
+    other = df.select(report_timestamp_text(F.col("ts")), file_stamp_text(F.col("ts"))).first()
+    assert tuple(other) == ("2021-12-27 12:23:04", "20211227_122304")
 
 
 @pytest.mark.parametrize("mode", ["PERMISSIVE"])
