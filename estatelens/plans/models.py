@@ -142,10 +142,11 @@ def predict_clean(bundle: PriceModelBundle, clean: DataFrame, output: str = "pre
 
 
 def save_bundle(bundle: PriceModelBundle, path: str) -> str:
-    """Write model, encoding table and metadata under ``path``."""
+    """Write model, encoding table and metadata under ``path``, which must not
+    hold a bundle yet (nothing is ever overwritten)."""
     spark = bundle.encoding.table.sparkSession
-    bundle.model.write().overwrite().save(f"{path}/model")
-    bundle.encoding.table.coalesce(1).write.mode("overwrite").parquet(f"{path}/encoding")
+    bundle.model.write().save(f"{path}/model")
+    bundle.encoding.table.coalesce(1).write.mode("errorifexists").parquet(f"{path}/encoding")
     meta = {
         "feature_names": bundle.feature_names,
         "income_log": bundle.income_log,
@@ -157,7 +158,7 @@ def save_bundle(bundle: PriceModelBundle, path: str) -> str:
         "settings": bundle.settings,
         "saved_id": uuid.uuid4().hex,
     }
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")
     return path
 
 

@@ -109,12 +109,25 @@ def fit_price_model(
 def train_price_model(
     spark: SparkSession, data_dir: str, bundle_path: str | None = None, settings: M.ForestSettings | None = None
 ) -> DataFrame:
-    """Train the served price model and save its bundle; return hold-out metrics."""
+    """Train the served price model and save its bundle; return hold-out metrics.
+
+    Without ``bundle_path`` the bundle goes to the folder kept for this input,
+    or to a fresh folder when that one is already taken.
+    """
     bundle, result = fit_price_model(_clean(spark, data_dir), settings)
-    M.save_bundle(bundle, bundle_path or _input_key(spark, data_dir, "price-model", settings or M.ForestSettings()))
+    if bundle_path is None:
+        keyed = _input_key(spark, data_dir, "price-model", settings or M.ForestSettings())
+        bundle_path = keyed if not _exists(spark, keyed) else fresh_location(spark, "bundles")
+    M.save_bundle(bundle, bundle_path)
     return result
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def served_bundle(
     spark: SparkSession, data_dir: str, bundle_path: str | None = None, settings: M.ForestSettings | None = None
 ) -> M.PriceModelBundle:
@@ -143,17 +156,18 @@ def importance_forest(
     all of them).  Kept in the shared folder per input."""
     settings = settings or M.ForestSettings()
     path = _input_key(spark, data_dir, "importance", settings)
-    try:
-        rows = spark.read.parquet(path).collect()
-        if rows:
-            return [r["feature"] for r in rows], [r["importance"] for r in rows]
-    except Exception:
-        pass
+    if _exists(spark, path):
+        try:
+            rows = spark.read.parquet(path).collect()
+            if rows:
+                return [r["feature"] for r in rows], [r["importance"] for r in rows]
+        except Exception:
+            path = fresh_location(spark, "importance")
     clean = _clean(spark, data_dir)
     bundle = M.train_bundle(clean, enc.target_encode_fit(clean), settings)
     values = [float(v) for v in bundle.forest.featureImportances.toArray()]
     spark.createDataFrame(list(zip(bundle.feature_names, values)), _IMPORTANCE).coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return bundle.feature_names, values
 
