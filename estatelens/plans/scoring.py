@@ -10,6 +10,7 @@ record twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,8 @@ def score_and_log(
 def request_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Parse and accept or reject every distinct request; rejected ones are
     written to the quarantine table."""
-    validated = R.request_validation(read_score_requests(spark, data_dir))
+    # Validated once: the quarantine write and the returned frame share the rows.
+    validated = R.request_validation(read_score_requests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     path = quarantine_path or fresh_location(spark, "quarantine")
     R.rejected_requests(validated).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(path)
     return validated

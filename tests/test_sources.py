@@ -60,3 +60,12 @@ def test_report_documents_pack_sections(spark):
         spark.createDataFrame(rows, "section string, metric string, value double, text string")).collect()}
     assert docs["prices"]["metrics"] == {"price_min": 1.0, "band:a": 3.0}
     assert docs["attributes"]["entries"] == [{"metric": "category_count", "text": "INLAND", "value": 5.0}]
+
+
+def test_command_line_finds_jobs():
+    from estatelens.__main__ import find_job
+
+    assert find_job("price_stats") is not None
+    assert find_job("stream_score") is not None
+    assert find_job("clean_table") is not None
+    assert find_job("no_such_job") is None
