@@ -218,3 +218,38 @@ def test_user_file_keys_share_counts(spark, sf001):
     keys = Counter(r["file_key"] for r in out)
     assert all(r["n_sharing"] == keys[r["file_key"]] for r in out)
     assert len({r["user_email"] for r in out}) == len(out)
+
+
+def test_ordinals_on_random_skewed_tables(spark):
+    import bisect
+    import random
+
+    rng = random.Random(5)
+    base = dt.datetime(2022, 1, 1)
+    rows = []
+    for i in range(2000):
+        # A third of the rows belong to one made-up address.
+        user = "hot@desk.example" if rng.random() < 0.34 else f"u{rng.randint(0, 40)}@mail.example"
+        ts = None if rng.random() < 0.05 else base + dt.timedelta(seconds=rng.randint(0, 500))
+        rid = None if rng.random() < 0.1 else rng.randint(0, 300)
+        rows.append((f"p{i}", user, ts, None, float(i), rid))
+    rows += rows[:50]
+    log = spark.createDataFrame(rows, S.PREDICTION_LOG)
+
+    def key(t, rid):
+        return (t is None, -(t.timestamp()) if t else 0.0, rid is None, -(rid or 0))
+
+    keys = defaultdict(list)
+    for r in rows:
+        keys[r[1]].append(key(r[2], r[5]))
+    for ks in keys.values():
+        ks.sort()
+    for parts in (1, 5, 23):
+        out = number_within_groups(log, "user_email", history.newest_first_order(), n_parts=parts).collect()
+        assert len(out) == len(rows)
+        _check_ordinals(out)
+        for r in out:
+            ks = keys[r["user_email"]]
+            k = key(r["logged_at"], r["request_id"])
+            # Rows strictly newer come first; rows tied with it share the next ordinals.
+            assert bisect.bisect_left(ks, k) < r["ordinal"] <= bisect.bisect_right(ks, k)
