@@ -5,7 +5,8 @@ Records are numbered newest first per user with the skew-safe
 :func:`estatelens.operators.ordering.number_within_groups`.  The text and JSON
 exports are produced as ordered lines (user, line_no, line), so no user's
 history is ever gathered into one row; writing puts each user's lines, in
-order, into one file below a folder per user.
+order, below a folder per user: one file, or ordered part files for a user
+with more lines than one piece.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from estatelens.functions.numeric import currency_text, with_plain_decimal_texts
 from estatelens.functions.text import iso_timestamp_text, report_timestamp_text
 from estatelens.operators.history import newest_first_order
 from estatelens.operators.ordering import number_within_groups
+from estatelens.session import shuffle_partitions
 
 EXPORT_FORMATS = ("csv", "json", "txt")
 
@@ -182,14 +184,24 @@ def json_lines(log: DataFrame, as_of: Column) -> DataFrame:
     return opening.unionByName(body).unionByName(closing)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write (user_email, line_no, line) as one text file per user, lines in order.
+# Lines per piece of a very large user's report; smaller reports are one piece.
+LINES_PER_PIECE = 1_000_000
 
-    Each user's lines go to one task so that the file is written front to
-    back; the sort spills to disk for a very large user.
+
+def write_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Write (user_email, line_no, line) under one folder per user, lines in order.
+
+    Rows are range-partitioned on (user, piece), where a piece is a run of
+    ``lines_per_piece`` consecutive lines.  A user with fewer lines has one
+    key, so one task writes the user's single file; a larger user's pieces
+    spread over several tasks, whose part files, in name order, hold the
+    lines in order.  No task ever holds more than its share of one user.
     """
+    spark = lines.sparkSession
+    piece = F.floor((F.col("line_no") - 1) / F.lit(lines_per_piece)).cast("long")
     (
-        lines.repartition("user_email")
+        lines.withColumn("_piece", piece)
+        .repartitionByRange(shuffle_partitions(spark), "user_email", "_piece")
         .sortWithinPartitions("user_email", "line_no")
         .select("user_email", "line")
         .write.mode("errorifexists")
@@ -199,7 +211,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one CSV per user with the titled header row, newest first."""
+    """Write one CSV per user with the titled header row, newest first.
+
+    A CSV file carries its header once, so each user's file is written by one
+    task; the rows themselves were numbered without that limit.
+    """
     titled = rows.select("user_email", "ordinal", *[F.col(c).alias(t) for c, t in zip(CSV_COLUMNS, CSV_TITLES)])
     (
         titled.repartition("user_email")

@@ -253,3 +253,28 @@ def test_ordinals_on_random_skewed_tables(spark):
             k = key(r["logged_at"], r["request_id"])
             # Rows strictly newer come first; rows tied with it share the next ordinals.
             assert bisect.bisect_left(ks, k) < r["ordinal"] <= bisect.bisect_right(ks, k)
+
+
+def test_large_user_report_is_written_in_ordered_pieces(spark, scratch):
+    import glob
+    import os
+
+    log = spark.createDataFrame(_log_rows(), S.PREDICTION_LOG)
+    lines = exports.text_lines(log, F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz"))
+    exports.write_lines(lines, f"{scratch}/txt", lines_per_piece=500)
+    expected = defaultdict(list)
+    for r in sorted(lines.collect(), key=lambda r: (r["user_email"], r["line_no"])):
+        expected[r["user_email"]].append(r["line"])
+    for user, want in expected.items():
+        folder = glob.glob(f"{scratch}/txt/user_email={user.replace('@', '%40')}") or glob.glob(
+            f"{scratch}/txt/user_email={user}"
+        )
+        assert folder, user
+        parts = sorted(p for p in os.listdir(folder[0]) if p.startswith("part-"))
+        text = []
+        for p in parts:
+            with open(os.path.join(folder[0], p)) as fh:
+                text += fh.read().splitlines()
+        assert text == want
+        if len(want) <= 500:
+            assert len(parts) == 1
