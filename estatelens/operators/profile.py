@@ -137,6 +137,21 @@ def geo_extent(clean: DataFrame) -> DataFrame:
     )
 
 
+def geo_extent_by_category(clean: DataFrame) -> DataFrame:
+    """Per category as stored: districts, latitude and longitude extremes and
+    means, and mean price; the location profile split by proximity zone."""
+    return clean.groupBy(S.CATEGORY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("latitude").alias("lat_min"),
+        F.max("latitude").alias("lat_max"),
+        F.avg("latitude").alias("lat_mean"),
+        F.min("longitude").alias("lon_min"),
+        F.max("longitude").alias("lon_max"),
+        F.avg("longitude").alias("lon_mean"),
+        F.avg(S.LABEL).alias("mean_price"),
+    )
+
+
 def _min_max_mean_median(clean: DataFrame, column: str, prefix: str, known=None) -> DataFrame:
     median = quantiles_with(clean, [(column, 0.5)], known)[(column, 0.5)]
     return clean.agg(
@@ -200,6 +215,7 @@ __all__ = [
     "dataset_overview",
     "describe_numeric",
     "geo_extent",
+    "geo_extent_by_category",
     "household_stats",
     "income_stats",
     "null_counts",

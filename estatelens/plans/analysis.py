@@ -49,6 +49,11 @@ def geo_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.geo_extent(clean_table(spark, data_dir))
 
 
+def geo_extent_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each proximity category lies and what it costs, over the clean districts."""
+    return profile.geo_extent_by_category(clean_table(spark, data_dir))
+
+
 def age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.age_stats(clean_table(spark, data_dir))
 
