@@ -105,15 +105,15 @@ _MIN_NORMAL = 2.2250738585072014e-308
 
 def _subnormal_scientific(x: Column) -> Column:
     """Shortest round-trip ``%e`` text of a subnormal double (fewer than 15
-    significant digits are exact there, so every precision is tried); null
-    for other values."""
-    chain = None
-    for p in range(1, 18):
-        cand = F.format_string(f"%.{p - 1}e", x)
-        chain = F.when(cand.try_cast("double") == x, cand) if chain is None else chain.when(
-            cand.try_cast("double") == x, cand
-        )
-    return F.when((F.abs(x) < F.lit(_MIN_NORMAL)) & (x != 0), chain)
+    significant digits are exact there, so every precision is tried, shortest
+    first); null for other values.  The candidates are one higher-order
+    expression, evaluated only for subnormal values."""
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x),
+    )
+    exact = F.filter(candidates, lambda t: t.try_cast("double") == x)
+    return F.when((F.abs(x) < F.lit(_MIN_NORMAL)) & (x != 0), F.try_element_at(exact, F.lit(1)))
 
 
 def _scientific_to_plain(sci: Column) -> Column:
