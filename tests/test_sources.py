@@ -69,3 +69,14 @@ def test_command_line_finds_jobs():
     assert find_job("stream_score") is not None
     assert find_job("clean_table") is not None
     assert find_job("no_such_job") is None
+
+
+def test_select_by_kind_and_value_counts(spark, sf0001):
+    from estatelens.operators.profile import select_by_kind, value_counts
+
+    districts = read_districts(spark, sf0001)
+    assert select_by_kind(districts, "numeric").columns == S.NUMERIC_MEASURES
+    assert select_by_kind(districts, "text").columns == [S.CATEGORY]
+    counts = value_counts(districts, S.CATEGORY).collect()
+    assert sum(r["count"] for r in counts) == districts.where(F.col(S.CATEGORY).isNotNull()).count()
+    assert all(a["count"] >= b["count"] for a, b in zip(counts, counts[1:]))
