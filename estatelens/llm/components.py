@@ -1,0 +1,33 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from estatelens.session import shared_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node of ``links`` (columns a and b).
+
+    Turns the graph into stars around their smallest nodes: each round links
+    every node's larger neighbours, then its smaller ones, to the smallest node
+    among them (alternating large-star and small-star), until nothing changes.
+    Each round's links go to the shared checkpoint folder.  Returns node and
+    component; nodes without links don't appear.
+    """
+    shared_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v")).distinct()
+        before = state
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = edges.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        edges = edges.where("u <> v").distinct().checkpoint()

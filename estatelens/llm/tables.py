@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from estatelens.session import fresh_location
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame's rows, written once as Parquet and read back.
+
+    Later steps don't compute them again, also if executors are lost, and Spark
+    knows their size when it chooses how to join them.
+    """
+    path = fresh_location(frame.sparkSession, "corpus")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
