@@ -2,12 +2,13 @@
 
 Jobs that cut lineage (``DataFrame.checkpoint``) or hand a written table from
 one stage to the next use the shared folder the cluster names in
-``spark.checkpoint.dir``.  The setting is read from the session; the library
-never invents a machine-local folder.
+``spark.checkpoint.dir``.  The setting is read from the session.  Only a session
+that runs on one machine may leave it out; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session.
 
     Registers it with the SparkContext when only the configuration names it,
-    so that ``DataFrame.checkpoint`` works.  Raises when it is not configured.
+    so that ``DataFrame.checkpoint`` works.  Raises when it is not configured on
+    a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
+        if not configured and sc.master.split("[")[0] == "local":
+            configured = tempfile.mkdtemp(prefix="estatelens-")
+            spark.conf.set("spark.checkpoint.dir", configured)
         if not configured:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
