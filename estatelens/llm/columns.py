@@ -34,6 +34,38 @@ def whole_partition(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]
     return {name: table.column(name).to_numpy() for name in table.column_names}
 
 
+#: What ``to_blocks`` makes.
+BLOCKS = "part int, names string, block binary"
+
+
+def to_blocks(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The rows as one compressed block for each value of ``part``.
+
+    For exchanges of many small rows: grouped by byte position, whole-number
+    columns shrink to their few varying bytes, which rows in a shuffle don't.
+    """
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    table = np.stack([c.astype(np.int64, copy=False) for c in columns.values()])[:, order]
+    pack = lambda rows: pa.compress(np.ascontiguousarray(rows.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)), "zstd", asbytes=True)
+    stops = [*starts[1:], len(order)]
+    blocks = [(b - a).to_bytes(8) + pack(np.ascontiguousarray(table[:, a:b])) for a, b in zip(map(int, starts), map(int, stops))]
+    names = pa.array([",".join(columns)] * len(found), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), names, pa.array(blocks, pa.binary())], ["part", "names", "block"])
+
+
+def from_blocks(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray] | None:
+    """The rows of all blocks of one partition, or None if there are none."""
+    found, names = [], []
+    for batch in batches:
+        for name, block in zip(batch.column("names").to_pylist(), batch.column("block").to_pylist()):
+            names, n = name.split(","), int.from_bytes(block[:8])
+            raw = pa.decompress(block[8:], len(names) * n * 8, "zstd", asbytes=True)
+            planes = np.frombuffer(raw, np.uint8).reshape(len(names), 8, n).transpose(0, 2, 1)
+            found.append(np.ascontiguousarray(planes).reshape(len(names), -1).view(np.int64))
+    return dict(zip(names, np.concatenate(found, axis=1))) if found else None
+
+
 def slices_of(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``most_bytes`` together (one row at least)."""
     if not batch.num_rows:

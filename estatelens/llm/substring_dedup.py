@@ -29,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.columns import slices_of, to_batch, utf8_bytes, whole_partition
+from estatelens.llm.columns import BLOCKS, from_blocks, slices_of, to_batch, to_blocks, utf8_bytes
+from estatelens.session import shuffle_partitions
 
 GRAM = 18
 BLOCK = 1 << 20
-TASK_BYTES = 16 << 20
+TASK_BYTES = 32 << 20
+PARTS_PER_PARTITION = 4
 
 COVERED, LEFT, RIGHT = 1, 2, 4
 SEEN_LEFT, SEEN_RIGHT = 8, 16
@@ -110,7 +112,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int
         right = np.where(at - hi <= half, hasher.names(sums, at, np.minimum(at + GRAM + half, len(block))) % np.uint64(255) + np.uint64(1), np.uint64(0))
         found.append(
             {
-                "name": names[at].view(np.int64),
+                "name": (names[at] >> np.uint64(16)).view(np.int64),  # 48 bits do, as the names around it count too
                 "around": ((span & ~np.uint64(0xFFFF)) | (left << np.uint64(8)) | right).view(np.int64),
                 "doc_id": ids[doc],
                 "at": ((lo + begin - offsets[doc]) << AT_SHIFT) | ((hi - lo) << (FLAG_BITS + STEP_BITS)) | ((at - lo) << FLAG_BITS),
@@ -160,7 +162,7 @@ def _judged(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     return picked, flags, speaks
 
 
-def _emit_anchors(length: int, task_bytes: int, block: int):
+def _emit_anchors(length: int, task_bytes: int, block: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher(block, length)
         for batch in batches:
@@ -180,8 +182,9 @@ def _emit_anchors(length: int, task_bytes: int, block: int):
                 marked[picked] |= np.where(flags & LEFT, SEEN_LEFT, 0) | np.where(flags & RIGHT, SEEN_RIGHT, 0)
                 out = np.where(covered, COVERED, flags)[settled] | rows["at"][picked[settled]]
                 kept = np.flatnonzero(stays)
-                yield to_batch(
-                    name=np.r_[rows["name"][kept], _mixed((out ^ rows["doc_id"][picked[settled]]).view(np.uint64)).view(np.int64)],
+                yield to_blocks(
+                    np.r_[rows["name"][kept], out >> AT_SHIFT] % parts,
+                    name=np.r_[rows["name"][kept], np.zeros(len(out), np.int64)],
                     around=np.r_[rows["around"][kept], np.zeros(len(out), np.int64)],
                     doc_id=np.r_[rows["doc_id"][kept], rows["doc_id"][picked[settled]]],
                     at=np.r_[marked[kept], out],
@@ -191,7 +194,7 @@ def _emit_anchors(length: int, task_bytes: int, block: int):
 
 
 def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = whole_partition(batches)
+    rows = from_blocks(batches)
     if rows is None:
         return
     settled = rows["at"] & (COVERED | LEFT | RIGHT) > 0
@@ -218,7 +221,7 @@ def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nd
     return doc[fresh], start[fresh], (reach - lift)[np.r_[fresh[1:], len(doc)] - 1]
 
 
-def _emit_strings(length: int, task_bytes: int, block: int):
+def _emit_strings(length: int, task_bytes: int, block: int, parts: int):
     """Strings of the full length where a repeat may begin or end, and the spans known to be repeats."""
     half = (length - GRAM) // 2
 
@@ -249,11 +252,12 @@ def _emit_strings(length: int, task_bytes: int, block: int):
                         near = where[a:b] - begin
                         name[a:b] = hasher.names(hasher.sums(data[begin : begin + hasher.block + length - 1]), near, near + length).view(np.int64)
                 at = where - offsets[row]
-                later, first = _later(name, ids[row])
+                later, _ = _later(name, ids[row])
                 keep = ~later
                 doc2, start2, stop2 = _merged(np.r_[doc, row[later]], np.r_[start, at[later]], np.r_[stop, at[later] + length])
-                yield to_batch(
-                    name=np.r_[name[keep], _mixed((start2 + (ids[doc2] << 20)).view(np.uint64)).view(np.int64)],
+                yield to_blocks(
+                    np.r_[name[keep], start2] % parts,
+                    name=np.r_[name[keep], np.zeros(len(start2), np.int64)],
                     doc_id=np.r_[ids[row[keep]], ids[doc2]],
                     start=np.r_[at[keep], start2],
                     stop=np.r_[np.zeros(keep.sum(), np.int64), stop2],
@@ -275,7 +279,7 @@ def _later(name: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare_strings(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = whole_partition(batches)
+        rows = from_blocks(batches)
         if rows is None:
             return
         known = rows["stop"] > 0
@@ -306,20 +310,21 @@ def repeated_spans(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BYT
     if not GRAM + 2 <= length <= GRAM + 2**STEP_BITS - 2 or length % 2:
         raise ValueError(f"length must be even, from {GRAM + 2} to {GRAM + 2**STEP_BITS - 2}")
     docs = _texts(docs)
-    anchors = docs.mapInArrow(_emit_anchors(length, task_bytes, block_bytes), "name long, around long, doc_id long, at long")
-    marks = anchors.repartition("name").mapInArrow(_compare_anchors, "doc_id long, at long")
+    parts = PARTS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    anchors = docs.mapInArrow(_emit_anchors(length, task_bytes, block_bytes, parts), BLOCKS)
+    marks = anchors.repartition("part").mapInArrow(_compare_anchors, "doc_id long, at long")
     marks = marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
-    strings = docs.join(marks, "doc_id").mapInArrow(_emit_strings(length, task_bytes, block_bytes), "name long, doc_id long, start long, stop long")
-    return strings.repartition("name").mapInArrow(_compare_strings(length), "doc_id long, start long, stop long")
+    strings = docs.join(marks, "doc_id").mapInArrow(_emit_strings(length, task_bytes, block_bytes, parts), BLOCKS)
+    return strings.repartition("part").mapInArrow(_compare_strings(length), "doc_id long, start long, stop long")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8_bytes(batch.column("text"))
         ids, spans = batch.column("doc_id").to_numpy(), batch.column("spans")
-        flat = spans.flatten()
+        flat = spans.flatten().to_numpy()
         row = np.repeat(np.arange(len(ids)), np.diff(spans.offsets.to_numpy()))
-        row, start, stop = _merged(row, flat.field("start").to_numpy(), flat.field("stop").to_numpy())
+        row, start, stop = _merged(row, flat >> 31, (flat >> 31) + (flat & (2**31 - 1)))
         bounds = np.searchsorted(row, np.arange(len(ids) + 1))
         removed = np.bincount(row, stop - start, len(ids)).astype(np.int64)
         kept, raw = [], data.tobytes()
@@ -343,7 +348,9 @@ def without_repeats(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BY
     runs).  A null text counts as empty.
     """
     docs = _texts(docs)
-    spans = repeated_spans(docs, length, task_bytes, block_bytes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
+    # A span travels as one number, start and length.
+    span = F.shiftleft("start", 31) + F.col("stop") - F.col("start")
+    spans = repeated_spans(docs, length, task_bytes, block_bytes).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    none = F.array().cast("array<bigint>")
     joined = docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
     return joined.mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
