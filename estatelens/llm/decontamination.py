@@ -61,17 +61,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFram
         bounds = items.groupBy("size_class").agg(F.max(F.element_at("sketch", -1)).alias("top"))
         top = bounds.agg(F.max("top")).scalar()
         texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-        hashes = texts.select("doc_id", F.explode(_shingles("words", width)).alias("hash")).where(F.col("hash") <= top)
-        sketches = items.select("item", "size_class", F.explode("sketch").alias("hash"))
-        candidates = stored(hashes.join(sketches, "hash").select("doc_id", "item").distinct())
-        named = docs.join(candidates.groupBy("doc_id").agg(F.collect_list("item").alias("items")), "doc_id")
-        named = named.select("doc_id", "items", _words(F.col("text")).alias("words"))
-        named = named.select("doc_id", F.when(F.spark_partition_id() >= 0, F.array_distinct(_shingles("words", width))).alias("own"), "items")
-        # Of the document's shingles, only those that some item has travel on.
-        pairs = named.select("doc_id", "items", F.explode("own").alias("hash")).join(
-            items.select("item", F.explode("shingles").alias("hash")), "hash"
-        )
-        shared = pairs.where(F.array_contains("items", F.col("item"))).groupBy("doc_id", "item").agg(F.count_distinct("hash").alias("n_shared"))
+        hashes = texts.select("doc_id", F.explode(_shingles("words", width)).alias("hash"))
+        sketches = items.select("item", F.explode("sketch").alias("hash"))
+        candidates = stored(hashes.where(F.col("hash") <= top).join(sketches, "hash").select("doc_id", "item").distinct())
+        # Hashing the texts again moves only the shingles that some item has; joining candidates with texts would move the texts.
+        shared = hashes.join(items.select("item", F.explode("shingles").alias("hash")), "hash").join(candidates, ["doc_id", "item"])
+        shared = shared.groupBy("doc_id", "item").agg(F.count_distinct("hash").alias("n_shared"))
         found.append(shared.join(items.select("item", "item_id", "n", "needed"), "item").where("n_shared >= needed"))
     if not found:
         none = docs.limit(0).join(benchmark.limit(0).select("item_id"), F.lit(False), "left")
