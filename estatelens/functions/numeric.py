@@ -149,10 +149,16 @@ def with_plain_decimal_texts(df: DataFrame, fields: dict[str, Column]) -> DataFr
     def col(n: str, k: int) -> Column:
         return F.col(t[n][k])
 
+    # Most numbers have few digits: their cast text is the answer, and the formats below are not run for them.
+    short = {n: F.col(f"__short_{i}") for i, n in enumerate(names)}
     df = df.withColumns({t[n][0]: finite_or_null(fields[n].cast("double")) for n in names})
+    text = {n: col(n, 0).cast("string") for n in names}
+    df = df.withColumns(
+        {f"__short_{i}": F.when((F.length(text[n]) <= 16) & ~text[n].contains("E"), text[n]) for i, n in enumerate(names)}
+    )
     df = df.withColumns(
         {
-            t[n][j]: F.when(col(n, 0).isNotNull(), F.format_string(f"%.{p - 1}e", col(n, 0)))
+            t[n][j]: F.when(col(n, 0).isNotNull() & short[n].isNull(), F.format_string(f"%.{p - 1}e", col(n, 0)))
             for n in names
             for j, p in ((1, 15), (2, 16), (3, 17))
         }
@@ -198,8 +204,8 @@ def with_plain_decimal_texts(df: DataFrame, fields: dict[str, Column]) -> DataFr
             .otherwise(F.concat(digits.substr(F.lit(1), int_len), F.lit("."), digits.substr(int_len + 1, size)))
         )
         sign = F.when(col(n, 5), F.lit("-")).otherwise(F.lit(""))
-        out[n] = F.when(col(n, 0).isNotNull(), F.concat(sign, plain))
-    return df.withColumns(out).drop(*[x for n in names for x in t[n]])
+        out[n] = F.when(short[n].isNotNull(), short[n]).when(col(n, 0).isNotNull(), F.concat(sign, plain))
+    return df.withColumns(out).drop(*[x for n in names for x in t[n]], *[f"__short_{i}" for i in range(len(names))])
 
 
 def plain_decimal_text(c: Column) -> Column:

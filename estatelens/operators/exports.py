@@ -11,7 +11,6 @@ with more lines than one piece.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from estatelens.functions.numeric import currency_text, with_plain_decimal_texts
 from estatelens.functions.text import iso_timestamp_text, report_timestamp_text
 from estatelens.operators.history import newest_first_order
 from estatelens.operators.ordering import number_within_groups
-from estatelens.session import shuffle_partitions
+from estatelens.session import shuffle_partitions, stored
 
 EXPORT_FORMATS = ("csv", "json", "txt")
 
@@ -210,20 +209,23 @@ def write_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PI
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one CSV per user with the titled header row, newest first.
+def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000) -> None:
+    """Write each user's rows as CSV with the titled header row, newest first.
 
-    A CSV file carries its header once, so each user's file is written by one
-    task; the rows themselves were numbered without that limit.
+    A user with more than ``rows_per_piece`` rows gets several part files, each
+    with the header, whose name order is the order of the rows.
     """
-    titled = rows.select("user_email", "ordinal", *[F.col(c).alias(t) for c, t in zip(CSV_COLUMNS, CSV_TITLES)])
+    spark = rows.sparkSession
+    rows = rows.withColumn("_piece", F.floor((F.col("ordinal") - 1) / F.lit(rows_per_piece)).cast("long"))
+    titled = rows.select("user_email", "ordinal", "_piece", *[F.col(c).alias(t) for c, t in zip(CSV_COLUMNS, CSV_TITLES)])
     (
-        titled.repartition("user_email")
+        titled.repartitionByRange(shuffle_partitions(spark), "user_email", "_piece")
         .sortWithinPartitions("user_email", "ordinal")
-        .drop("ordinal")
+        .drop("ordinal", "_piece")
         .write.mode("errorifexists")
         .partitionBy("user_email")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
@@ -236,11 +238,11 @@ def export_history(log: DataFrame, fmt: str, path: str, as_of: Column | None = N
     what was written."""
     check_format(fmt)
     as_of = as_of if as_of is not None else F.localtimestamp()
-    # Formatted once: the write and the returned frame share the persisted rows.
+    # Formatted once: the write and the returned frame share the stored rows.
     if fmt == "csv":
-        rows = csv_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = stored(csv_rows(log))
         write_csv(rows, path)
         return rows
-    lines = (json_lines(log, as_of) if fmt == "json" else text_lines(log, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = stored(json_lines(log, as_of) if fmt == "json" else text_lines(log, as_of))
     write_lines(lines, path)
     return lines

@@ -106,7 +106,20 @@ def r_squared(df: DataFrame, fit: LinearFit, features: list[Column], label: Colu
     return None if sst <= 0 else 1.0 - row["sse"] / sst
 
 
-def add_constant(df: DataFrame, name: str = "const") -> DataFrame:
-    """Prepend a column of ones for models without their own intercept; the
-    fits here take the intercept themselves and do not need it."""
-    return df.select(F.lit(1.0).alias(name), "*")
+def add_constant(matrix: DataFrame, name: str = "const") -> DataFrame:
+    """Put a feature of ones first in a feature matrix (feature_names, features),
+    for models without an intercept of their own.
+
+    A matrix in which some feature has one and the same non-zero value on all
+    rows has a constant already and stays as it is.
+    """
+    each = matrix.select(F.posexplode("features").alias("pos", "value"))
+    spread = each.groupBy("pos").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    if spread.where("low = high and low <> 0").limit(1).count():
+        return matrix
+    return matrix.withColumns(
+        {
+            "feature_names": F.concat(F.array(F.lit(name)), F.col("feature_names")),
+            "features": F.concat(F.array(F.lit(1.0)), F.col("features")),
+        }
+    )

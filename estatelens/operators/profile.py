@@ -67,13 +67,14 @@ def null_counts(districts: DataFrame) -> DataFrame:
     flagged = derived.withColumn("_is_clean", clean_row_flag(derived))
     aggs = [F.count(F.lit(1)).alias("n_raw"), F.count_if(F.col("_is_clean")).alias("n_clean")]
     aggs += [F.count_if(_is_missing(districts, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    aggs += [F.count_if(F.col("_is_clean") & _is_missing(districts, c)).alias(f"k{i}") for i, c in enumerate(cols)]
     entries = []
     for i, c in enumerate(cols):
         entries.append(F.struct(F.lit("raw").alias("stage"), F.lit(c).alias("column_name"),
                                 F.col(f"m{i}").alias("n_null"), F.col("n_raw").alias("n_rows")))
-    for c in cols:
+    for i, c in enumerate(cols):
         entries.append(F.struct(F.lit("clean").alias("stage"), F.lit(c).alias("column_name"),
-                                F.lit(0).cast("bigint").alias("n_null"), F.col("n_clean").alias("n_rows")))
+                                F.col(f"k{i}").alias("n_null"), F.col("n_clean").alias("n_rows")))
     return rows_from_entries(flagged.agg(*aggs), entries)
 
 

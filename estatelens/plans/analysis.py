@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
-from estatelens.operators import correlation, distributions, encoding, prices, profile, segments
+from estatelens.operators import correlation, distributions, encoding, linear, prices, profile, segments
 from estatelens.operators.features import clean_districts
 from estatelens.sources.tables import read_districts
 
@@ -217,6 +217,11 @@ def onehot_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.onehot_feature_matrix(read_districts(spark, data_dir))[0]
 
 
+def add_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-hot model input with an intercept column, unless it has a constant."""
+    return linear.add_constant(onehot_feature_matrix(spark, data_dir))
+
+
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Training/test flag of every clean row."""
     return encoding.train_test_split(clean_table(spark, data_dir), seed, test_share).select(S.DISTRICT_KEY, "is_test")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas as S
 from estatelens.operators.encoding import TargetEncoding, target_encode_apply
-from estatelens.session import shuffle_partitions
+from estatelens.session import shuffle_partitions, path_exists
 
 
 @dataclass
@@ -163,10 +163,7 @@ def save_bundle(bundle: PriceModelBundle, path: str) -> str:
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.text(f"{path}/meta").limit(1).count() == 1
-    except Exception:
-        return False
+    return path_exists(spark, f"{path}/meta/_SUCCESS")
 
 
 _LOADED: dict[tuple[str, str], PriceModelBundle] = {}
@@ -178,10 +175,7 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModelBundle:
     Loaded bundles are kept per process, keyed by folder and metadata, so a
     series of jobs on one model reads its trees once.
     """
-    try:
-        meta_text = spark.read.text(f"{path}/meta").first()
-    except Exception as exc:
-        raise FileNotFoundError(f"no price model bundle at {path}") from exc
+    meta_text = spark.read.text(f"{path}/meta").first() if path_exists(spark, f"{path}/meta") else None
     if meta_text is None:
         raise FileNotFoundError(f"no price model bundle at {path}")
     key = (path, meta_text[0])

@@ -10,7 +10,6 @@ record twice.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from estatelens.operators import requests as R
 from estatelens.operators.history import user_bucket
 from estatelens.plans import models as M
 from estatelens.plans.training import served_bundle
-from estatelens.session import fresh_location
+from estatelens.session import fresh_location, path_exists, stored
 from estatelens.sources.tables import read_districts, read_score_requests
 from estatelens.operators.features import clean_districts
 
@@ -29,13 +28,15 @@ QUARANTINE_COLUMNS = ["request_id", "user_email", "requested_at", "failed_fields
 
 
 def _unscorable_reasons() -> Column:
-    """Fields that make an accepted request unscorable (zero divisor or a
-    non-positive income), in column order."""
+    """What makes an accepted request unscorable: fields that are a zero divisor
+    or a non-positive income, in column order, then ratios too large for a double."""
+    finite = {name: F.abs(F.col(above) / F.nullif(F.col(below), F.lit(0.0))) < float("inf") for name, (above, below) in R.RATIOS.items()}
     return F.array_compact(
         F.array(
             F.when(F.col("total_rooms") == 0, F.lit("total_rooms")),
             F.when(F.col("households") == 0, F.lit("households")),
             F.when(F.col("median_income") <= 0, F.lit("median_income")),
+            *[F.when(~ok, F.lit(name)) for name, ok in finite.items()],
         )
     ).cast("array<string>")
 
@@ -61,21 +62,17 @@ def scored_records(validated: DataFrame, bundle: M.PriceModelBundle, income_log:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _not_yet_in(rows: DataFrame, path: str) -> DataFrame:
+    """Rows whose request_id the table at ``path`` does not have; all if there is no table."""
+    if not path_exists(rows.sparkSession, path):
+        return rows
+    known = rows.sparkSession.read.parquet(path).select("request_id").where(F.col("request_id").isNotNull())
+    return rows.join(known, "request_id", "left_anti")
 
 
 def append_to_log(records: DataFrame, log_path: str) -> DataFrame:
     """Append records not yet in the log (by request_id); return what was appended."""
-    spark = records.sparkSession
-    new = records
-    if _table_exists(spark, log_path):
-        known = spark.read.parquet(log_path).select("request_id").where(F.col("request_id").isNotNull())
-        new = records.join(known, "request_id", "left_anti")
+    new = _not_yet_in(records, log_path)
     out = new.withColumn("user_bucket", user_bucket(F.col("user_email")))
     out.write.mode("append").partitionBy("user_bucket").parquet(log_path)
     return new
@@ -91,7 +88,7 @@ def score_requests_to_log(
     """Validate, quarantine, score and append, for a batch of requests."""
     validated = R.validate_requests(requests).persist()
     try:
-        quarantine_rows(validated).write.mode("append").parquet(quarantine_path)
+        _not_yet_in(quarantine_rows(validated), quarantine_path).write.mode("append").parquet(quarantine_path)
         append_to_log(scored_records(validated, bundle, income_log), log_path)
     finally:
         validated.unpersist()
@@ -126,7 +123,7 @@ def request_validation(spark: SparkSession, data_dir: str, quarantine_path: str
     """Parse and accept or reject every distinct request; rejected ones are
     written to the quarantine table."""
     # Validated once: the quarantine write and the returned frame share the rows.
-    validated = R.request_validation(read_score_requests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = stored(R.request_validation(read_score_requests(spark, data_dir)))
     path = quarantine_path or fresh_location(spark, "quarantine")
     R.rejected_requests(validated).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(path)
     return validated

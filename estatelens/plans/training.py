@@ -21,7 +21,7 @@ from estatelens.operators import evaluation
 from estatelens.operators.features import clean_districts
 from estatelens.operators.linear import fit_least_squares, r_squared
 from estatelens.plans import models as M
-from estatelens.session import fresh_location, shared_dir
+from estatelens.session import fresh_location, path_exists, shared_dir
 from estatelens.sources.tables import read_districts, table_path
 
 TRAIN_SEED = 42
@@ -117,17 +117,11 @@ def train_price_model(
     bundle, result = fit_price_model(_clean(spark, data_dir), settings)
     if bundle_path is None:
         keyed = _input_key(spark, data_dir, "price-model", settings or M.ForestSettings())
-        bundle_path = keyed if not _exists(spark, keyed) else fresh_location(spark, "bundles")
+        bundle_path = keyed if not path_exists(spark, keyed) else fresh_location(spark, "bundles")
     M.save_bundle(bundle, bundle_path)
     return result
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def served_bundle(
     spark: SparkSession, data_dir: str, bundle_path: str | None = None, settings: M.ForestSettings | None = None
 ) -> M.PriceModelBundle:
@@ -144,32 +138,14 @@ def served_bundle(
 
 # --- feature importance ----------------------------------------------------
 
-_IMPORTANCE = T.StructType(
-    [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())]
-)
-
-
 def importance_forest(
     spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None
 ) -> tuple[list[str], list[float]]:
     """Impurity importances of a forest fitted on all clean rows (encoding on
-    all of them).  Kept in the shared folder per input."""
-    settings = settings or M.ForestSettings()
-    path = _input_key(spark, data_dir, "importance", settings)
-    if _exists(spark, path):
-        try:
-            rows = spark.read.parquet(path).collect()
-            if rows:
-                return [r["feature"] for r in rows], [r["importance"] for r in rows]
-        except Exception:
-            path = fresh_location(spark, "importance")
+    all of them)."""
     clean = _clean(spark, data_dir)
-    bundle = M.train_bundle(clean, enc.target_encode_fit(clean), settings)
-    values = [float(v) for v in bundle.forest.featureImportances.toArray()]
-    spark.createDataFrame(list(zip(bundle.feature_names, values)), _IMPORTANCE).coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return bundle.feature_names, values
+    bundle = M.train_bundle(clean, enc.target_encode_fit(clean), settings or M.ForestSettings())
+    return bundle.feature_names, [float(v) for v in bundle.forest.featureImportances.toArray()]
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None) -> DataFrame:
@@ -336,10 +312,17 @@ def model_performance(bundle: M.PriceModelBundle, clean: DataFrame) -> DataFrame
     )
 
 
-def model_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
-    """In-sample performance of the saved model over every clean district."""
-    bundle = served_bundle(spark, data_dir, bundle_path)
-    return model_performance(bundle, _clean(spark, data_dir))
+def model_report(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """In-sample performance of the saved model over every clean district;
+    fails if there is no bundle at ``bundle_path``."""
+    return model_performance(M.load_bundle(spark, bundle_path), _clean(spark, data_dir))
+
+
+def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the price model, save it to a new folder and report on what was saved."""
+    path = fresh_location(spark, "bundles")
+    train_price_model(spark, data_dir, path)
+    return model_report(spark, data_dir, path)
 
 
 def model_save_load(spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None) -> DataFrame:

@@ -30,19 +30,26 @@ _BODY = T.ArrayType(_RECORD)
 # its first element is an object.
 _ARRAY_OF_OBJECTS = r"^\s*\[\s*(\]|\{)"
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_ARRAY_OF_ANY = T.ArrayType(T.StringType())
+_WRAPPED = T.StructType([T.StructField("a", T.ArrayType(T.StringType())), T.StructField("_bad", T.StringType())])
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"}
 
 
 def parse_log_files(log_files: DataFrame) -> DataFrame:
     """file_name, modified_at, well_formed and the parsed records (null when malformed)."""
     body = F.col("body")
     records = F.from_json(body, _BODY, {"mode": "PERMISSIVE"})
-    # Parsing as an array of raw JSON texts confirms the top level is an array
-    # and lets us check that every element is an object.
-    elements = F.from_json(body, _ARRAY_OF_ANY, {"mode": "PERMISSIVE"})
+    # from_json ignores what follows the first value.  As a member of an object
+    # the body must be one value up to its end; as the content of an array, it
+    # must be a single element.
+    member = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), _WRAPPED, _STRICT)
+    element = F.from_json(F.concat(F.lit('{"a":['), body, F.lit("]}")), _WRAPPED, _STRICT)
+    elements = member["a"]
     every_object = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
     well_formed = (
         body.rlike(_ARRAY_OF_OBJECTS)
+        & member["_bad"].isNull()
+        & element["_bad"].isNull()
+        & (F.size(element["a"]) == 1)
         & records.isNotNull()
         & elements.isNotNull()
         & every_object

@@ -48,3 +48,18 @@ def test_stream_equals_batch_across_restarts_and_redelivery(spark, sf0001, bundl
     ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, b))
     streamed = _rows(ST.read_stream_log(spark, paths.log))
     assert streamed == batch
+
+
+def test_late_and_redelivered_requests_over_many_files(spark, sf0001, bundle, scratch):
+    from estatelens.plans.models import load_bundle
+
+    batch = _rows(scoring.score_and_log(spark, sf0001, bundle, f"{scratch}/batch_log", f"{scratch}/bq"))
+    requests = read_score_requests(spark, sf0001)
+    paths = ST.StreamPaths(f"{scratch}/src", f"{scratch}/log", f"{scratch}/q", f"{scratch}/ck")
+    # A tenth comes after everything else, months late; a tenth comes twice.
+    late = F.col("request_id") % 10 == 3
+    requests.where(~late).repartition(16).write.parquet(paths.source)
+    again = requests.where(late | (F.col("request_id") % 10 == 4))
+    again.repartition(4).write.mode("append").parquet(paths.source)
+    ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, load_bundle(spark, bundle), max_files_per_trigger=4))
+    assert _rows(ST.read_stream_log(spark, paths.log)) == batch
