@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import stored
+from estatelens.session import stored
 
 WORDS_PER_SHINGLE = 5
 

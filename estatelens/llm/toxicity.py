@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from estatelens.llm.tables import stored
+from estatelens.session import stored
 
 PREFIXES = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
