@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas as S
 from estatelens.functions.numeric import finite_or_null, safe_ratio
+from estatelens.session import stored
 
 MIN_SAMPLES_LEAF = 20
 SMOOTHING = 10.0
@@ -50,18 +51,23 @@ def target_encode_fit(
     smoothing: float = SMOOTHING,
 ) -> TargetEncoding:
     """Fit the encoding on ``df`` (all of its rows, repeats counted)."""
-    prior = df.agg(F.avg(label)).first()[0]
-    n = F.col("n_rows")
-    weight = 1.0 / (1.0 + F.exp(-(n - F.lit(float(min_samples_leaf))) / F.lit(float(smoothing))))
+    # One pass over the rows; the overall mean follows from the categories' sums.
+    groups = stored(
+        df.groupBy(column).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.avg(label).alias("category_mean"),
+            F.sum(F.col(label).cast("double")).alias("_sum"), F.count(label).alias("_n"),
+        )
+    )
+    total = groups.agg(F.sum("_sum").alias("sum"), F.sum("_n").alias("n"), F.count(F.lit(1)).alias("categories")).first()
+    prior = total["sum"] / total["n"] if total["n"] else None
+    weight = 1.0 / (1.0 + F.exp(-(F.col("n_rows") - F.lit(float(min_samples_leaf))) / F.lit(float(smoothing))))
     table = (
-        df.groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(label).alias("category_mean"))
+        groups.drop("_sum", "_n")
         .withColumn("weight", weight)
         .withColumn("encoded", F.col("weight") * F.col("category_mean") + (1.0 - F.col("weight")) * F.lit(prior))
         .withColumn("prior", F.lit(prior).cast("double"))
     )
-    n_categories = table.count()
-    return TargetEncoding(table, prior, n_categories, column)
+    return TargetEncoding(table, prior, total["categories"], column)
 
 
 def target_encode_apply(
@@ -112,6 +118,12 @@ def one_hot_columns(column: Column, levels: list[str]) -> list[Column]:
     return [F.coalesce((column == F.lit(level)).cast("int"), F.lit(0)) for level in levels]
 
 
+def one_hot_indicators(column: Column, levels: list[str]) -> Column:
+    """The indicators as one array; the expression stays small however many levels there are."""
+    known = F.lit(levels).cast("array<string>") if levels else F.array().cast("array<string>")
+    return F.transform(known, lambda level: F.coalesce((column == level).cast("int"), F.lit(0)))
+
+
 def one_hot_encode(districts: DataFrame, column: str = S.CATEGORY, baseline: str = BASELINE_LEVEL) -> DataFrame:
     """district_id, the category as stored, the level list and the aligned indicators."""
     levels = one_hot_levels(districts, column, baseline)
@@ -119,7 +131,7 @@ def one_hot_encode(districts: DataFrame, column: str = S.CATEGORY, baseline: str
         S.DISTRICT_KEY,
         F.col(column),
         F.array(*[F.lit(v) for v in levels]).cast("array<string>").alias("levels"),
-        F.array(*one_hot_columns(F.col(column), levels)).cast("array<int>").alias("indicators"),
+        one_hot_indicators(F.col(column), levels).alias("indicators"),
     )
 
 
@@ -138,16 +150,19 @@ def onehot_feature_names(levels: list[str]) -> list[str]:
     return S.NUMERIC_INPUTS + [f"cat:{v}" for v in levels] + S.RATIO_FEATURES
 
 
-def onehot_feature_columns(levels: list[str]) -> list[Column]:
-    ratios = [
+def _ratio_columns() -> list[Column]:
+    return [
         safe_ratio(F.col("total_rooms"), F.col("households")),
         safe_ratio(F.col("total_bedrooms"), F.col("total_rooms")),
         safe_ratio(F.col("population"), F.col("households")),
     ]
+
+
+def onehot_feature_columns(levels: list[str]) -> list[Column]:
     return (
         [F.col(c) for c in S.NUMERIC_INPUTS]
         + [c.cast("double") for c in one_hot_columns(F.col(S.CATEGORY), levels)]
-        + ratios
+        + _ratio_columns()
     )
 
 
@@ -157,10 +172,12 @@ def onehot_feature_matrix(districts: DataFrame) -> tuple[DataFrame, list[str]]:
     rows = onehot_usable_rows(districts)
     levels = one_hot_levels(rows)
     names = onehot_feature_names(levels)
+    numbers = lambda columns: F.array(*[c.cast("double") for c in columns])
+    indicators = one_hot_indicators(F.col(S.CATEGORY), levels).cast("array<double>")
     out = rows.select(
         S.DISTRICT_KEY,
-        F.array(*[F.lit(n) for n in names]).alias("feature_names"),
-        F.array(*[c.cast("double") for c in onehot_feature_columns(levels)]).alias("features"),
+        F.lit(names).alias("feature_names"),
+        F.concat(numbers([F.col(c) for c in S.NUMERIC_INPUTS]), indicators, numbers(_ratio_columns())).alias("features"),
         F.col(S.LABEL).alias("label"),
     )
     return out, names

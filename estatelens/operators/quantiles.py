@@ -6,16 +6,16 @@ sorted non-null values, the definition of pandas and DuckDB's
 distinct value into one buffer in one task, which does not survive billions of
 distinct values.  Here the order statistics are found by bracketing instead:
 
-1. one aggregation gives the count and a ``percentile_approx`` bracket around
-   each wanted rank (the sketch guarantees a rank error of ``n / accuracy``);
-2. one grouped aggregation counts the rows below each bracket and the
-   distinct values inside it (with map-side combine, so a value repeated
-   across a third of the table is one row);
-3. while a bracket still holds too many distinct values it is narrowed with
-   another sketch over the rows inside it.
-
-Only counts and at most ``max_candidates`` distinct values per quantile reach
-the driver.
+1. one aggregation gives the counts and a ``percentile_approx`` bracket around
+   every wanted rank (the sketch guarantees a rank error of ``n / accuracy``);
+2. one aggregation counts the rows below and inside every bracket; a bracket
+   that missed its rank is widened to all values;
+3. one grouped aggregation cuts every bracket into equal ranges of values and
+   gives each range's count, smallest and largest value (with map-side combine).
+   The range that holds the rank is the next bracket, until it is one value.
+
+Each step is one job, however many quantiles are wanted.  At most ``pieces``
+rows per quantile reach the driver at a time.
 """
 
 from __future__ import annotations
@@ -29,41 +29,40 @@ from pyspark.sql import functions as F
 from estatelens.functions.numeric import finite_or_null
 
 DEFAULT_ACCURACY = 10000
-DEFAULT_MAX_CANDIDATES = 100_000
-_MAX_ROUNDS = 8
+DEFAULT_PIECES = 1000
 
 
 @dataclass
 class _Target:
+    """The order statistics ``k_lo`` and ``k_hi`` (equal or neighbours) of a
+    column; both lie between ``lo`` and ``hi``, with ``below`` rows under ``lo``."""
+
     column: str
     q: float
-    n: int = 0
-    k_lo: int = 0
-    k_hi: int = 0
-    lo: float | None = None
-    hi: float | None = None
+    n: int
+    k_lo: int
+    k_hi: int
+    lo: float
+    hi: float
     below: int = 0
-    values: list | None = None  # sorted (value, count) inside [lo, hi]
-
-    @property
-    def pos(self) -> float:
-        return self.q * (self.n - 1)
+    found: tuple[float, float] | None = None
 
+    def narrow(self, lo: float, hi: float, below: int) -> None:
+        self.lo, self.hi, self.below = lo, hi, below
+        if lo == hi:
+            self.found = lo, hi
 
-def _rank_value(t: _Target, k: int) -> float:
-    cum = t.below
-    for v, c in t.values:
-        cum += c
-        if k < cum:
-            return v
-    raise AssertionError("rank outside the bracket")
+    def value(self) -> float:
+        x_lo, x_hi = self.found
+        frac = self.q * (self.n - 1) - self.k_lo
+        return x_lo if frac == 0 or x_lo == x_hi else x_lo + (x_hi - x_lo) * frac
 
 
 def exact_quantiles(
     df: DataFrame,
     specs: list[tuple[str, float]],
     accuracy: int = DEFAULT_ACCURACY,
-    max_candidates: int = DEFAULT_MAX_CANDIDATES,
+    pieces: int = DEFAULT_PIECES,
 ) -> dict[tuple[str, float], float | None]:
     """Exact linear-interpolation quantiles of several (column, q) pairs.
 
@@ -73,134 +72,77 @@ def exact_quantiles(
     for _, q in specs:
         if not 0.0 <= q <= 1.0:
             raise ValueError(f"quantile {q} outside [0, 1]")
-    columns = sorted({c for c, _ in specs})
-    vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
-    margin = 3.0 / accuracy
-    targets = [_Target(c, q) for c, q in specs]
-
-    # Pass 1: counts, extremes and a sketch bracket per target.
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}")]
-    # One sketch per column serves every target on it: its bracket edges.
-    edges = {c: [] for c in columns}
-    for t in targets:
-        edges[t.column] += [max(0.0, t.q - margin), min(1.0, t.q + margin)]
-    for i, c in enumerate(columns):
-        aggs.append(F.percentile_approx(c, edges[c], accuracy).alias(f"b{i}"))
-    row = vals.agg(*aggs).first()
-    used = {c: 0 for c in columns}
-    for t in targets:
-        i = columns.index(t.column)
-        k = used[t.column]
-        used[t.column] += 2
-        t.n = row[f"n{i}"]
-        if t.n == 0:
-            continue
-        t.k_lo, t.k_hi = math.floor(t.pos), math.ceil(t.pos)
-        lo, hi = row[f"b{i}"][k], row[f"b{i}"][k + 1]
-        t.lo = row[f"mn{i}"] if t.q - margin <= 0 else lo
-        t.hi = row[f"mx{i}"] if t.q + margin >= 1 else hi
-        mn, mx = row[f"mn{i}"], row[f"mx{i}"]
-        t._min, t._max = mn, mx  # type: ignore[attr-defined]
-
-    pending = [t for t in targets if t.n > 0]
-    rounds = 0
+    if pieces < 2:
+        raise ValueError("a bracket is cut into at least two pieces")
+    wanted: dict[str, list[float]] = {}
+    for c, q in dict.fromkeys(specs):
+        wanted.setdefault(c, []).append(q)
+    vals = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in wanted])
+    targets = _bracketed(vals, wanted, accuracy)
+    pending = [t for t in targets if not t.found]
     while pending:
-        rounds += 1
-        if rounds > _MAX_ROUNDS:
-            # The sketch keeps missing: settle each remaining bracket directly.
-            for t in pending:
-                t.lo, t.hi = t._min, t._max  # type: ignore[attr-defined]
-                t.below = 0
-                _fetch_distinct(vals, t)
-            break
-        _resolve_brackets(vals, pending, max_candidates, accuracy)
-        pending = [t for t in pending if t.values is None]
-
-    out: dict[tuple[str, float], float | None] = {}
-    for t in targets:
-        if t.n == 0:
-            out[(t.column, t.q)] = None
-            continue
-        x_lo = _rank_value(t, t.k_lo)
-        x_hi = _rank_value(t, t.k_hi)
-        frac = t.pos - t.k_lo
-        out[(t.column, t.q)] = x_lo if frac == 0 or x_lo == x_hi else x_lo + (x_hi - x_lo) * frac
-    return out
+        _cut(vals, pending, pieces)
+        pending = [t for t in pending if not t.found]
+    return dict.fromkeys(specs) | {(t.column, t.q): t.value() for t in targets}
 
 
-def _resolve_brackets(vals: DataFrame, pending: list[_Target], max_candidates: int, accuracy: int) -> None:
-    """One round: count below/inside each bracket; fetch the values of small
-    brackets, widen wrong ones and narrow large ones."""
-    # Counts below and inside every bracket, in one aggregation.
+def _bracketed(vals: DataFrame, wanted: dict[str, list[float]], accuracy: int) -> list[_Target]:
+    """A bracket, with the number of rows below it, for every quantile that exists."""
+    margin = 3.0 / accuracy
     aggs = []
-    for j, t in enumerate(pending):
-        x = F.col(t.column)
-        aggs += [
-            F.count_if(x < F.lit(t.lo)).alias(f"below{j}"),
-            F.count_if((x >= F.lit(t.lo)) & (x <= F.lit(t.hi))).alias(f"inside{j}"),
-        ]
+    for i, (c, qs) in enumerate(wanted.items()):
+        # One sketch per column serves every quantile of it.
+        edges = [e for q in qs for e in (max(0.0, q - margin), min(1.0, q + margin))]
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
+        aggs.append(F.percentile_approx(c, edges, accuracy).alias(f"edges{i}"))
     row = vals.agg(*aggs).first()
-    small, large = [], []
-    for j, t in enumerate(pending):
-        t.below, inside = row[f"below{j}"], row[f"inside{j}"]
-        if t.below > t.k_lo:  # the bracket starts above the wanted rank
-            t.lo = t._min  # type: ignore[attr-defined]
-        elif t.below + inside < t.k_hi + 1:  # it ends below it
-            t.hi = t._max  # type: ignore[attr-defined]
-        elif inside <= max_candidates:
-            small.append(t)
-        else:
-            large.append((j, t, inside))
-    if small:
-        # Distinct values inside the small brackets, grouped with map-side combine.
-        tagged = F.explode(
-            F.array(
-                *[
-                    F.when(
-                        (F.col(t.column) >= F.lit(t.lo)) & (F.col(t.column) <= F.lit(t.hi)),
-                        F.struct(F.lit(j).alias("t"), F.col(t.column).alias("v")),
-                    )
-                    for j, t in enumerate(small)
-                ]
-            )
-        ).alias("e")
-        grouped = (
-            vals.select(tagged)
-            .where(F.col("e").isNotNull())
-            .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
-            .count()
-        )
-        found: dict[int, list] = {j: [] for j in range(len(small))}
-        for r in grouped.toLocalIterator():
-            found[r["t"]].append((r["v"], r["count"]))
-        for j, t in enumerate(small):
-            t.values = sorted(found[j])
-    for _, t, inside in large:
-        # Narrow with a sketch over the rows inside the bracket.
-        q_in = (t.k_lo - t.below) / max(inside - 1, 1)
-        q_hi = (t.k_hi - t.below) / max(inside - 1, 1)
-        margin = 3.0 / accuracy
+    targets, extremes = [], {}
+    for i, (c, qs) in enumerate(wanted.items()):
+        n, extremes[c] = row[f"n{i}"], (row[f"min{i}"], row[f"max{i}"])
+        for k, q in enumerate(qs if n else []):
+            pos, (lo, hi) = q * (n - 1), row[f"edges{i}"][2 * k : 2 * k + 2]
+            targets.append(_Target(c, q, n, math.floor(pos), math.ceil(pos), lo, hi))
+    if not targets:
+        return []
+    counts = []
+    for j, t in enumerate(targets):
         x = F.col(t.column)
-        lo, hi = (
-            vals.where((x >= F.lit(t.lo)) & (x <= F.lit(t.hi)))
-            .agg(F.percentile_approx(x, [max(0.0, q_in - margin), min(1.0, q_hi + margin)], accuracy))
-            .first()[0]
-        )
-        if lo == t.lo and hi == t.hi:
-            # The sketch cannot split the bracket further: many rows share few
-            # values.  Fetch them; their count is small in distinct terms.
-            t.values = None
-            _fetch_distinct(vals, t)
+        counts += [F.count_if(x < F.lit(t.lo)).alias(f"below{j}"), F.count_if(x <= F.lit(t.hi)).alias(f"upto{j}")]
+    row = vals.agg(*counts).first()
+    for j, t in enumerate(targets):
+        if row[f"below{j}"] <= t.k_lo and t.k_hi < row[f"upto{j}"]:
+            t.narrow(t.lo, t.hi, row[f"below{j}"])
         else:
-            t.lo, t.hi = lo, hi
+            t.narrow(*extremes[t.column], 0)
+    return targets
 
 
-def _fetch_distinct(vals: DataFrame, t: _Target) -> None:
-    x = F.col(t.column)
-    grouped = vals.where((x >= F.lit(t.lo)) & (x <= F.lit(t.hi))).groupBy(x.alias("v")).count()
-    t.values = sorted((r["v"], r["count"]) for r in grouped.toLocalIterator())
+def _cut(vals: DataFrame, pending: list[_Target], pieces: int) -> None:
+    """Narrow every bracket to the piece of it that holds the wanted ranks."""
+    entries = []
+    for j, t in enumerate(pending):
+        x = F.col(t.column)
+        scale = 0.5 if math.isinf(t.hi - t.lo) else 1.0
+        share = (x * scale - F.lit(t.lo * scale)) / F.lit(t.hi * scale - t.lo * scale)
+        piece = F.least(F.floor(share * pieces), F.lit(pieces - 1))
+        inside = (x >= F.lit(t.lo)) & (x <= F.lit(t.hi))
+        entries.append(F.when(inside, F.struct(F.lit(j).alias("t"), piece.alias("piece"), x.alias("x"))))
+    inside = vals.select(F.explode(F.array(*entries)).alias("e")).where("e is not null").select("e.*")
+    counted = inside.groupBy("t", "piece").agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    found: dict[int, list] = {j: [] for j in range(len(pending))}
+    for r in sorted(counted.collect(), key=lambda r: r["piece"]):
+        found[r["t"]].append(r)
+    for j, t in enumerate(pending):
+        below = t.below
+        for r, after in zip(found[j], [*found[j][1:], None]):
+            if t.k_hi < below + r["n"]:
+                t.narrow(r["lo"], r["hi"], below)
+                break
+            if t.k_lo < below + r["n"]:
+                # The two ranks are neighbours on either side of a cut.
+                t.found = r["hi"], after["lo"]
+                break
+            below += r["n"]
 
 
 def quantiles_with(
