@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def figures(df: DataFrame, named: dict[str, Column]) -> DataFrame:
+    """One row with a column for each named aggregate, from one pass."""
+    return df.agg(*[c.alias(name) for name, c in named.items()])
+
+
 def rows_from_entries(df: DataFrame, entries: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into several rows: each entry is a struct
     built from the aggregate's columns."""

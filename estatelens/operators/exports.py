@@ -59,6 +59,14 @@ def numbered_history(log: DataFrame) -> DataFrame:
     return number_within_groups(log, "user_email", newest_first_order(), "ordinal", "total")
 
 
+def _totals(log: DataFrame, users: DataFrame | None) -> DataFrame:
+    """Records per user; with ``users``, theirs alone, 0 for those without records."""
+    totals = log.groupBy("user_email").agg(F.count(F.lit(1)).alias("total"))
+    if users is None:
+        return totals
+    return users.join(totals, "user_email", "left").select("user_email", F.coalesce("total", F.lit(0)).alias("total"))
+
+
 def _param(name: str) -> Column:
     return F.col("input_parameters").getField(name)
 
@@ -86,9 +94,9 @@ def _or_na(text: Column) -> Column:
     return F.coalesce(text, F.lit("N/A"))
 
 
-def text_lines(log: DataFrame, as_of: Column) -> DataFrame:
+def text_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
     """The plain-text report as (user_email, line_no, line): a 7-line header per
-    user, then 14 lines per record."""
+    user (also for those of ``users`` without records), then 14 lines per record."""
     n = _with_number_texts(numbered_history(log))
 
     def num(name: str) -> Column:
@@ -122,12 +130,11 @@ def text_lines(log: DataFrame, as_of: Column) -> DataFrame:
         (F.lit(HEADER_LINES) + (F.col("ordinal") - 1) * LINES_PER_RECORD + F.col("k") + 1).cast("int").alias("line_no"),
         "line",
     )
-    header = _header_lines(log, as_of)
+    header = _header_lines(_totals(log, users), as_of)
     return header.unionByName(body)
 
 
-def _header_lines(log: DataFrame, as_of: Column) -> DataFrame:
-    totals = log.groupBy("user_email").agg(F.count(F.lit(1)).alias("total"))
+def _header_lines(totals: DataFrame, as_of: Column) -> DataFrame:
     lines = F.array(
         F.lit(REPORT_TITLE),
         F.lit(HEADER_RULE),
@@ -142,9 +149,10 @@ def _header_lines(log: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def json_lines(log: DataFrame, as_of: Column) -> DataFrame:
-    """One JSON document per user as ordered lines: user_email,
-    report_generated, total_predictions and the records newest first."""
+def json_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
+    """One JSON document per user (also for those of ``users`` without records)
+    as ordered lines: user_email, report_generated, total_predictions and the
+    records newest first."""
     n = numbered_history(log)
     record = F.to_json(
         F.struct(
@@ -163,7 +171,7 @@ def json_lines(log: DataFrame, as_of: Column) -> DataFrame:
             "line"
         ),
     )
-    totals = log.groupBy("user_email").agg(F.count(F.lit(1)).alias("total"))
+    totals = _totals(log, users)
     opening = totals.select(
         "user_email",
         F.lit(1).alias("line_no"),
@@ -218,13 +226,15 @@ def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000) -> No
     spark = rows.sparkSession
     rows = rows.withColumn("_piece", F.floor((F.col("ordinal") - 1) / F.lit(rows_per_piece)).cast("long"))
     titled = rows.select("user_email", "ordinal", "_piece", *[F.col(c).alias(t) for c, t in zip(CSV_COLUMNS, CSV_TITLES)])
+    titled = titled.repartitionByRange(shuffle_partitions(spark), "user_email", "_piece").sortWithinPartitions("user_email", "ordinal")
+    _write_csv_files(titled.drop("ordinal", "_piece"), path, "errorifexists", header=True)
+
+
+def _write_csv_files(titled: DataFrame, path: str, mode: str, header: bool) -> None:
     (
-        titled.repartitionByRange(shuffle_partitions(spark), "user_email", "_piece")
-        .sortWithinPartitions("user_email", "ordinal")
-        .drop("ordinal", "_piece")
-        .write.mode("errorifexists")
+        titled.write.mode(mode)
         .partitionBy("user_email")
-        .option("header", True)
+        .option("header", header)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -233,16 +243,30 @@ def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000) -> No
     )
 
 
-def export_history(log: DataFrame, fmt: str, path: str, as_of: Column | None = None) -> DataFrame:
+def export_history(
+    log: DataFrame, fmt: str, path: str, as_of: Column | None = None, users: DataFrame | None = None
+) -> DataFrame:
     """Export the history in ``fmt`` (csv, json or txt) under ``path``; return
-    what was written."""
+    what was written.
+
+    ``users`` (a table with user_email) limits the export to these users.  Those
+    without records get a file too: the header alone, with a count of 0 where
+    the format has one.
+    """
     check_format(fmt)
     as_of = as_of if as_of is not None else F.localtimestamp()
+    if users is not None:
+        users = stored(users.select("user_email").where("user_email is not null").distinct())
+        log = log.join(users, "user_email", "left_semi").select(log.columns)
     # Formatted once: the write and the returned frame share the stored rows.
     if fmt == "csv":
         rows = stored(csv_rows(log))
         write_csv(rows, path)
+        if users is not None:
+            absent = users.join(rows.select("user_email").distinct(), "user_email", "left_anti")
+            # The titles as the only row: Spark writes no header for a user without rows.
+            _write_csv_files(absent.select("user_email", *[F.lit(t).alias(t) for t in CSV_TITLES]), path, "append", header=False)
         return rows
-    lines = stored(json_lines(log, as_of) if fmt == "json" else text_lines(log, as_of))
+    lines = stored(json_lines(log, as_of, users) if fmt == "json" else text_lines(log, as_of, users))
     write_lines(lines, path)
     return lines

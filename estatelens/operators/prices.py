@@ -3,11 +3,11 @@ categories and income quartiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
-from estatelens.operators.common import rows_from_entries
+from estatelens.operators.common import figures, rows_from_entries
 from estatelens.operators.quantiles import quantiles_with
 
 # Price bands: (name, lower bound inclusive or None, upper bound exclusive or None).
@@ -29,55 +29,60 @@ PRICE_ZONES = [
 INCOME_BINS = ["Low", "Medium-Low", "Medium-High", "High"]
 
 
-def price_stats(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
+def price_figures(median: float | None, label: str = S.LABEL) -> dict[str, Column]:
     """Min, max, mean, median, sample deviation and sum of price.  An empty
     input gives a sum of 0 and nulls elsewhere."""
-    median = quantiles_with(clean, [(label, 0.5)], known)[(label, 0.5)]
     p = F.col(label)
-    return clean.agg(
-        F.min(p).alias("price_min"),
-        F.max(p).alias("price_max"),
-        F.avg(p).alias("price_mean"),
-        F.lit(median).cast("double").alias("price_median"),
-        F.stddev_samp(p).alias("price_std"),
-        F.coalesce(F.sum(p), F.lit(0.0)).alias("price_sum"),
-    ).withColumn("price_std", F.when(F.col("price_min").isNotNull(), F.col("price_std")))
+    return {
+        "price_min": F.min(p),
+        "price_max": F.max(p),
+        "price_mean": F.avg(p),
+        "price_median": F.lit(median).cast("double"),
+        "price_std": F.when(F.count(p) > 0, F.stddev_samp(p)),
+        "price_sum": F.coalesce(F.sum(p), F.lit(0.0)),
+    }
 
 
-def price_bands(clean: DataFrame, bands=PRICE_BANDS, label: str = S.LABEL) -> DataFrame:
-    """Rows per fixed price band; every band is reported, empty ones with 0."""
-    p = F.col(label)
-    aggs = []
-    for i, (_, lo, hi) in enumerate(bands):
-        cond = F.lit(True)
+def price_stats(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:
+    return figures(clean, price_figures(quantiles_with(clean, [(label, 0.5)], known)[(label, 0.5)], label))
+
+
+def band_figures(bands=PRICE_BANDS, label: str = S.LABEL) -> dict[str, Column]:
+    """Rows per fixed price band."""
+    p, counts = F.col(label), {}
+    for name, lo, hi in bands:
+        inside = F.lit(True)
         if lo is not None:
-            cond = cond & (p >= F.lit(lo))
+            inside = inside & (p >= F.lit(lo))
         if hi is not None:
-            cond = cond & (p < F.lit(hi))
-        aggs.append(F.count_if(cond).alias(f"b{i}"))
+            inside = inside & (p < F.lit(hi))
+        counts[name] = F.count_if(inside)
+    return counts
+
+
+def price_bands(clean: DataFrame, bands=PRICE_BANDS, label: str = S.LABEL) -> DataFrame:
+    """Rows per fixed price band; every band is reported, empty ones with 0."""
     entries = [
-        F.struct(F.lit(i + 1).alias("band_order"), F.lit(name).alias("band"), F.col(f"b{i}").alias("n_rows"))
-        for i, (name, _, _) in enumerate(bands)
+        F.struct(F.lit(i).alias("band_order"), F.lit(name).alias("band"), F.col(name).alias("n_rows"))
+        for i, (name, _, _) in enumerate(bands, start=1)
     ]
-    return rows_from_entries(clean.agg(*aggs), entries)
+    return rows_from_entries(figures(clean, band_figures(bands, label)), entries)
+
+
+def zone_figures(zones=PRICE_ZONES, label: str = S.LABEL) -> dict[str, Column]:
+    """Mean price per coastal zone (exact category match); 0 for an empty zone."""
+    inside = lambda members: F.when(F.col(S.CATEGORY).isin(members), F.col(label))
+    return {name: F.coalesce(F.avg(inside(members)), F.lit(0.0)) for name, members in zones}
 
 
 def price_by_zone(clean: DataFrame, zones=PRICE_ZONES, label: str = S.LABEL) -> DataFrame:
-    """Mean price per coastal zone (exact category match); an empty zone reports 0."""
-    cat, p = F.col(S.CATEGORY), F.col(label)
-    aggs = []
-    for i, (_, members) in enumerate(zones):
-        inside = cat.isin(members)
-        aggs += [F.avg(F.when(inside, p)).alias(f"m{i}"), F.count_if(inside).alias(f"n{i}")]
+    """Mean price and rows per coastal zone; an empty zone reports 0."""
+    counts = {f"n:{name}": F.count_if(F.col(S.CATEGORY).isin(members)) for name, members in zones}
     entries = [
-        F.struct(
-            F.lit(name).alias("zone"),
-            F.coalesce(F.col(f"m{i}"), F.lit(0.0)).alias("mean_price"),
-            F.col(f"n{i}").alias("n_rows"),
-        )
-        for i, (name, _) in enumerate(zones)
+        F.struct(F.lit(name).alias("zone"), F.col(name).alias("mean_price"), F.col(f"n:{name}").alias("n_rows"))
+        for name, _ in zones
     ]
-    return rows_from_entries(clean.agg(*aggs), entries)
+    return rows_from_entries(figures(clean, zone_figures(zones, label) | counts), entries)
 
 
 def price_by_category(clean: DataFrame, label: str = S.LABEL) -> DataFrame:

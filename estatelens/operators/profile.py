@@ -8,13 +8,13 @@ definitions allow it; medians and quartiles come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas as S
 from estatelens.functions.numeric import finite_or_null, is_finite
-from estatelens.operators.common import numbered, rows_from_entries
+from estatelens.operators.common import figures, numbered, rows_from_entries
 from estatelens.operators.features import CLEAN_COLUMNS, clean_row_flag, finite_measures, with_derived_features
 from estatelens.operators.quantiles import exact_quantiles, quantiles_with
 
@@ -125,17 +125,21 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def geo_extent(clean: DataFrame) -> DataFrame:
+def geo_figures() -> dict[str, Column]:
     """Latitude and longitude extremes and means, and the number of distinct categories."""
-    return clean.agg(
-        F.min("latitude").alias("lat_min"),
-        F.max("latitude").alias("lat_max"),
-        F.avg("latitude").alias("lat_mean"),
-        F.min("longitude").alias("lon_min"),
-        F.max("longitude").alias("lon_max"),
-        F.avg("longitude").alias("lon_mean"),
-        F.count_distinct(S.CATEGORY).alias("n_categories"),
-    )
+    return {
+        "lat_min": F.min("latitude"),
+        "lat_max": F.max("latitude"),
+        "lat_mean": F.avg("latitude"),
+        "lon_min": F.min("longitude"),
+        "lon_max": F.max("longitude"),
+        "lon_mean": F.avg("longitude"),
+        "n_categories": F.count_distinct(S.CATEGORY),
+    }
+
+
+def geo_extent(clean: DataFrame) -> DataFrame:
+    return figures(clean, geo_figures())
 
 
 def geo_extent_by_category(clean: DataFrame) -> DataFrame:
@@ -153,51 +157,71 @@ def geo_extent_by_category(clean: DataFrame) -> DataFrame:
     )
 
 
-def _min_max_mean_median(clean: DataFrame, column: str, prefix: str, known=None) -> DataFrame:
-    median = quantiles_with(clean, [(column, 0.5)], known)[(column, 0.5)]
-    return clean.agg(
-        F.min(column).alias(f"{prefix}_min"),
-        F.max(column).alias(f"{prefix}_max"),
-        F.avg(column).alias(f"{prefix}_mean"),
-    ).withColumn(f"{prefix}_median", F.lit(median).cast("double"))
+def _spread_figures(column: str, prefix: str, median: float | None) -> dict[str, Column]:
+    return {
+        f"{prefix}_min": F.min(column),
+        f"{prefix}_max": F.max(column),
+        f"{prefix}_mean": F.avg(column),
+        f"{prefix}_median": F.lit(median).cast("double"),
+    }
+
+
+def age_figures(known: dict) -> dict[str, Column]:
+    return _spread_figures("housing_median_age", "age", known[("housing_median_age", 0.5)])
+
+
+def population_figures(known: dict) -> dict[str, Column]:
+    return _spread_figures("population", "pop", known[("population", 0.5)])
 
 
 def age_stats(clean: DataFrame, known=None) -> DataFrame:
-    return _min_max_mean_median(clean, "housing_median_age", "age", known)
+    return figures(clean, age_figures(quantiles_with(clean, [("housing_median_age", 0.5)], known)))
 
 
 def population_stats(clean: DataFrame, known=None) -> DataFrame:
-    return _min_max_mean_median(clean, "population", "pop", known)
+    return figures(clean, population_figures(quantiles_with(clean, [("population", 0.5)], known)))
 
 
-def room_stats(clean: DataFrame) -> DataFrame:
+def room_figures() -> dict[str, Column]:
     """Means of the room counts and of the per-row room ratios (means of
     ratios, not ratios of sums)."""
-    return clean.agg(
-        F.avg("total_rooms").alias("avg_total_rooms"),
-        F.avg("total_bedrooms").alias("avg_total_bedrooms"),
-        F.avg("rooms_per_household").alias("avg_rooms_per_household"),
-        F.avg("bedrooms_per_room").alias("avg_bedrooms_per_room"),
-    )
+    return {
+        "avg_total_rooms": F.avg("total_rooms"),
+        "avg_total_bedrooms": F.avg("total_bedrooms"),
+        "avg_rooms_per_household": F.avg("rooms_per_household"),
+        "avg_bedrooms_per_room": F.avg("bedrooms_per_room"),
+    }
+
+
+def room_stats(clean: DataFrame) -> DataFrame:
+    return figures(clean, room_figures())
+
+
+def household_figures() -> dict[str, Column]:
+    return {
+        "hh_min": F.min("households"),
+        "hh_max": F.max("households"),
+        "hh_mean": F.avg("households"),
+        "avg_people_per_household": F.avg("population_per_household"),
+    }
 
 
 def household_stats(clean: DataFrame) -> DataFrame:
-    return clean.agg(
-        F.min("households").alias("hh_min"),
-        F.max("households").alias("hh_max"),
-        F.avg("households").alias("hh_mean"),
-        F.avg("population_per_household").alias("avg_people_per_household"),
-    )
+    return figures(clean, household_figures())
 
 
-def income_stats(clean: DataFrame, high_income: float = 10.0) -> DataFrame:
+def income_figures(high_income: float = 10.0) -> dict[str, Column]:
     """Income range and mean; districts with income strictly above ``high_income``."""
-    return clean.agg(
-        F.min("median_income").alias("income_min"),
-        F.max("median_income").alias("income_max"),
-        F.avg("median_income").alias("income_mean"),
-        F.count_if(F.col("median_income") > F.lit(high_income)).alias("n_high_income"),
-    )
+    return {
+        "income_min": F.min("median_income"),
+        "income_max": F.max("median_income"),
+        "income_mean": F.avg("median_income"),
+        "n_high_income": F.count_if(F.col("median_income") > F.lit(high_income)),
+    }
+
+
+def income_stats(clean: DataFrame, high_income: float = 10.0) -> DataFrame:
+    return figures(clean, income_figures(high_income))
 
 
 def preview_rows(districts: DataFrame, n: int = 5) -> DataFrame:

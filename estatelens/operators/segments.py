@@ -8,11 +8,12 @@ code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas as S
+from estatelens.operators.common import figures
 from estatelens.operators.quantiles import approx_quantiles, quantiles_with
 
 # The quantiles the market insights use: (column, q).
@@ -49,37 +50,42 @@ def approx_quantile_thresholds(clean: DataFrame, specs=INSIGHT_QUANTILES, accura
     return approx_quantiles(clean, list(specs), accuracy)
 
 
-def market_overview(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+def market_figures(label: str = S.LABEL) -> dict[str, Column]:
     """Count, total and mean price, and diversity = sample deviation / mean."""
     p = F.col(label)
-    return clean.agg(
-        F.count(F.lit(1)).alias("n_properties"),
-        F.coalesce(F.sum(p), F.lit(0.0)).alias("total_value"),
-        F.avg(p).alias("mean_price"),
-        F.stddev_samp(p).alias("_std"),
-    ).select(
-        "n_properties",
-        "total_value",
-        "mean_price",
-        F.when((F.col("n_properties") >= 2) & (F.col("mean_price") != 0), F.try_divide(F.col("_std"), F.col("mean_price"))).alias(
-            "diversity"
-        ),
-    )
+    varied = (F.count(F.lit(1)) >= 2) & (F.avg(p) != 0)
+    return {
+        "n_properties": F.count(F.lit(1)),
+        "total_value": F.coalesce(F.sum(p), F.lit(0.0)),
+        "mean_price": F.avg(p),
+        "diversity": F.when(varied, F.try_divide(F.stddev_samp(p), F.avg(p))),
+    }
+
+
+def market_overview(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
+    return figures(clean, market_figures(label))
+
+
+def in_segment(threshold: float | None, above: bool, label: str = S.LABEL) -> Column:
+    """Whether the price lies strictly beyond the threshold."""
+    return (F.col(label) > F.lit(threshold)) if above else (F.col(label) < F.lit(threshold))
+
+
+def segment_figures(threshold: float | None, above: bool, label: str = S.LABEL) -> dict[str, Column]:
+    inside = in_segment(threshold, above, label)
+    return {
+        "threshold": F.lit(threshold).cast("double"),
+        "n_rows": F.count_if(inside),
+        "mean_income": F.avg(F.when(inside, F.col("median_income"))),
+        "mean_age": F.avg(F.when(inside, F.col("housing_median_age"))),
+    }
 
 
 def _segment(clean: DataFrame, q: float, above: bool, label: str, known=None) -> DataFrame:
     threshold = quantiles_with(clean, [(label, q)], known)[(label, q)]
-    p = F.col(label)
-    inside = (p > F.lit(threshold)) if above else (p < F.lit(threshold))
-    thr = F.lit(threshold).cast("double")
-    total = clean.agg(
-        F.lit("total").alias("level"),
-        F.lit(None).cast("string").alias(S.CATEGORY),
-        thr.alias("threshold"),
-        F.count_if(inside).alias("n_rows"),
-        F.avg(F.when(inside, F.col("median_income"))).alias("mean_income"),
-        F.avg(F.when(inside, F.col("housing_median_age"))).alias("mean_age"),
-    )
+    inside, thr = in_segment(threshold, above, label), F.lit(threshold).cast("double")
+    names = {"level": F.lit("total"), S.CATEGORY: F.lit(None).cast("string")}
+    total = figures(clean, names | segment_figures(threshold, above, label))
     per_category = (
         clean.where(inside)
         .groupBy(S.CATEGORY)
@@ -106,18 +112,23 @@ def affordable_segment(clean: DataFrame, label: str = S.LABEL, known=None) -> Da
     return _segment(clean, AFFORDABLE_Q, False, label, known)
 
 
-def opportunity_counts(clean: DataFrame, known=None) -> DataFrame:
+OPPORTUNITY_QUANTILES = [("rooms_per_household", 0.8), ("median_income", 0.7), (S.LABEL, 0.5)]
+
+
+def opportunity_figures(known: dict) -> dict[str, Column]:
     """Spacious homes (rooms per household above its 0.8 quantile), crowded
     households (more than 3 people per household) and undervalued districts
     (income above its 0.7 quantile and price below its median).  Overlapping."""
-    q = quantiles_with(clean, [("rooms_per_household", 0.8), ("median_income", 0.7), (S.LABEL, 0.5)], known)
-    return clean.agg(
-        F.count_if(F.col("rooms_per_household") > F.lit(q[("rooms_per_household", 0.8)])).alias("n_spacious"),
-        F.count_if(F.col("population_per_household") > F.lit(CROWDED_PEOPLE_PER_HOUSEHOLD)).alias("n_growing"),
-        F.count_if(
-            (F.col("median_income") > F.lit(q[("median_income", 0.7)])) & (F.col(S.LABEL) < F.lit(q[(S.LABEL, 0.5)]))
-        ).alias("n_undervalued"),
-    )
+    rooms, income, price = (F.lit(known[q]) for q in OPPORTUNITY_QUANTILES)
+    return {
+        "n_spacious": F.count_if(F.col("rooms_per_household") > rooms),
+        "n_growing": F.count_if(F.col("population_per_household") > F.lit(CROWDED_PEOPLE_PER_HOUSEHOLD)),
+        "n_undervalued": F.count_if((F.col("median_income") > income) & (F.col(S.LABEL) < price)),
+    }
+
+
+def opportunity_counts(clean: DataFrame, known=None) -> DataFrame:
+    return figures(clean, opportunity_figures(quantiles_with(clean, OPPORTUNITY_QUANTILES, known)))
 
 
 def segment_income_profile(clean: DataFrame, label: str = S.LABEL, known=None) -> DataFrame:

@@ -156,9 +156,9 @@ def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_impact_summary(clean)
 
 
-def price_impact_summary(clean: DataFrame, known=None) -> DataFrame:
+def price_impact_summary(clean: DataFrame, known=None, by_category: DataFrame | None = None) -> DataFrame:
     """Correlation items per factor group, plus mean price per category
-    (location) and per income quartile (income)."""
+    (location; ``by_category`` if known) and per income quartile (income)."""
     spark = clean.sparkSession
     enc = encoding.target_encode_fit(clean)
     corr = correlation.abs_feature_correlations(clean, enc).select("feature", "abs_corr")
@@ -169,7 +169,8 @@ def price_impact_summary(clean: DataFrame, known=None) -> DataFrame:
     corr_items = groups.join(F.broadcast(corr), groups["item"] == corr["feature"], "left").select(
         "factor_group", "item", F.lit("abs_corr").alias("kind"), F.col("abs_corr").alias("value")
     )
-    category_items = prices.price_by_category(clean).select(
+    by_category = prices.price_by_category(clean) if by_category is None else by_category
+    category_items = by_category.select(
         F.lit("location").alias("factor_group"),
         F.col(S.CATEGORY).alias("item"),
         F.lit("mean_price").alias("kind"),

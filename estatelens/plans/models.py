@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -69,6 +70,8 @@ class PriceModelBundle:
     label_min: float | None = None
     label_max: float | None = None
     settings: dict = field(default_factory=dict)
+    #: When the bundle was saved (UTC); None for one that never was.
+    saved_at: str | None = None
 
     @property
     def forest(self):
@@ -156,6 +159,7 @@ def save_bundle(bundle: PriceModelBundle, path: str) -> str:
         "label_min": bundle.label_min,
         "label_max": bundle.label_max,
         "settings": bundle.settings,
+        "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "saved_id": uuid.uuid4().hex,
     }
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")
@@ -193,6 +197,7 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModelBundle:
         label_min=meta["label_min"],
         label_max=meta["label_max"],
         settings=meta["settings"],
+        saved_at=meta.get("saved_at"),
     )
     _LOADED[key] = bundle
     return bundle

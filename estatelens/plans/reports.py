@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
+from estatelens.functions.text import report_timestamp_text
 from estatelens.operators import correlation, prices, profile, segments
+from estatelens.operators.common import rows_from_entries
 from estatelens.operators.features import clean_districts
 from estatelens.operators.quantiles import exact_quantiles
 from estatelens.plans.analysis import price_impact_summary
 from estatelens.plans.training import feature_importance, model_performance, served_bundle
-from estatelens.session import fresh_location, shared_dir
+from estatelens.session import fresh_location, shared_dir, stored
 from estatelens.sources.tables import read_districts
 
 log = logging.getLogger(__name__)
@@ -42,18 +44,37 @@ def district_features(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.parquet(report.path)
 
 
-def _wide(name: str, df: DataFrame) -> DataFrame:
-    """Unpivot a one-row numeric report into (section, metric, value, text)."""
-    cols = [c for c, t in df.dtypes if t in ("double", "bigint", "int")]
-    return df.select(
-        F.lit(name).alias("section"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])),
-    ).withColumn("text", F.lit(None).cast("string"))
+def _scalar_rows(clean: DataFrame, sections: list[tuple[str, str, dict[str, Column]]]) -> DataFrame:
+    """All single figures (section, metric prefix, named aggregates) from one pass."""
+    flat = [(section, prefix + name, c) for section, prefix, named in sections for name, c in named.items()]
+    row = clean.agg(*[c.cast("double").alias(f"v{i}") for i, (_, _, c) in enumerate(flat)])
+    return rows_from_entries(row, [_row(section, F.lit(metric), F.col(f"v{i}")) for i, (section, metric, _) in enumerate(flat)])
 
 
-def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+def _row(section: str, metric: Column, value: Column | None = None, text: Column | None = None) -> Column:
+    value, text = (F.lit(None) if c is None else c for c in (value, text))
+    return F.struct(
+        F.lit(section).alias("section"), metric.alias("metric"), value.cast("double").alias("value"), text.cast("string").alias("text")
+    )
+
+
+def _rows(df: DataFrame, *args) -> DataFrame:
+    return df.select(_row(*args).alias("r")).select("r.*")
+
+
+def market_report(
+    spark: SparkSession,
+    data_dir: str,
+    bundle_path: str | None = None,
+    ranking: DataFrame | None = None,
+    as_of: Column | None = None,
+) -> DataFrame:
     """Overview, attributes, prices, price influences, market insights and
-    model performance as (section, metric, value, text) rows."""
+    model performance as (section, metric, value, text) rows.
+
+    ``ranking`` is a table of ranked feature importances; without one, a forest
+    is fitted for it.  ``as_of`` is the time of the analysis, by default now.
+    """
     shared_dir(spark)
     raw = read_districts(spark, data_dir)
     clean = clean_districts(raw).persist()
@@ -65,100 +86,67 @@ def market_report(spark: SparkSession, data_dir: str, bundle_path: str | None =
             + [("median_income", p) for p in prices.INCOME_EDGE_QUANTILES]
             + list(segments.INSIGHT_QUANTILES),
         )
+        premium, affordable = known[(S.LABEL, segments.PREMIUM_Q)], known[(S.LABEL, segments.AFFORDABLE_Q)]
+        scalars = _scalar_rows(
+            clean,
+            [
+                ("overview", "", {"n_rows": F.count(F.lit(1)), "n_columns": F.lit(len(clean.columns) - 1)}),
+                ("attributes", "", profile.geo_figures() | profile.age_figures(known) | profile.population_figures(known)),
+                ("attributes", "", profile.room_figures() | profile.household_figures() | profile.income_figures()),
+                ("prices", "", prices.price_figures(known[(S.LABEL, 0.5)])),
+                ("prices", "band:", prices.band_figures()),
+                ("prices", "zone_mean:", prices.zone_figures()),
+                ("insights", "", segments.market_figures() | segments.opportunity_figures(known)),
+                ("insights", "threshold:", {f"{c}@{q}": F.lit(known[(c, q)]) for c, q in segments.INSIGHT_QUANTILES}),
+                ("insights", "premium:", segments.segment_figures(premium, True)),
+                ("insights", "affordable:", segments.segment_figures(affordable, False)),
+            ],
+        )
+        by_category = stored(
+            clean.groupBy(S.CATEGORY).agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.avg(S.LABEL).alias("mean_price"),
+                F.count_if(segments.in_segment(premium, True)).alias("premium"),
+                F.count_if(segments.in_segment(affordable, False)).alias("affordable"),
+            )
+        )
+        category = F.col(S.CATEGORY)
+        ranking = feature_importance(spark, data_dir) if ranking is None else ranking
+        bundle = served_bundle(spark, data_dir, bundle_path)
+        performance = model_performance(bundle, clean)
+        measures = [f for f in performance.columns if f != "model_type"]
+        as_of = F.localtimestamp() if as_of is None else as_of
         parts = [
-            _wide("overview", profile.dataset_overview(clean).limit(1).select("n_rows", "n_columns")),
-            profile.null_counts(raw).select(
-                F.lit("overview").alias("section"),
-                F.concat_ws(":", F.lit("missing"), "stage", "column_name").alias("metric"),
-                F.col("n_null").cast("double").alias("value"),
-                F.lit(None).cast("string").alias("text"),
+            _rows(spark.range(1), "overview", F.lit("analysis_time"), None, report_timestamp_text(as_of)),
+            _rows(
+                profile.dataset_overview(clean), "overview", F.concat(F.lit("column:"), "column_name"), F.col("position"),
+                F.concat_ws(" ", "kind", "data_type"),
             ),
-            _wide("attributes", profile.geo_extent(clean)),
-            _wide("attributes", profile.age_stats(clean, known)),
-            _wide("attributes", profile.room_stats(clean)),
-            _wide("attributes", profile.population_stats(clean, known)),
-            _wide("attributes", profile.household_stats(clean)),
-            _wide("attributes", profile.income_stats(clean)),
-            profile.category_counts(clean).select(
-                F.lit("attributes").alias("section"),
-                F.lit("category_count").alias("metric"),
-                F.col("n_rows").cast("double").alias("value"),
-                F.col(S.CATEGORY).alias("text"),
+            _rows(profile.null_counts(raw), "overview", F.concat_ws(":", F.lit("missing"), "stage", "column_name"), F.col("n_null")),
+            _rows(by_category, "attributes", F.lit("category_count"), F.col("n_rows"), category),
+            _rows(correlation.target_correlations(clean), "prices", F.concat(F.lit("corr:"), "column_name"), F.col("corr")),
+            _rows(
+                ranking.where(F.col("rank") <= 5), "influences", F.concat(F.lit("top_feature:"), F.col("rank").cast("string")),
+                F.col("importance"), F.col("feature"),
             ),
-            _wide("prices", prices.price_stats(clean, known=known)),
-            prices.price_bands(clean).select(
-                F.lit("prices").alias("section"),
-                F.concat(F.lit("band:"), "band").alias("metric"),
-                F.col("n_rows").cast("double").alias("value"),
-                F.lit(None).cast("string").alias("text"),
+            _rows(
+                price_impact_summary(clean, known, by_category), "influences", F.concat_ws(":", "factor_group", "kind"),
+                F.col("value"), F.col("item"),
             ),
-            prices.price_by_zone(clean).select(
-                F.lit("prices").alias("section"),
-                F.concat(F.lit("zone_mean:"), "zone").alias("metric"),
-                F.col("mean_price").alias("value"),
-                F.lit(None).cast("string").alias("text"),
-            ),
-            correlation.target_correlations(clean).select(
-                F.lit("prices").alias("section"),
-                F.concat(F.lit("corr:"), "column_name").alias("metric"),
-                F.col("corr").alias("value"),
-                F.lit(None).cast("string").alias("text"),
-            ),
-            feature_importance(spark, data_dir).where(F.col("rank") <= 5).select(
-                F.lit("influences").alias("section"),
-                F.concat(F.lit("top_feature:"), F.col("rank").cast("string")).alias("metric"),
-                F.col("importance").alias("value"),
-                F.col("feature").alias("text"),
-            ),
-            price_impact_summary(clean, known).select(
-                F.lit("influences").alias("section"),
-                F.concat_ws(":", "factor_group", "kind").alias("metric"),
-                F.col("value"),
-                F.col("item").alias("text"),
-            ),
-            _wide("insights", segments.market_overview(clean)),
-            segments.quantile_thresholds(clean, known=known).select(
-                F.lit("insights").alias("section"),
-                F.concat(F.lit("threshold:"), "column_name", F.lit("@"), F.col("q").cast("string")).alias("metric"),
-                F.col("value"),
-                F.lit(None).cast("string").alias("text"),
-            ),
-            _segment_rows("premium", segments.premium_segment(clean, known=known)),
-            _segment_rows("affordable", segments.affordable_segment(clean, known=known)),
-            _wide("insights", segments.opportunity_counts(clean, known)),
-            _wide("model", model_performance(served_bundle(spark, data_dir, bundle_path), clean)),
+            _rows(by_category.where("premium > 0"), "insights", F.lit("premium:category_count"), F.col("premium"), category),
+            _rows(by_category.where("affordable > 0"), "insights", F.lit("affordable:category_count"), F.col("affordable"), category),
+            _rows(performance, "model", F.lit("model_type"), None, F.col("model_type")),
+            _rows(spark.range(1), "model", F.lit("saved_at"), None, F.lit(bundle.saved_at)),
+            rows_from_entries(performance, [_row("model", F.lit(m), F.col(m)) for m in measures]),
         ]
-        out = parts[0]
-        for p in parts[1:]:
+        out = scalars
+        for p in parts:
             out = out.unionByName(p)
         return out.checkpoint(eager=True)
     finally:
         clean.unpersist()
 
 
-def _segment_rows(name: str, seg: DataFrame) -> DataFrame:
-    total = seg.where(F.col("level") == "total")
-    per_cat = seg.where(F.col("level") == "category")
-    t = total.select(
-        F.lit("insights").alias("section"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f"{name}:{c}").alias("metric"), F.col(c).cast("double").alias("value"))
-                    for c in ["threshold", "n_rows", "mean_income", "mean_age"]
-                ]
-            )
-        ),
-    ).withColumn("text", F.lit(None).cast("string"))
-    c = per_cat.select(
-        F.lit("insights").alias("section"),
-        F.lit(f"{name}:category_count").alias("metric"),
-        F.col("n_rows").cast("double").alias("value"),
-        F.col(S.CATEGORY).alias("text"),
-    )
-    return t.unionByName(c)
-
-
 def report_documents(report: DataFrame) -> DataFrame:
     """Pack a (section, metric, value, text) report into one JSON document per
     section: a metric -> value map and the list of labelled entries.  A

@@ -8,6 +8,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,6 +114,24 @@ def test_csv_rows_and_written_files(spark, scratch):
     assert written.columns[:2] == ["Prediction ID", "Timestamp"]
 
 
+def test_requested_users_without_records_get_an_empty_export(spark, scratch):
+    # Addresses made up for the test.
+    log = spark.createDataFrame(_log_rows(), S.PREDICTION_LOG)
+    users = spark.createDataFrame([("new@x.example",), ("q@x.example",), ("q@x.example",), (None,)], "user_email string")
+    text = {}
+    for fmt in exports.EXPORT_FORMATS:
+        exports.export_history(log, fmt, f"{scratch}/{fmt}", users=users)
+        folders = {f.name.split("=")[1].replace("%40", "@"): f for f in Path(f"{scratch}/{fmt}").glob("user_email=*")}
+        assert set(folders) == {"new@x.example", "q@x.example"}
+        text[fmt] = {u: "".join(p.read_text() for p in sorted(f.glob("part-*"))) for u, f in folders.items()}
+    assert text["csv"]["new@x.example"].strip() == ",".join(exports.CSV_TITLES)
+    assert text["csv"]["q@x.example"].splitlines()[0] == ",".join(exports.CSV_TITLES)
+    assert len(text["csv"]["q@x.example"].splitlines()) == 2
+    assert "Total Predictions: 0" in text["txt"]["new@x.example"].splitlines()
+    assert json.loads(text["json"]["new@x.example"])["predictions"] == []
+    assert json.loads(text["json"]["q@x.example"])["total_predictions"] == 1
+
+
 def test_format_switch_rejects_other_formats(spark, scratch):
     log = spark.createDataFrame(_log_rows(), S.PREDICTION_LOG)
     with pytest.raises(ValueError):
