@@ -7,8 +7,8 @@ with a sigmoid weight of its row count (Micci-Barreca, 2001):
     encoded = weight * category mean + (1 - weight) * overall mean
 
 Categories are compared as exact text.  The fitted table has one row per
-category, so it is joined to large tables by broadcast once its row count is
-checked; above the limit the join shuffles instead.
+category and is stored, so Spark knows its size: it broadcasts the table up to
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from estatelens.session import stored
 MIN_SAMPLES_LEAF = 20
 SMOOTHING = 10.0
 BASELINE_LEVEL = "ISLAND"
-# Largest lookup table that is broadcast; bigger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 @dataclass
@@ -39,8 +37,7 @@ class TargetEncoding:
     column: str = S.CATEGORY
 
     def lookup(self) -> DataFrame:
-        small = self.table.select(F.col(self.column).alias("_enc_key"), F.col("encoded").alias("_enc_value"))
-        return F.broadcast(small) if self.n_categories <= BROADCAST_ROW_LIMIT else small
+        return self.table.select(F.col(self.column).alias("_enc_key"), F.col("encoded").alias("_enc_value"))
 
 
 def target_encode_fit(
@@ -188,14 +185,18 @@ def onehot_feature_matrix(districts: DataFrame) -> tuple[DataFrame, list[str]]:
 # ---------------------------------------------------------------------------
 
 
+def hashed_key(key: Column, seed: int) -> Column:
+    """A 32-bit hash of '<seed>:<key>', equal for copies of a row wherever they lie."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 8), 16, 10).cast("bigint")
+
+
 def is_test_row(key: Column, seed: int = 42, test_share: float = 0.2) -> Column:
     """True for a test row: a hash of '<seed>:<key>' below the share.
 
     Depends only on the key and the seed, so copies of a row, any
     partitioning and any row order give the same assignment.
     """
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 8), 16, 10).cast("bigint")
-    return (h % F.lit(10000)) < F.lit(int(round(test_share * 10000)))
+    return (hashed_key(key, seed) % F.lit(10000)) < F.lit(int(round(test_share * 10000)))
 
 
 def train_test_split(df: DataFrame, seed: int = 42, test_share: float = 0.2, key: str = S.DISTRICT_KEY) -> DataFrame:

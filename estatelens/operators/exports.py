@@ -55,7 +55,10 @@ def check_format(fmt: str) -> str:
 
 
 def numbered_history(log: DataFrame) -> DataFrame:
-    """The log with each user's records numbered newest first (ordinal, total)."""
+    """The log with each user's records numbered newest first (ordinal, total);
+    one that is numbered already stays as it is."""
+    if {"ordinal", "total"} <= set(log.columns):
+        return log
     return number_within_groups(log, "user_email", newest_first_order(), "ordinal", "total")
 
 

@@ -21,9 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.operators.encoding import BROADCAST_ROW_LIMIT
 from estatelens.session import shared_dir, shuffle_partitions
 
+# Largest table of pieces that is broadcast; a bigger one is joined by shuffle.
+BROADCAST_BYTES = 64 << 20
+
 
 def number_within_groups(
     df: DataFrame,
@@ -55,7 +57,9 @@ def number_within_groups(
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if total:
         pieces = pieces.withColumn("_total", F.sum("_n").over(by_group))
-    if pieces.count() <= BROADCAST_ROW_LIMIT:
+    # Groups are texts of any length; the numbers beside them take 40 bytes.
+    size = pieces.agg(F.sum(F.coalesce(F.octet_length(F.col("_grp").cast("string")), F.lit(0)) + 40)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
         pieces = F.broadcast(pieces)
     joined = placed.join(
         pieces, (placed["_part"] == pieces["_part"]) & placed[group].eqNullSafe(pieces["_grp"]), "inner"

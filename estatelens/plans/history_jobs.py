@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import evaluation, exports, history
-from estatelens.session import fresh_location
+from estatelens.session import fresh_location, stored
 from estatelens.sources import legacy_logs
 from estatelens.sources.tables import read_log_files, read_prediction_log, read_score_requests
 
@@ -79,6 +79,43 @@ def history_export_json(
     return export(spark, data_dir, "json", out_path, as_of)
 
 
+def history_report_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    report_types: tuple[str, ...] = exports.EXPORT_FORMATS,
+    as_of: Column | None = None,
+) -> DataFrame:
+    """Write the history reports of everyone who has sent a scoring request, also of
+    users without predictions, and list them: one row per user and report type.
+
+    Each type has its own folder below ``out_path``.  Raises for a type other than
+    csv, json and txt before anything is written.
+    """
+    for fmt in report_types:
+        exports.check_format(fmt)
+    path = out_path or fresh_location(spark, "reports")
+    users = stored(read_score_requests(spark, data_dir).select("user_email").where("user_email is not null").distinct())
+    log = read_prediction_log(spark, data_dir).join(users, "user_email", "left_semi")
+    # Numbered once for all report types.
+    log = stored(exports.numbered_history(log))
+    for fmt in report_types:
+        exports.export_history(log, fmt, f"{path}/{fmt}", as_of, users)
+    totals = log.groupBy("user_email").agg(
+        F.count(F.lit(1)).alias("n"), F.min("logged_at").alias("oldest_at"), F.max("logged_at").alias("newest_at")
+    )
+    types = F.explode(F.lit(list(report_types))).alias("report_type")
+    return users.join(totals, "user_email", "left").select(
+        "user_email", types, F.coalesce("n", F.lit(0)).cast("long").alias("total_predictions"), "oldest_at", "newest_at"
+    )
+
+
+def prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions, users and mean price per month over logged and legacy records."""
+    legacy = legacy_logs.history_import(read_log_files(spark, data_dir))
+    return history.prediction_trend(history.history_union(read_prediction_log(spark, data_dir), legacy))
+
+
 def history_import(
     spark: SparkSession, data_dir: str, history_path: str | None = None, reject_path: str | None = None
 ) -> DataFrame:

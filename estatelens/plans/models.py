@@ -4,7 +4,7 @@ folder so that training and scoring can never disagree about features.
 
 Layout of a bundle folder:
 
-* ``model/``    -- ``PipelineModel`` (VectorAssembler + RandomForestRegressionModel)
+* ``model/``    -- ``PipelineModel`` (VectorAssembler + regression model, normally a forest)
 * ``encoding/`` -- Parquet table: category, n_rows, category_mean, weight, encoded, prior
 * ``meta/``     -- one JSON row: feature names, income log mode, prior, label range
                    and forest settings; written last, so its presence marks a
@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +77,11 @@ class PriceModelBundle:
     def forest(self):
         return self.model.stages[-1]
 
+    @property
+    def kind(self) -> str:
+        """What kind of regressor the bundle holds."""
+        return self.settings.get("kind", "random_forest")
+
 
 def deterministic_layout(df: DataFrame, key: str, order: list[str], n_parts: int | None = None) -> DataFrame:
     """Hash-partition by key and sort within partitions, so a seeded fit sees
@@ -99,13 +104,17 @@ def fit_forest(
     key: str = S.DISTRICT_KEY,
 ) -> PipelineModel:
     """Fit VectorAssembler + forest on ``rows`` (one column per feature)."""
-    settings = settings or ForestSettings()
+    return fit_regressor(rows, feature_names, (settings or ForestSettings()).estimator("features", label), key)
+
+
+def fit_regressor(rows: DataFrame, feature_names: list[str], regressor: Estimator, key: str = S.DISTRICT_KEY) -> PipelineModel:
+    """Fit VectorAssembler + ``regressor`` on ``rows`` (one column per feature)."""
+    label = regressor.getLabelCol()
     assembler = VectorAssembler(inputCols=feature_names, outputCol="features", handleInvalid="error")
-    forest = settings.estimator("features", label)
     laid_out = deterministic_layout(rows.select(key, *feature_names, label), key, feature_names + [label])
     laid_out = laid_out.persist()
     try:
-        return Pipeline(stages=[assembler, forest]).fit(laid_out)
+        return Pipeline(stages=[assembler, regressor]).fit(laid_out)
     finally:
         laid_out.unpersist()
 

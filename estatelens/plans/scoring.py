@@ -14,20 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
+from estatelens.functions.numeric import is_finite
 from estatelens.functions.text import prediction_id
 from estatelens.operators import encoding as enc
 from estatelens.operators import requests as R
 from estatelens.operators.history import user_bucket
 from estatelens.plans import models as M
-from estatelens.plans.training import served_bundle
+from estatelens.plans.training import served_bundle, train_price_model
 from estatelens.session import fresh_location, path_exists, stored
-from estatelens.sources.tables import read_districts, read_score_requests
-from estatelens.operators.features import clean_districts
+from estatelens.operators.drift import distribution_shift
+from estatelens.operators.features import clean_districts, log_income
+from estatelens.operators.neighbours import nearest_places
+from estatelens.sources.tables import read_districts, read_prediction_log, read_score_requests
 
 QUARANTINE_COLUMNS = ["request_id", "user_email", "requested_at", "failed_fields"]
 
 
-def _unscorable_reasons() -> Column:
+def unscorable_reasons() -> Column:
     """What makes an accepted request unscorable: fields that are a zero divisor
     or a non-positive income, in column order, then ratios too large for a double."""
     finite = {name: F.abs(F.col(above) / F.nullif(F.col(below), F.lit(0.0))) < float("inf") for name, (above, below) in R.RATIOS.items()}
@@ -43,7 +46,7 @@ def _unscorable_reasons() -> Column:
 
 def quarantine_rows(validated: DataFrame) -> DataFrame:
     """Requests that cannot be scored, with the fields that stopped them."""
-    reasons = F.when(F.col("accepted"), _unscorable_reasons()).otherwise(F.col("failed_fields"))
+    reasons = F.when(F.col("accepted"), unscorable_reasons()).otherwise(F.col("failed_fields"))
     return validated.withColumn("failed_fields", reasons).where(F.size("failed_fields") > 0).select(*QUARANTINE_COLUMNS)
 
 
@@ -62,17 +65,56 @@ def scored_records(validated: DataFrame, bundle: M.PriceModelBundle, income_log:
     )
 
 
-def _not_yet_in(rows: DataFrame, path: str) -> DataFrame:
-    """Rows whose request_id the table at ``path`` does not have; all if there is no table."""
+def rescored(log: DataFrame, bundle: M.PriceModelBundle, income_log: str = "ln") -> DataFrame:
+    """Every record of a prediction log with its logged price, the bundle's price
+    for the same inputs and the change.
+
+    ``scorable`` is false for records without inputs, with a null or non-finite
+    one, with zero households or rooms, or without a positive income; they have
+    no new price.
+    """
+    given = {c: F.col("input_parameters")[c] for c in S.NUMERIC_INPUTS}
+    usable = F.col("input_parameters")[S.CATEGORY].isNotNull() & (given["median_income"] > 0)
+    for value in given.values():
+        usable = usable & is_finite(value)
+    for divisor in ("households", "total_rooms"):
+        usable = usable & (given[divisor] != 0)
+    rows = log.select(
+        "prediction_id", "user_email", "logged_at", "request_id", F.coalesce(usable, F.lit(False)).alias("scorable"),
+        F.col("predicted_price").alias("old_price"), "input_parameters",
+    )
+    # Unscorable records pass through the model with ones as inputs, so that no row is lost or joined back.
+    rows = rows.select(
+        "*", *[F.when(F.col("scorable"), v).otherwise(1.0).alias(c) for c, v in given.items()],
+        F.col("input_parameters")[S.CATEGORY].alias("_category"),
+    )
+    rows = enc.target_encode_apply(rows, bundle.encoding, "_category", S.CATEGORY)
+    rows = rows.withColumns({name: F.col(above) / F.col(below) for name, (above, below) in R.RATIOS.items()})
+    rows = rows.withColumn(S.LOG_INCOME, log_income(F.col("median_income"), income_log))
+    priced = M.predict(bundle, rows, "_price").withColumn("new_price", F.when(F.col("scorable"), F.col("_price")))
+    return priced.select(
+        "prediction_id", "user_email", "logged_at", "request_id", "scorable", "old_price", "new_price",
+        (F.col("new_price") - F.col("old_price")).alias("change"),
+    )
+
+
+def _not_yet_in(rows: DataFrame, path: str, time: str, span: tuple) -> DataFrame:
+    """Rows whose request_id the table at ``path`` does not have; all if there is no table.
+
+    A request's copies have one time, in column ``time``, so only what the table
+    holds between the two ends of ``span`` is read.
+    """
     if not path_exists(rows.sparkSession, path):
         return rows
-    known = rows.sparkSession.read.parquet(path).select("request_id").where(F.col("request_id").isNotNull())
-    return rows.join(known, "request_id", "left_anti")
+    known = rows.sparkSession.read.parquet(path).where(F.col("request_id").isNotNull())
+    known = known.where(F.col(time).between(*[F.lit(t and t.isoformat()).cast("timestamp_ntz") for t in span]) | F.col(time).isNull())
+    return rows.join(known.select("request_id"), "request_id", "left_anti")
 
 
-def append_to_log(records: DataFrame, log_path: str) -> DataFrame:
-    """Append records not yet in the log (by request_id); return what was appended."""
-    new = _not_yet_in(records, log_path)
+def append_to_log(records: DataFrame, log_path: str, span: tuple) -> DataFrame:
+    """Append records not yet in the log (by request_id); return what was appended.
+    ``span`` holds the records' earliest and latest logged_at."""
+    new = _not_yet_in(records, log_path, "logged_at", span)
     out = new.withColumn("user_bucket", user_bucket(F.col("user_email")))
     out.write.mode("append").partitionBy("user_bucket").parquet(log_path)
     return new
@@ -88,8 +130,10 @@ def score_requests_to_log(
     """Validate, quarantine, score and append, for a batch of requests."""
     validated = R.validate_requests(requests).persist()
     try:
-        _not_yet_in(quarantine_rows(validated), quarantine_path).write.mode("append").parquet(quarantine_path)
-        append_to_log(scored_records(validated, bundle, income_log), log_path)
+        span = tuple(validated.agg(F.min("requested_at"), F.max("requested_at")).first())
+        rejected = _not_yet_in(quarantine_rows(validated), quarantine_path, "requested_at", span)
+        rejected.write.mode("append").parquet(quarantine_path)
+        append_to_log(scored_records(validated, bundle, income_log), log_path, span)
     finally:
         validated.unpersist()
 
@@ -116,9 +160,40 @@ def score_and_log(
     return read_log(spark, log_path)
 
 
+def rescore_history(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """Every logged prediction priced again with the saved model; fails if there
+    is no bundle at ``bundle_path``.  The log stays as it is."""
+    return rescored(read_prediction_log(spark, data_dir), M.load_bundle(spark, bundle_path))
+
+
+def retrain_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the price model, save it to a new folder and price the history again with it."""
+    path = fresh_location(spark, "bundles")
+    train_price_model(spark, data_dir, path)
+    return rescore_history(spark, data_dir, path)
+
+
 # --- request jobs ----------------------------------------------------------
 
 
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the inputs of accepted requests have moved from the clean districts
+    the model learned from, field by field."""
+    districts = clean_districts(read_districts(spark, data_dir))
+    accepted = R.validate_requests(read_score_requests(spark, data_dir)).where("accepted")
+    return distribution_shift(districts, accepted, S.NUMERIC_INPUTS, [S.CATEGORY]).toDF(
+        "field", "n_districts", "n_requests", "district_mean", "request_mean", "distance"
+    )
+
+
+def request_comparables(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` districts nearest to every accepted request, with distance and price."""
+    districts = clean_districts(read_districts(spark, data_dir)).dropDuplicates([S.DISTRICT_KEY])
+    accepted = R.validate_requests(read_score_requests(spark, data_dir)).where("accepted")
+    found = nearest_places(accepted, districts.select(S.DISTRICT_KEY, "longitude", "latitude", S.LABEL), k, S.DISTRICT_KEY)
+    return found.select("request_id", "rank", S.DISTRICT_KEY, "distance_km", S.LABEL)
+
+
 def request_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Parse and accept or reject every distinct request; rejected ones are
     written to the quarantine table."""

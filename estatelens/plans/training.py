@@ -4,7 +4,7 @@ least squares with a forest, score districts and report on the saved model.
 Jobs that need the served model take a bundle folder.  When none is given
 they use the bundle trained from the same tables, training it once and
 keeping it in the shared folder (``spark.checkpoint.dir``) keyed by the input
-files, so that a series of reports over one table fits the forest once.
+rows, so that a series of reports over one table fits the forest once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from estatelens.operators.features import clean_districts
 from estatelens.operators.linear import fit_least_squares, r_squared
 from estatelens.plans import models as M
 from estatelens.session import fresh_location, path_exists, shared_dir
-from estatelens.sources.tables import read_districts, table_path
+from estatelens.sources.tables import read_districts
 
 TRAIN_SEED = 42
 OLS_SEED = 1984
@@ -44,30 +44,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_districts(read_districts(spark, data_dir))
 
 
-def _file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(file, length, modification time) of every input file of a table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamps = []
-    for f in sorted(spark.read.parquet(path).inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        status = p.getFileSystem(conf).getFileStatus(p)
-        stamps.append((f, status.getLen(), status.getModificationTime()))
-    return stamps
-
-
 def _input_key(spark: SparkSession, data_dir: str, purpose: str, settings: M.ForestSettings) -> str:
-    """Folder of a model trained from this exact input: the key covers each
-    input file's name, length and modification time and the settings."""
-    stamps = _file_stamps(spark, table_path(data_dir, "districts"))
-    digest = hashlib.sha1(json_key(purpose, stamps, settings.__dict__).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/estatelens/models/{purpose}-{digest}"
-
-
-def json_key(*parts) -> str:
-    import json
-
-    return json.dumps(parts, sort_keys=True, default=str)
+    """Folder of a model trained from exactly these districts with these settings.
+    The key covers the rows themselves, whatever files they lie in."""
+    rows = read_districts(spark, data_dir)
+    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    key = f"{purpose} {content[0]} {content[1]} {sorted(settings.__dict__.items())}"
+    return f"{shared_dir(spark)}/estatelens/models/{purpose}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 # --- training --------------------------------------------------------------
@@ -292,8 +275,8 @@ def model_performance(bundle: M.PriceModelBundle, clean: DataFrame) -> DataFrame
     return spark.createDataFrame(
         [
             (
-                "random_forest",
-                int(bundle.forest.getNumTrees),
+                bundle.kind,
+                int(getattr(bundle.forest, "getNumTrees", 0)),
                 len(bundle.feature_names),
                 row["n"],
                 row["mae"],
@@ -333,8 +316,8 @@ def model_save_load(spark: SparkSession, data_dir: str, settings: M.ForestSettin
     path = fresh_location(spark, "bundles")
     M.save_bundle(bundle, path)
     loaded = M.load_bundle(spark, path)
-    if loaded.feature_names != bundle.feature_names:
-        raise AssertionError("reloaded bundle changed the feature order")
+    if (loaded.feature_names, loaded.encoding.prior) != (bundle.feature_names, bundle.encoding.prior):
+        raise AssertionError("reloaded bundle changed the feature order or the encoding")
     before = M.predict_clean(bundle, clean, "predicted_before")
     restored = before.withColumn(S.CATEGORY, F.col("_category_text")).drop("_category_text")
     after = M.predict_clean(loaded, restored, "predicted_after")

@@ -54,6 +54,17 @@ SCORE_REQUESTS = T.StructType(
     + [T.StructField(CATEGORY, T.StringType())]
 )
 
+REQUEST_FEED = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("batch_no", T.LongType()),
+        T.StructField("user_email", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+    + [T.StructField(c, T.StringType()) for c in NUMERIC_INPUTS]
+    + [T.StructField(CATEGORY, T.StringType())]
+)
+
 PREDICTION_LOG = T.StructType(
     [
         T.StructField("prediction_id", T.StringType()),
@@ -88,4 +99,5 @@ TABLE_SCHEMAS = {
     "score_requests": SCORE_REQUESTS,
     "prediction_log": PREDICTION_LOG,
     "log_files": LOG_FILES,
+    "request_feed": REQUEST_FEED,
 }
