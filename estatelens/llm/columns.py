@@ -1,11 +1,16 @@
-"""Arrow columns as numpy arrays, and the other way round."""
+"""Arrow columns as numpy arrays, and the other way round; compact forms for exchanges."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -13,7 +18,7 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Text i is ``data[offsets[i]:offsets[i + 1]]``; a null text is empty.
     """
-    packed = column.fill_null("").cast(pa.binary()).cast(pa.large_binary())
+    packed = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = packed.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[packed.offset : packed.offset + len(packed) + 1]
     whole = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -34,6 +39,32 @@ def whole_partition(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]
     return {name: table.column(name).to_numpy() for name in table.column_names}
 
 
+@F.pandas_udf(BinaryType())
+def _pack(text: pd.Series) -> pd.Series:
+    packer = zstandard.ZstdCompressor(level=1)
+    return text.map(lambda t: packer.compress((t or "").encode()))
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs`` with each text compressed, for exchanges; a null text becomes empty."""
+    return docs.select("doc_id", _pack("text").alias("text"))
+
+
+def unpacked(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with the texts, as binary, that ``packed_texts`` compressed.
+
+    Comes in runs of rows that end once their texts hold ``most_bytes`` together.
+    """
+    unpacker, column = zstandard.ZstdDecompressor(), batch.schema.get_field_index("text")
+    start, size, texts = 0, 0, []
+    for i, text in enumerate(batch.column("text"), 1):
+        texts.append(unpacker.decompress(text.as_py()))
+        size += len(texts[-1])
+        if size >= most_bytes or i == batch.num_rows:
+            yield batch.slice(start, i - start).set_column(column, "text", pa.array(texts, pa.large_binary()))
+            start, size, texts = i, 0, []
+
+
 #: What ``to_blocks`` makes.
 BLOCKS = "part int, names string, block binary"
 

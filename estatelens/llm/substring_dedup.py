@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.columns import BLOCKS, from_blocks, slices_of, to_batch, to_blocks, utf8_bytes
+from estatelens.llm.columns import BLOCKS, from_blocks, packed_texts, slices_of, to_batch, to_blocks, unpacked, utf8_bytes
 from estatelens.session import shuffle_partitions
 
 GRAM = 18
@@ -228,7 +228,7 @@ def _emit_strings(length: int, task_bytes: int, block: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher(block, length)
         for batch in batches:
-            for part in slices_of(batch, "text", task_bytes):
+            for part in unpacked(batch, task_bytes):
                 data, offsets = utf8_bytes(part.column("text"))
                 ids, marks = part.column("doc_id").to_numpy(), part.column("marks")
                 row = np.repeat(np.arange(len(ids)), np.diff(marks.offsets.to_numpy()))
@@ -297,6 +297,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def _check_length(length: int) -> None:
+    if not GRAM + 2 <= length <= GRAM + 2**STEP_BITS - 2 or length % 2:
+        raise ValueError(f"length must be even, from {GRAM + 2} to {GRAM + 2**STEP_BITS - 2}")
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BYTES, block_bytes: int = BLOCK) -> DataFrame:
     """Byte spans of each document that repeat earlier documents.
 
@@ -307,37 +312,44 @@ def repeated_spans(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BYT
     64-bit hashes are.  A task looks at ``task_bytes`` of text at a time and
     hashes ``block_bytes`` of it at once; neither changes the result.
     """
-    if not GRAM + 2 <= length <= GRAM + 2**STEP_BITS - 2 or length % 2:
-        raise ValueError(f"length must be even, from {GRAM + 2} to {GRAM + 2**STEP_BITS - 2}")
+    _check_length(length)
     docs = _texts(docs)
+    return _repeats(docs, packed_texts(docs), length, task_bytes, block_bytes)
+
+
+def _repeats(docs: DataFrame, packed: DataFrame, length: int, task_bytes: int, block_bytes: int) -> DataFrame:
     parts = PARTS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     anchors = docs.mapInArrow(_emit_anchors(length, task_bytes, block_bytes, parts), BLOCKS)
     marks = anchors.repartition("part").mapInArrow(_compare_anchors, "doc_id long, at long")
     marks = marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
-    strings = docs.join(marks, "doc_id").mapInArrow(_emit_strings(length, task_bytes, block_bytes, parts), BLOCKS)
+    strings = packed.join(marks, "doc_id").mapInArrow(_emit_strings(length, task_bytes, block_bytes, parts), BLOCKS)
     return strings.repartition("part").mapInArrow(_compare_strings(length), "doc_id long, start long, stop long")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = utf8_bytes(batch.column("text"))
-        ids, spans = batch.column("doc_id").to_numpy(), batch.column("spans")
-        flat = spans.flatten().to_numpy()
-        row = np.repeat(np.arange(len(ids)), np.diff(spans.offsets.to_numpy()))
-        row, start, stop = _merged(row, flat >> 31, (flat >> 31) + (flat & (2**31 - 1)))
-        bounds = np.searchsorted(row, np.arange(len(ids) + 1))
-        removed = np.bincount(row, stop - start, len(ids)).astype(np.int64)
-        kept, raw = [], data.tobytes()
-        for i in range(len(ids)):
-            at, pieces = int(offsets[i]), []
-            for k in range(bounds[i], bounds[i + 1]):
-                pieces.append(raw[at : offsets[i] + start[k]])
-                at = int(offsets[i] + stop[k])
-            pieces.append(raw[at : offsets[i + 1]])
-            kept.append(b"".join(pieces))
-        yield pa.RecordBatch.from_pydict(
-            {"doc_id": ids, "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(offsets), "n_removed": removed, "n_spans": np.diff(bounds)}
-        )
+def _cut(task_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in unpacked(batch, task_bytes):
+                data, offsets = utf8_bytes(part.column("text"))
+                ids, spans = part.column("doc_id").to_numpy(), part.column("spans")
+                flat = spans.flatten().to_numpy()
+                row = np.repeat(np.arange(len(ids)), np.diff(spans.offsets.to_numpy()))
+                row, start, stop = _merged(row, flat >> 31, (flat >> 31) + (flat & (2**31 - 1)))
+                bounds = np.searchsorted(row, np.arange(len(ids) + 1))
+                removed = np.bincount(row, stop - start, len(ids)).astype(np.int64)
+                kept, raw = [], data.tobytes()
+                for i in range(len(ids)):
+                    at, pieces = int(offsets[i]), []
+                    for k in range(bounds[i], bounds[i + 1]):
+                        pieces.append(raw[at : offsets[i] + start[k]])
+                        at = int(offsets[i] + stop[k])
+                    pieces.append(raw[at : offsets[i + 1]])
+                    kept.append(b"".join(pieces))
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": ids, "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(offsets), "n_removed": removed, "n_spans": np.diff(bounds)}
+                )
+
+    return run
 
 
 def without_repeats(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BYTES, block_bytes: int = BLOCK) -> DataFrame:
@@ -347,10 +359,13 @@ def without_repeats(docs: DataFrame, length: int = 50, task_bytes: int = TASK_BY
     may part a multi-byte character), n_bytes, n_removed and n_spans (removed
     runs).  A null text counts as empty.
     """
+    _check_length(length)
     docs = _texts(docs)
+    # Both joins take their texts from one exchange.
+    packed = packed_texts(docs)
     # A span travels as one number, start and length.
     span = F.shiftleft("start", 31) + F.col("stop") - F.col("start")
-    spans = repeated_spans(docs, length, task_bytes, block_bytes).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    spans = _repeats(docs, packed, length, task_bytes, block_bytes).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     none = F.array().cast("array<bigint>")
-    joined = docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
-    return joined.mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    joined = packed.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+    return joined.mapInArrow(_cut(task_bytes), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
