@@ -123,9 +123,12 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int
     return {k: np.concatenate([f[k] for f in found]) for k in found[0]}
 
 
-def _shared(name: np.ndarray, side: np.ndarray, span: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows share name and side with another span, and the first row of each name and side."""
-    order = np.lexsort((span, side, name))
+def _shared(name: np.ndarray, side: np.ndarray, span: np.ndarray, doc: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows share name and side with another span, and the first row of each name and side.
+
+    Of rows with equal spans the smallest document comes first, so the first row is never a covered one.
+    """
+    order = np.lexsort((doc, span, side, name))
     n, s, x = name[order], side[order], span[order]
     fresh = np.r_[True, (n[1:] != n[:-1]) | (s[1:] != s[:-1])]
     change = np.r_[False, x[1:] != x[:-1]] & ~fresh
@@ -156,7 +159,7 @@ def _judged(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     flags[order] = doc[order] > doc[order][fresh][np.cumsum(fresh) - 1]
     speaks = np.zeros(len(picked), bool)
     for side, flag, seen in ((around >> 8 & 255, LEFT, SEEN_LEFT), (around & 255, RIGHT, SEEN_RIGHT)):
-        shared, first = _shared(name, side, span, (at & seen) > 0)
+        shared, first = _shared(name, side, span, doc, (at & seen) > 0)
         flags |= np.where(shared, flag, 0)
         speaks |= first
     return picked, flags, speaks

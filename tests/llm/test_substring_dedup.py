@@ -53,5 +53,21 @@ def test_matches_brute_force(spark, seed, task_bytes, block):
     assert got == brute_force(rows, 50)
 
 
+def test_passage_settled_in_one_task_is_found_by_another(spark):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    near, far = [], []
+    for i in range(0, 160, 4):
+        passage, ending = text(90), text(60)
+        copy = text(60) + passage + ending
+        # The copy with the greater id comes first; the third text leaves the passage a few bytes further on.
+        near += [(i + 2, copy), (i + 1, copy), (i + 3, text(60) + passage + text(60))]
+        far.append((i + 1000, text(60) + passage + text(60)))
+    tasks = spark.sparkContext.parallelize([near, far], 2).flatMap(lambda rows: rows)
+    docs = spark.createDataFrame(tasks, "doc_id long, text string")
+    got = {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in sd.without_repeats(docs).collect()}
+    assert got == brute_force(near + far, 50)
+
+
 def test_empty_table(spark):
     assert sd.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
