@@ -1,7 +1,7 @@
 """The licence of each file: its own notice, or that of the nearest directory above.
 
 Lines that speak of rights or licences are compared with licence templates by
-TF-IDF cosine.  A file that consists of such a notice licenses its directory;
+TF-IDF cosine.  A file named like a licence file licenses its directory;
 files without a notice of their own inherit from the nearest directory above
 them that has a licence.  Equal notices are compared once, however many files
 carry them.
@@ -66,7 +66,7 @@ def file_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     """
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(NOTICE))
     notice = F.trim(F.array_join(lines, " "))
-    whole = F.col("path").rlike(FILE_NAMES) | (F.length(notice) >= 0.8 * F.length(F.trim("text")))
+    whole = F.col("path").rlike(FILE_NAMES)
     own = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
     own = stored(own.select("path", F.when(notice != "", notice).alias("notice"), F.coalesce((notice != "") & whole, F.lit(False)).alias("whole")))
     notices = own.where("notice is not null").groupBy("notice").agg(F.count("*").alias("n"))

@@ -13,6 +13,8 @@ FILES = [
     ("a/bc/q.txt", ""),
     ("top.txt", "licence unknown, a poem on licences and other things of no legal kind"),
     (None, "All rights reserved."),
+    ("notes/1", "All rights reserved."),
+    ("notes/2", "A text beside a file that is hardly more than a notice."),
 ]
 
 
@@ -28,5 +30,7 @@ def test_notice_then_nearest_directory(spark):
         "a/bc/q.txt": ("MIT", "a"),
         "top.txt": (None, None),
         None: ("Proprietary", None),
+        "notes/1": ("Proprietary", "notes/1"),
+        "notes/2": (None, None),
     }
     assert file_licenses(files.limit(0)).count() == 0
