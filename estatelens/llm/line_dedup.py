@@ -1,10 +1,14 @@
-"""Repeated runs of lines, found by winnowing.
+"""Repeated lines and runs of lines.
+
+Every line has a name of its own, so each line that stands earlier is found, on
+its own or not.  Runs, found by winnowing, take the blank lines between repeated
+lines with them.
 
 Each pair of neighbouring lines has a hash; of every few pairs in a row the one
 with the smallest hash is chosen.  That choice depends on the lines alone, so a
 run of lines that stands in two places has chosen pairs in common.  Equal pairs
 are brought together, each match is extended line by line to both sides, and all
-but the first occurrence are deleted.  A long line is a run of its own.
+but the first occurrence are deleted.
 """
 
 from __future__ import annotations
@@ -39,15 +43,14 @@ def _later(rows: dict[str, np.ndarray]) -> np.ndarray:
     return later
 
 
-def _runs(text: str, window: int, long_words: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _runs(text: str, window: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Names of a text's runs of lines with the first and last line of each."""
     lines = [(i, s) for i, line in enumerate(text.split("\n")) if (s := line.strip())]
     if not lines:
         return []
     at = np.array([i for i, _ in lines])
     own = np.array([xxhash.xxh64_intdigest(s) for _, s in lines], dtype=np.uint64)
-    long = np.array([s.count(" ") + 1 >= long_words for _, s in lines])
-    found = [(own[long], at[long], at[long])]
+    found = [(own, at, at)]
     pairs = _joined(own[:-1], own[1:])
     if len(pairs) >= window:
         chosen = np.unique(np.arange(len(pairs) - window + 1) + np.lib.stride_tricks.sliding_window_view(pairs, window).argmin(axis=1))
@@ -66,14 +69,14 @@ def _runs(text: str, window: int, long_words: int) -> list[tuple[np.ndarray, np.
     return found
 
 
-def repeated_lines(docs: DataFrame, window: int = 2, long_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     """Runs of lines of each document that stand earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or before in the same one.
-    Found are: lines of ``long_words`` words or more; every line of a repeated run
-    of at least ``window`` + 1 lines; of shorter runs of two lines or more, those
-    that winnowing chooses.  Lines are equal if they are without white space at
-    their ends; blank lines don't count.  Returns doc_id, start and stop (line
+    Found is every such line, however short.  Lines are equal if they are without
+    white space at their ends.  Blank lines don't count, but go with a repeated run
+    around them: always if it has at least ``window`` + 1 lines, else if winnowing
+    chooses it.  Returns doc_id, start and stop (line
     numbers from 0, stop exclusive); runs may overlap.
     """
 
@@ -82,7 +85,7 @@ def repeated_lines(docs: DataFrame, window: int = 2, long_words: int = 10) -> Da
             found = [
                 (name, np.full(len(name), doc_id), first, last)
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                for name, first, last in _runs(text.as_py() or "", window, long_words)
+                for name, first, last in _runs(text.as_py() or "", window)
             ]
             if not found:
                 continue
@@ -119,13 +122,13 @@ def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([t if t is None or g is None else cut(t, g) for t, g in zip(text, gone)], dtype=object)
 
 
-def without_repeated_lines(docs: DataFrame, window: int = 2, long_words: int = 10) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     """The documents with later repeats of lines deleted, all columns and rows kept.
 
     A document that only repeats earlier ones ends up with an empty text; a null
     text stays null.
     """
-    runs = repeated_lines(docs, window, long_words).distinct()
+    runs = repeated_lines(docs, window).distinct()
     gone = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("_gone"))
     text = _without(docs["text"], gone["_gone"]).alias("text")
     return docs.join(gone, "doc_id", "left").select([text if c == "text" else docs[c] for c in docs.columns])

@@ -7,19 +7,15 @@ import random
 from estatelens.llm.line_dedup import repeated_lines, without_repeated_lines
 
 
-def covered(rows, least, long_words):
-    """Lines in a run of at least ``least`` lines, or long lines, that stand earlier."""
+def covered(rows):
+    """Lines that stand earlier."""
     seen, gone = set(), set()
     for i, text in sorted(rows):
-        lines = [(k, s) for k, line in enumerate((text or "").split("\n")) if (s := line.strip())]
-        for p in range(len(lines)):
-            runs = [lines[p : p + least]] if p + least <= len(lines) else []
-            runs += [[lines[p]]] if len(lines[p][1].split(" ")) >= long_words else []
-            for run in runs:
-                key = tuple(s for _, s in run)
-                if key in seen:
-                    gone |= {(i, k) for k, _ in run}
-                seen.add(key)
+        for k, line in enumerate((text or "").split("\n")):
+            if line.strip() in seen:
+                gone.add((i, k))
+            if line.strip():
+                seen.add(line.strip())
     return gone
 
 
@@ -38,8 +34,8 @@ def test_runs_are_found(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, 3) for i, t in rows], "doc_id long, text string, start int").repartition(4)
     blank = {(i, k) for i, t in rows for k, line in enumerate((t or "").split("\n")) if not line.strip()}
-    got = {(r["doc_id"], k) for r in repeated_lines(docs, 2, 10).collect() for k in range(r["start"], r["stop"])} - blank
-    assert covered(rows, 3, 10) <= got <= covered(rows, 2, 10)
+    got = {(r["doc_id"], k) for r in repeated_lines(docs).collect() for k in range(r["start"], r["stop"])} - blank
+    assert got == covered(rows)
     kept = without_repeated_lines(docs)
     assert kept.columns == docs.columns
     texts = {r["doc_id"]: r["text"] for r in kept.collect()}
@@ -49,5 +45,11 @@ def test_runs_are_found(spark):
         assert [s for s in texts[i].split("\n") if s.strip()] == left
 
 
+def test_short_line_repeated_alone(spark):
+    rows = [(1, "one\nread more here\ntwo"), (2, "three\nread more here\nfour"), (3, "five\n\none\ntwo\nsix")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 2: "three\nfour", 3: "five\n\nsix"}
+
+
 def test_empty(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
