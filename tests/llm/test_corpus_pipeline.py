@@ -45,3 +45,10 @@ def test_each_stage_takes_effect(spark, scratch):
         kept = after
     pieces = corpus_pipeline.run(spark, scratch)
     assert ids(pieces) == expected < before
+
+
+def test_documents_without_id_stay(spark):
+    text = "a text of some words that stands twice in this small table"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "quite another one")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, text), (0, "quite another one"), (1, text)]
