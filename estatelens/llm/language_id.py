@@ -103,13 +103,16 @@ def fit(docs: DataFrame, sample_bytes: int = 40_000, sample_docs: int = 64) -> L
 
     Of each language, at most ``sample_docs`` documents are used, one from each of
     as many hash ranges, and ``sample_bytes`` of their text in equal shares.
+    A hash picks where in the text a share begins, as many texts open alike.
     Rows without text or language don't count.
     """
     share = max(1, sample_bytes // sample_docs)
     known = docs.where("text is not null and lang is not null and doc_id is not null")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(sample_docs)).alias("place")
     # A document's rank by hash decides; texts of a few words say little.
-    known = known.select("lang", place, F.substring("text", 1, 4 * share).alias("text"), F.xxhash64("doc_id", F.lit(1)).alias("h"))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - 4 * share, F.lit(0)) + 1) + 1
+    part = F.substring("text", start.cast("int"), F.lit(4 * share))
+    known = known.select("lang", place, part.alias("text"), F.xxhash64("doc_id", F.lit(1)).alias("h"))
     rank = F.struct((F.length("text") < share).alias("short"), "h", "text").alias("pick")
     picked = known.select("lang", "place", rank).groupBy("lang", "place").agg(F.min("pick").alias("pick")).collect()
     samples: dict[str, list[bytes]] = {}

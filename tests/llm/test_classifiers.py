@@ -81,3 +81,15 @@ def test_languages(spark):
     assert all(0 <= s <= 1 for _, s in got.values()) and len(got) == len(rows) + 4
     nothing = language_id.fit(docs.limit(0))
     assert {r["lang_pred"] for r in language_id.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_languages_are_learned_beyond_equal_openings(spark):
+    # Menus and words are made up for the test.
+    rng = random.Random(8)
+    words = {"aa": ["kolu", "mirat", "senok", "talip"], "bb": ["wyrth", "gwenny", "fforch", "hwyl"]}
+    body = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    menu = "home about contact terms search " * 100
+    docs = spark.createDataFrame([(i, menu + body(lang, 5000), lang) for i, lang in enumerate(["aa", "bb"] * 30)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(i, body(lang, 30), lang) for i, lang in enumerate(["aa", "bb"] * 5)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(asked, language_id.fit(docs)).collect()}
+    assert found == {r["doc_id"]: r["lang"] for r in asked.collect()}
