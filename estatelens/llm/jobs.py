@@ -12,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import decontamination, language_id, license_scan, line_dedup, packing
-from estatelens.llm import secret_scan, simhash_dedup, substring_dedup, toxicity, vector_search
+from estatelens.llm import decontamination, language_id, license_scan, line_dedup, packing, prefix_trie
+from estatelens.llm import secret_scan, simhash_dedup, source_mixing, substring_dedup, token_alignment, toxicity, vector_search
+from estatelens.session import stored
 
 TOXIC_FROM = 0.3
 
@@ -104,3 +105,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by SimHash."""
     groups = simhash_dedup.near_duplicates(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 1, 2, 3 in turn, takes from every document."""
+    mixed = source_mixing.mix(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer line up in every document, with a digest of the groups."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    vocabulary, model = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    found = token_alignment.token_alignments(_table(spark, data_dir, "documents"), vocabulary, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select("doc_id", *token_alignment.FIGURES, digest.alias("groups_sha256"))
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of ``conversations`` (conv_id and turns), with a digest of the
+    ids of those that end there."""
+    ends = stored(prefix_trie.endings(prefix_trie.paths(conversations)))
+    trie = prefix_trie.prefix_trie(ends)
+    ended = trie.where("end_id is not null").join(prefix_trie.ids_sha256(ends), "end_id")
+    others = trie.where("end_id is null").withColumn("ids_sha256", F.lit(None).cast("string"))
+    nodes = prefix_trie.prefixes(ended.unionByName(others))
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.drop("end_id").withColumn("ends_sha256", F.coalesce("ids_sha256", nobody)).drop("ids_sha256")
