@@ -38,12 +38,13 @@ def dataset_overview(clean: DataFrame) -> DataFrame:
     """One row per column of the clean table (key excluded): position, name,
     type and kind, beside the row count and column count."""
     fields = [f for f in clean.schema.fields if f.name != S.DISTRICT_KEY]
+    kinds = {c: kind for kind in ("numeric", "text", "other") for c in select_by_kind(clean, kind).columns}
     entries = [
         F.struct(
             F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(_kind(f.dataType)).alias("kind"),
+            F.lit(kinds[f.name]).alias("kind"),
             F.col("n_rows"),
             F.lit(len(fields)).alias("n_columns"),
         )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatelens import schemas as S
 from estatelens.functions.numeric import is_finite
@@ -23,11 +24,11 @@ from estatelens.plans import models as M
 from estatelens.plans.training import served_bundle, train_price_model
 from estatelens.session import fresh_location, path_exists, stored
 from estatelens.operators.drift import distribution_shift
-from estatelens.operators.features import clean_districts, log_income
+from estatelens.operators.features import align_columns, clean_districts, log_income
 from estatelens.operators.neighbours import nearest_places
 from estatelens.sources.tables import read_districts, read_prediction_log, read_score_requests
 
-QUARANTINE_COLUMNS = ["request_id", "user_email", "requested_at", "failed_fields"]
+QUARANTINE_COLUMNS = S.QUARANTINE.names
 
 
 def unscorable_reasons() -> Column:
@@ -53,6 +54,8 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 def scored_records(validated: DataFrame, bundle: M.PriceModelBundle, income_log: str = "ln") -> DataFrame:
     """Prediction records for scorable requests with a signed-in user."""
     frame = R.request_feature_frame(validated.where(F.col("user_email").isNotNull()), bundle.encoding, income_log)
+    # A model sees exactly the columns it was trained on; one that needs others can't score requests.
+    frame = align_columns(frame, ["request_id", "user_email", "requested_at", "_category_text", *dict.fromkeys(S.NUMERIC_INPUTS + bundle.feature_names)])
     scored = M.predict(bundle, frame, "predicted_price")
     params = F.struct(*[F.col(c) for c in S.NUMERIC_INPUTS], F.col("_category_text").alias(S.CATEGORY))
     return scored.select(
@@ -98,15 +101,16 @@ def rescored(log: DataFrame, bundle: M.PriceModelBundle, income_log: str = "ln")
     )
 
 
-def _not_yet_in(rows: DataFrame, path: str, time: str, span: tuple) -> DataFrame:
+def _not_yet_in(rows: DataFrame, path: str, schema: StructType, time: str, span: tuple) -> DataFrame:
     """Rows whose request_id the table at ``path`` does not have; all if there is no table.
 
     A request's copies have one time, in column ``time``, so only what the table
-    holds between the two ends of ``span`` is read.
+    holds between the two ends of ``span`` is read.  A run without a row leaves a table
+    without a file; its ``schema`` makes it readable all the same.
     """
     if not path_exists(rows.sparkSession, path):
         return rows
-    known = rows.sparkSession.read.parquet(path).where(F.col("request_id").isNotNull())
+    known = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("request_id").isNotNull())
     known = known.where(F.col(time).between(*[F.lit(t and t.isoformat()).cast("timestamp_ntz") for t in span]) | F.col(time).isNull())
     return rows.join(known.select("request_id"), "request_id", "left_anti")
 
@@ -114,7 +118,7 @@ def _not_yet_in(rows: DataFrame, path: str, time: str, span: tuple) -> DataFrame
 def append_to_log(records: DataFrame, log_path: str, span: tuple) -> DataFrame:
     """Append records not yet in the log (by request_id); return what was appended.
     ``span`` holds the records' earliest and latest logged_at."""
-    new = _not_yet_in(records, log_path, "logged_at", span)
+    new = _not_yet_in(records, log_path, S.PREDICTION_RECORDS, "logged_at", span)
     out = new.withColumn("user_bucket", user_bucket(F.col("user_email")))
     out.write.mode("append").partitionBy("user_bucket").parquet(log_path)
     return new
@@ -131,7 +135,7 @@ def score_requests_to_log(
     validated = R.validate_requests(requests).persist()
     try:
         span = tuple(validated.agg(F.min("requested_at"), F.max("requested_at")).first())
-        rejected = _not_yet_in(quarantine_rows(validated), quarantine_path, "requested_at", span)
+        rejected = _not_yet_in(quarantine_rows(validated), quarantine_path, S.QUARANTINE, "requested_at", span)
         rejected.write.mode("append").parquet(quarantine_path)
         append_to_log(scored_records(validated, bundle, income_log), log_path, span)
     finally:
@@ -139,7 +143,8 @@ def score_requests_to_log(
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(*S.PREDICTION_RECORD_COLUMNS)
+    """The records of a prediction log, which may be empty."""
+    return spark.read.schema(S.PREDICTION_RECORDS).parquet(log_path).select(*S.PREDICTION_RECORDS.names)
 
 
 def score_and_log(

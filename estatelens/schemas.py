@@ -84,15 +84,27 @@ LOG_FILES = T.StructType(
     ]
 )
 
-# Columns of a logged prediction record, as the scorer writes them.
-PREDICTION_RECORD_COLUMNS = [
-    "request_id",
-    "user_email",
-    "logged_at",
-    "input_parameters",
-    "predicted_price",
-    "prediction_id",
-]
+# A logged prediction record, as the scorer writes it.
+PREDICTION_RECORDS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_email", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("input_parameters", INPUT_PARAMETERS),
+        T.StructField("predicted_price", T.DoubleType()),
+        T.StructField("prediction_id", T.StringType()),
+    ]
+)
+
+# A request that could not be scored, with the fields that stopped it.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_email", T.StringType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("failed_fields", T.ArrayType(T.StringType())),
+    ]
+)
 
 TABLE_SCHEMAS = {
     "districts": DISTRICTS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
@@ -64,3 +65,31 @@ def test_influences_match_numpy(spark, sf0001):
     assert [r["feature"] for r in sorted(got, key=lambda r: r["rank"])] == sorted(want, key=lambda c: -want[c])
     summary = {(r["factor_group"], r["item"]): r["value"] for r in analysis.impact_summary(spark, sf0001).collect()}
     assert summary[("income", "median_income")] == pytest.approx(want["median_income"])
+
+
+def test_dashboard_documents_nest_the_figures_of_the_single_jobs(spark, sf0001):
+    path = fresh_location(spark, "bundles")
+    training.train_price_model(spark, sf0001, path, ForestSettings(num_trees=3, max_depth=3))
+    rows = reports.dashboard_documents(spark, sf0001, path).collect()
+    documents = {r["section"]: json.loads(r["document"]) for r in rows}
+    assert list(documents) == list(reports.DASHBOARD)
+    only = lambda job: job(spark, sf0001).first().asDict()
+    overview, attributes, prices, influences, insights, model = documents.values()
+    columns = analysis.dataset_overview(spark, sf0001).collect()
+    assert overview["basic_info"] == {"total_properties": columns[0]["n_rows"], "total_features": len(columns)}
+    assert overview["categorical_features"] == {"count": 1, "features": [S.CATEGORY]} and len(overview["missing_values"]) == len(columns)
+    categories = {r[S.CATEGORY]: r["n_rows"] for r in analysis.price_by_category(spark, sf0001).collect()}
+    assert attributes["location_analysis"]["ocean_proximity_distribution"] == categories
+    assert sorted(prices["price_statistics"].values()) == pytest.approx(sorted(v for k, v in only(analysis.price_stats).items() if not k.startswith("n_")))
+    assert sum(prices["price_distribution"].values()) == columns[0]["n_rows"]
+    ranking = influences["feature_importance_ranking"]
+    assert [r["feature"] for r in ranking[:5]] == influences["top_5_features"] and sum(r["importance"] for r in ranking) == pytest.approx(1)
+    strongest = {r["feature"]: r["abs_corr"] for r in analysis.abs_feature_correlations(spark, sf0001).collect()}
+    assert influences["correlation_analysis"] == pytest.approx(strongest) and len(strongest) == 13
+    assert influences["location_impact"]["latitude_correlation"] == pytest.approx(strongest["latitude"])
+    assert list(influences["income_impact"]["income_quartile_prices"]) == ["Low", "Medium-Low", "Medium-High", "High"]
+    assert insights["premium_markets"]["premium_properties_count"] == sum(insights["premium_markets"]["premium_market_characteristics"]["ocean_proximity_dist"].values())
+    report = training.model_report(spark, sf0001, path).first()
+    assert model["model_performance"]["r2_score"] == report["r2"] and model["model_characteristics"]["n_estimators"] == 3
+    with pytest.raises(FileNotFoundError):
+        reports.dashboard_documents(spark, sf0001, f"{path}/missing")

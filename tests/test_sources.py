@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas as S
 from estatelens.operators.features import align_columns, clean_districts
 from estatelens.plans.reports import write_clean_features
-from estatelens.sources.tables import read_districts, read_housing_csv
+from estatelens.sources.tables import import_housing_csv, read_districts, read_housing_csv
 
 
 def test_csv_round_trip_binds_by_header(spark, sf0001, scratch):
@@ -51,15 +51,25 @@ def test_align_columns(spark):
         align_columns(df, ["a", "c"])
 
 
-def test_report_documents_pack_sections(spark):
-    from estatelens.plans.reports import report_documents
-    import json
-
-    rows = [("prices", "price_min", 1.0, None), ("prices", "band:a", 3.0, None), ("attributes", "category_count", 5.0, "INLAND")]
-    docs = {r["section"]: json.loads(r["document"]) for r in report_documents(
-        spark.createDataFrame(rows, "section string, metric string, value double, text string")).collect()}
-    assert docs["prices"]["metrics"] == {"price_min": 1.0, "band:a": 3.0}
-    assert docs["attributes"]["entries"] == [{"metric": "category_count", "text": "INLAND", "value": 5.0}]
+def test_csv_import_keeps_text_and_sets_bad_records_aside(spark, scratch):
+    # Records made up for the test; the columns stand in no particular order.
+    names = ["ocean_proximity", "median_house_value", "district_id", *S.NUMERIC_INPUTS]
+    rest = ",1,2,3,4,5,6,7,8"
+    good = {
+        1: ('"say ""hi"", you"', "100.5"), 2: ('"two\nlines"', "inf"), 3: (" NEAR  BAY ", "1d"), 4: ("NULL", ""), 5: ("", "-3"), 6: ('""', "x"), 7: ("Größe", "1e3"),
+    }
+    bad = ["INLAND,1,8", "INLAND,1,9" + rest + ",9", "INLAND,1,x" + rest, "INLAND,1," + rest, "INLAND,1,1.5" + rest]
+    with open(f"{scratch}/in.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([",".join(names), *[f"{c},{v},{i}{rest}" for i, (c, v) in good.items()], *bad]) + "\n")
+    table = import_housing_csv(spark, f"{scratch}/in.csv", f"{scratch}/tables", f"{scratch}/rejected")
+    assert table.columns == S.DISTRICTS.names and [r[0] for r in read_districts(spark, f"{scratch}/tables").select("latitude").distinct().collect()] == [2.0]
+    got = {r["district_id"]: (r[S.CATEGORY], r[S.LABEL]) for r in table.collect()}
+    assert got == {
+        1: ('say "hi", you', 100.5), 2: ("two\nlines", None), 3: (" NEAR  BAY ", None), 4: ("NULL", None), 5: (None, -3.0), 6: (None, None), 7: ("Größe", 1000.0),
+    }
+    assert sorted(r["record"] for r in spark.read.parquet(f"{scratch}/rejected").collect()) == sorted(bad)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        import_housing_csv(spark, f"{scratch}/missing.csv")
 
 
 def test_command_line_finds_jobs():

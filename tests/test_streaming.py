@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens import schemas as S
 from estatelens.plans import scoring, training
 from estatelens.sources.tables import read_score_requests
 from estatelens.streaming import scoring_stream as ST
@@ -46,7 +47,7 @@ def test_stream_equals_batch_across_restarts_and_redelivery(spark, sf0001, bundl
     ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, b, max_files_per_trigger=1))
     # A restart with nothing new adds nothing.
     ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, b))
-    streamed = _rows(ST.read_stream_log(spark, paths.log))
+    streamed = _rows(scoring.read_log(spark, paths.log))
     assert streamed == batch
 
 
@@ -62,4 +63,25 @@ def test_late_and_redelivered_requests_over_many_files(spark, sf0001, bundle, sc
     again = requests.where(late | (F.col("request_id") % 10 == 4))
     again.repartition(4).write.mode("append").parquet(paths.source)
     ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, load_bundle(spark, bundle), max_files_per_trigger=4))
-    assert _rows(ST.read_stream_log(spark, paths.log)) == batch
+    assert _rows(scoring.read_log(spark, paths.log)) == batch
+
+
+def test_runs_without_a_scorable_request_leave_an_empty_log(spark, sf0001, bundle, scratch):
+    from estatelens.plans.models import load_bundle
+
+    requests = read_score_requests(spark, sf0001)
+    nobody = requests.withColumns({"user_email": F.lit(None).cast("string"), "request_id": -F.col("request_id")})
+    empty = f"{scratch}/nobody"
+    nobody.write.parquet(f"{empty}/score_requests.parquet")
+    log, quarantine = f"{scratch}/log", f"{scratch}/q"
+    for _ in range(2):
+        first = scoring.score_and_log(spark, empty, bundle, log, quarantine)
+        assert first.count() == 0 and first.columns == S.PREDICTION_RECORDS.names
+    later = scoring.score_and_log(spark, sf0001, bundle, log, quarantine)
+    assert later.count() > 0
+    paths = ST.StreamPaths(f"{empty}/score_requests.parquet", f"{scratch}/slog", f"{scratch}/sq", f"{scratch}/ck")
+    ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, load_bundle(spark, bundle)))
+    assert scoring.read_log(spark, paths.log).count() == 0
+    ST.replay_in_arrival_order(requests, paths.source, 1)
+    ST.run_until_caught_up(ST.start_scoring_stream(spark, paths, load_bundle(spark, bundle)))
+    assert _rows(scoring.read_log(spark, paths.log)) == _rows(later)
