@@ -23,10 +23,13 @@ from estatelens.operators.history import user_bucket
 from estatelens.plans import models as M
 from estatelens.plans.training import served_bundle, train_price_model
 from estatelens.session import fresh_location, path_exists, stored
+from estatelens.operators import category_repair as repairs
+from estatelens.operators.daily_profiles import daily_profiles, profile_periods
 from estatelens.operators.drift import distribution_shift
 from estatelens.operators.features import align_columns, clean_districts, log_income
+from estatelens.operators.latest_before import latest_before
 from estatelens.operators.neighbours import nearest_places
-from estatelens.sources.tables import read_districts, read_prediction_log, read_score_requests
+from estatelens.sources.tables import read_districts, read_prediction_log, read_score_requests, read_table
 
 QUARANTINE_COLUMNS = S.QUARANTINE.names
 
@@ -224,3 +227,34 @@ def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = enc.target_encode_fit(clean_districts(read_districts(spark, data_dir)))
     requests = R.distinct_requests(read_score_requests(spark, data_dir)).select("request_id", S.CATEGORY)
     return enc.target_encode_apply(requests, encoding).select("request_id", S.CATEGORY, "encoded", "is_seen")
+
+
+def category_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Every category typed in districts or requests, how often, and the known one that was meant."""
+    districts = repairs.distinct_ids(read_districts(spark, data_dir), S.DISTRICT_KEY, S.CATEGORY, "n_districts")
+    requests = repairs.distinct_ids(read_score_requests(spark, data_dir), "request_id", S.CATEGORY, "n_requests")
+    typed = districts.join(requests, "typed", "full").na.fill(0, ["n_districts", "n_requests"])
+    return repairs.repair(typed, max_edits=max_edits)
+
+
+def previous_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with what its user was told last time: the latest earlier logged prediction."""
+    log = read_prediction_log(spark, data_dir).where(F.col("logged_at").isNotNull() & is_finite(F.col("predicted_price")))
+    # Of records at one time, the one with the largest request_id; nulls are smallest in a struct.
+    told = log.groupBy("user_email", F.col("logged_at").alias("requested_at")).agg(F.max(F.struct("request_id", "predicted_price"))["predicted_price"].alias("price"))
+    told = told.withColumn("previous", F.struct(F.col("requested_at").alias("at"), "price"))
+    requests = R.distinct_requests(read_score_requests(spark, data_dir)).select("request_id", "user_email", "requested_at")
+    found = latest_before(requests, told, "user_email", "requested_at", "previous")
+    return found.select("request_id", "user_email", "requested_at", F.col("previous.at").alias("previous_at"), F.col("previous.price").alias("previous_price"))
+
+
+def feed_profile(spark: SparkSession, data_dir: str, profiles_path: str | None = None) -> DataFrame:
+    """Store a summary of each day and field of the request feed, and profile every month from these.
+
+    Later runs can answer any other period from ``profiles_path`` without reading requests
+    (:func:`estatelens.operators.daily_profiles.profile_periods`).
+    """
+    path = profiles_path or fresh_location(spark, "feed_profiles")
+    daily_profiles(read_table(spark, data_dir, "request_feed")).write.parquet(path)
+    months = profile_periods(spark.read.parquet(path), F.trunc("day", "month"))
+    return months.select(F.col("period").alias("month"), "field", "n_values", "min_value", "max_value", "n_distinct", "q05", "q50", "q95")
