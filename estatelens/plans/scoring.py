@@ -29,6 +29,8 @@ from estatelens.operators.drift import distribution_shift
 from estatelens.operators.features import align_columns, clean_districts, log_income
 from estatelens.operators.latest_before import latest_before
 from estatelens.operators.neighbours import nearest_places
+from estatelens.operators.ordering import number_within_groups
+from estatelens.operators.plausibility import implausibility
 from estatelens.sources.tables import read_districts, read_prediction_log, read_score_requests, read_table
 
 QUARANTINE_COLUMNS = S.QUARANTINE.names
@@ -258,3 +260,14 @@ def feed_profile(spark: SparkSession, data_dir: str, profiles_path: str | None =
     daily_profiles(read_table(spark, data_dir, "request_feed")).write.parquet(path)
     months = profile_periods(spark.read.parquet(path), F.trunc("day", "month"))
     return months.select(F.col("period").alias("month"), "field", "n_values", "min_value", "max_value", "n_distinct", "q05", "q50", "q95")
+
+
+def unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests ranked by how badly their inputs, taken together, fit the clean districts."""
+    districts = clean_districts(read_districts(spark, data_dir))
+    accepted = R.validate_requests(read_score_requests(spark, data_dir)).where("accepted").select("request_id", *R.REQUEST_FIELDS)
+    amounts = ["total_rooms", "total_bedrooms", "population", "households", "median_income"]
+    scored = implausibility(accepted, districts, S.NUMERIC_INPUTS, amounts, S.CATEGORY).select("request_id", "score")
+    everyone = scored.withColumn("_all", F.lit(0))
+    ranked = number_within_groups(everyone, "_all", [F.desc("score"), F.col("request_id")], "rank", total=None)
+    return ranked.select("request_id", "score", F.col("rank").cast("long").alias("rank"))
