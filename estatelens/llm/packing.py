@@ -15,6 +15,7 @@ their length class, and rank intervals map them to sequences.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,11 +24,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from estatelens.session import shared_dir, shuffle_partitions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REFACTOR_EVERY = 200
+#: On much longer white space the fast encoder overflows its stack.
+LONG_TEXT = 100_000
+LONG_SPACE = re.compile(r"\s{%d}" % (LONG_TEXT // 2))
 
 
 def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
@@ -45,6 +50,11 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def has_long_space(text: str) -> bool:
+    """Whether only the slower encoder of ``tokenizers`` can read a text."""
+    return len(text) >= LONG_TEXT and LONG_SPACE.search(text) is not None
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Each document's token ids, cut into pieces of at most ``capacity``.
 
@@ -62,7 +72,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
-                found = encoding.encode(text, allowed_special="all") if any(m in text for m in marks) else encoding.encode_ordinary(text)
+                if has_long_space(text):
+                    found = Tokenizer.from_str(shipped.value).encode(text, add_special_tokens=False).ids
+                else:
+                    found = encoding.encode(text, allowed_special="all") if any(m in text for m in marks) else encoding.encode_ordinary(text)
                 found.append(end_id)
                 ids = np.array(found, dtype="<u4")
                 for start in range(0, len(ids), capacity):

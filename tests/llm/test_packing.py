@@ -20,7 +20,7 @@ VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def made_up_texts():
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("aeiourstlnéß") for _ in range(rng.randint(1, 9)))
-    texts = [None, "", " ", "a  b\n\n c\t", "it's 12345 　 x", "before<|endoftext|>after", "x" * 3000]
+    texts = [None, "", " ", "a  b\n\n c\t", "it's 12345 　 x", "before<|endoftext|>after", "x" * 3000, "far" + " " * 700_000 + "away"]
     return texts + [" ".join(word() for _ in range(int(rng.paretovariate(0.9) * 20) % 4000)) for _ in range(300)]
 
 
