@@ -21,6 +21,7 @@ is cut there, and each different piece of a batch is tokenised and aligned once.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,18 +37,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estatelens.llm.columns import slices_of
-from estatelens.llm.packing import byte_level_encoding
+from estatelens.llm.packing import byte_level_encoding, has_long_space
 from estatelens.session import stored
 
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+WIDE_SPACE = re.compile(r"\s\s")
 TEXT_AT_ONCE = 4 << 20
 #: Pairs that a part can have at most, and that one lookup table holds.  A pair takes about 20 bytes.
 PAIRS_AT_ONCE = 1 << 22
 #: Vectors that one task adds up.
 FAN_IN = 16
-#: On much longer white space the fast encoder overflows its stack.
-LONG_PIECE = 100_000
-LONG_SPACE = re.compile(r"\s{%d}" % (LONG_PIECE // 2))
 
 
 def _mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -58,6 +57,12 @@ def _mixed(keys: np.ndarray, level: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _pieces(text: str) -> list[str]:
+    """The text without the single spaces between its words, cut there."""
+    single = text[0] != " " and text[-1] != " " and not WIDE_SPACE.search(text)
+    return text.split(" ") if single else BETWEEN_WORDS.split(text)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """The different values, ascending."""
     values = np.sort(values)
@@ -158,8 +163,7 @@ class Aligner:
         by spaces, they are then read as each on its own.
         """
         text = " " + " ".join(pieces)
-        fast = len(text) < LONG_PIECE or not LONG_SPACE.search(text)
-        a = self.a.encode_ordinary(text) if fast else self.patient.encode(text, add_special_tokens=False).ids
+        a = self.patient.encode(text, add_special_tokens=False).ids if has_long_space(text) else self.a.encode_ordinary(text)
         b, whole = list(chain.from_iterable(self.b.encode(pieces, num_threads=1))), text.encode()
         if b"".join(map(self.bytes_b.__getitem__, b)) == whole == b"".join(map(self.bytes_a.__getitem__, a)):
             size = np.fromiter(map(len, map(str.encode, pieces)), np.int64, len(pieces)) + 1
@@ -169,13 +173,16 @@ class Aligner:
         return self._tokens(pieces[: len(pieces) // 2]) + self._tokens(pieces[len(pieces) // 2 :])
 
     def align(self, texts: list[str | None], write: bool = False) -> Aligned:
-        cut = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
-        pieces = list(set(chain.from_iterable(cut)))
-        odd = [p for p in pieces if p[0].isspace() or p[-1].isspace()]
-        if odd:
-            pieces = list(set(pieces).difference(odd))
-        number = dict(zip(pieces + odd, range(len(pieces) + len(odd))))
-        piece = np.array(list(map(number.__getitem__, chain.from_iterable(cut))), np.int64)
+        cut = [_pieces(t) if t else [] for t in texts]
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        piece = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
+        pieces = list(number)
+        odd = [i for i, p in enumerate(pieces) if p[0].isspace() or p[-1].isspace()]
+        if odd:  # they come last
+            place = np.concatenate([np.delete(np.arange(len(pieces)), odd), odd])
+            piece = np.argsort(place)[piece]
+            pieces, odd = [pieces[i] for i in place[: -len(odd)]], [pieces[i] for i in odd]
         text_of = np.repeat(np.arange(len(texts)), [len(p) for p in cut])
         encoded = [t for some in ([pieces] if pieces else []) + [[p] for p in odd] for t in self._tokens(some)]
         a, b, size, ok = (np.concatenate(c) for c in zip(*encoded)) if encoded else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, bool)]

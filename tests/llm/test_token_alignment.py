@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from estatelens.llm import token_alignment as T
 
 TEXTS = [
-    "The tokenizers cut words differently.", "", None, "the the  the\n\nthe", " leading and trailing ", "Größe – naïve 東京 🙂",
+    "The tokenizers cut words differently.", "", None, "the the  the\n\nthe", " leading and trailing ", " leading", "trailing ", "two  spaces", "line\n end", "line \nend", "Größe – naïve 東京 🙂",
     "a▁b can't be given back", "<|endoftext|> is </s> plain text", "x" * 3000, "tab\tand\x1cseparators\x85here   and", "a", " ", "\n",
     "The tokenizers cut words differently.", "don't we'll 123 4567 3.14 a_b_c https://example.org/?q=1", " " * 700_000 + "far",
 ]
