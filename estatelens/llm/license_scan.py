@@ -64,13 +64,15 @@ MARKS = {
     "CC": r"\bCC|creative commons",
     "CC0": r"\bCC0|creative commons",
     "GFDL": r"free documentation",
-    "GPL": r"^(?!.{0,400}(affero|lesser|library)\s+general).*(general\s+public|\bGPL)",
+    "GPL": r"general\s+public|\bGPL",
     "ISC": r"\bISC\b|permission to use, copy",
     "LGPL": r"(lesser|library)\s+general|\bLGPL",
     "MIT": r"\bMIT\b|permission is hereby granted",
     "MPL": r"mozilla|\bMPL",
     "Proprietary": r"rights reserved",
 }
+#: The first licence of the GNU family that a text names; others are named in its terms.
+FIRST_GNU = r"(?i)(?:(affero|lesser|library)\s+)?general\s+public"
 NOTICE = r"(?i)\blicen[sc]|copyright|rights reserved|permission is hereby granted|redistribution and use|spdx-"
 FILE_NAMES = r"(?i)(^|/)(licen[sc]e|copying|notice)([-.][^/]*)?$"
 SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]*[A-Za-z0-9+](?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]*[A-Za-z0-9+])*)"
@@ -98,7 +100,7 @@ def _matched(texts: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     Of a licence and reserved rights, as many headers have both, the licence counts.
     """
     family = F.regexp_extract("license", r"^[A-Za-z]+0?", 0)
-    marks = F.create_map(*[F.lit(x) for name, mark in MARKS.items() for x in (name, f"(?is){mark}")])
+    marks = F.create_map(*[F.lit(x) for name, mark in MARKS.items() for x in (name, f"(?i){mark}")])
     templates = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text")
     term_counts = lambda frame, key: frame.select(*key, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("tf"))
     own = term_counts(texts, ["key", "n"])
@@ -114,8 +116,9 @@ def _matched(texts: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     own = own.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("own_norm"))
     asked = asked.groupBy("template").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     scored = product.join(own, "key").join(F.broadcast(asked), "template").withColumn("cosine", F.col("dot") / F.col("own_norm") / F.col("norm"))
-    close = scored.where(F.col("cosine") >= least).join(texts.select("key", F.substring("text", 1, 2000).alias("text")), "key")
-    close = close.where(F.regexp_like("text", marks[family]))
+    close = scored.where(F.col("cosine") >= least).join(texts.select("key", "text"), "key")
+    plain = (family != "GPL") | (F.regexp_extract("text", FIRST_GNU, 1) == "")
+    close = close.where(F.regexp_like("text", marks[family]) & plain)
     return close.groupBy("key").agg(F.max(_rank()).alias("best"))
 
 

@@ -53,6 +53,8 @@ def test_full_texts_and_usual_headers(spark):
     assert len(full) > 15
     files = [(f"{name}/LICENSE", "Copyright (c) 2020 Jane Doe\n\n" + text.replace("\n", "\r\n"), name) for name, text in full.items()]
     files += [(f"{name}/src/a.py", "print(1)", name) for name in full]
+    # However much comes before the text, it is read whole.
+    files += [(f"late/{name}/LICENSE", ("-" * 79 + "\n") * 40 + text, name) for name, text in full.items()]
     prose = "A paragraph that tells of other things goes on for a good while. " * 5
     files += [
         ("x/gpl.py", GPL_HEADER + "import os", "GPL-3.0"),
