@@ -231,11 +231,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 hits, stops = automaton.hits(data), np.flatnonzero(~allowed[data])
                 # No match reaches over a byte that no rule knows, so what lies between two of them can be read alone.
                 after = np.unique(np.searchsorted(stops, hits))
+                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)]) if len(after) else None
                 found: list[list[dict]] = [[] for _ in range(part.num_rows)]
                 for k in after:
                     start, stop = int(stops[k - 1]) + 1 if k else 0, int(stops[k])
                     row = int(np.searchsorted(offsets, start, side="right")) - 1
-                    before = int(np.count_nonzero((data[offsets[row] : start] & 0xC0) != 0x80))
+                    before = int(characters[start] - characters[offsets[row]])
                     for a, rank, b in _spans(rules, finders, data[start:stop].tobytes().decode("ascii")):
                         found[row].append({"start": before + a, "rank": rank, "stop": before + b, "kind": rules[rank].kind})
                 for spans in found:
