@@ -3,15 +3,19 @@
 For each language, a suffix automaton holds every substring of a sample of its
 labelled text.  A text is parsed greedily against it: each phrase is the longest
 match with the sample, then the next phrase begins.  The fewer phrases a text
-needs, the closer it is to the language; the language with the fewest wins.  All
+needs, the closer it is to the language.  A small sample has shorter matches, so a phrase
+counts with the bits that name a place in the sample; the lowest sum wins.  All
 texts of a batch advance together, one byte at a time, through transition arrays.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
 PART = 512
 TASK_BYTES = 8 << 20
 
 
+@cache
+def _no_letters() -> re.Pattern:
+    """Runs of anything but letters and their marks, such as accents and vowel signs."""
+    kept = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] in "LM"]
+    starts = [a for a, b in zip(kept, [None, *kept]) if b is None or ord(a) != ord(b) + 1]
+    stops = [a for a, b in zip(kept, [*kept[1:], None]) if b is None or ord(b) != ord(a) + 1]
+    return re.compile("[^" + "".join(f"{a}-{b}" for a, b in zip(starts, stops)) + "]+")
+
+
 def normalised(text: str | None) -> bytes:
-    """Lower-case letters in UTF-8, anything else as single spaces."""
-    return NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    """Lower-case letters in UTF-8, anything else as single spaces.  Marks alone are no text."""
+    found = _no_letters().sub(" ", (text or "").lower()).strip()
+    return found.encode() if any(map(str.isalpha, found)) else b""
 
 
 def suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
@@ -62,6 +75,8 @@ class LanguageModel:
     classes: np.ndarray
     #: Per language: at state and byte class, twice the next state's row, plus one where a new phrase begins.
     parses: dict[str, np.ndarray]
+    #: Per language: what a phrase costs, the bits that name a place in its sample.
+    costs: np.ndarray
 
     @classmethod
     def learn(cls, samples: dict[str, bytes]) -> LanguageModel:
@@ -76,7 +91,7 @@ class LanguageModel:
             parse = np.where(fresh, steps[0], steps) * (2 * width) + fresh
             parse[:, 0] = np.arange(len(steps)) * (2 * width)  # padding changes nothing
             parses[language] = parse.astype(np.int32).ravel()
-        return cls(classes, parses)
+        return cls(classes, parses, np.log2([len(samples[language]) + 1 for language in parses]))
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """How many phrases each text needs (rows), by language (columns); long texts are parsed in parts."""
@@ -141,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for turn in np.unique(sizes) if len(names) > 1 else []:
                 rows = np.array([i for i in np.flatnonzero(sizes == turn) if texts[i]], dtype=np.int64)
                 if len(rows):
-                    count = shipped.value.phrases([texts[i] for i in rows])
+                    count = shipped.value.phrases([texts[i] for i in rows]) * shipped.value.costs
                     best[rows] = count.argmin(axis=1)
                     two = np.sort(np.c_[count, np.full(len(rows), 10 * count.max())] if count.shape[1] == 1 else count, axis=1)[:, :2]
                     score[rows] = two[:, 1] / two.sum(axis=1)

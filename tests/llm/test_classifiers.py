@@ -93,3 +93,20 @@ def test_languages_are_learned_beyond_equal_openings(spark):
     asked = spark.createDataFrame([(i, body(lang, 30), lang) for i, lang in enumerate(["aa", "bb"] * 5)], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(asked, language_id.fit(docs)).collect()}
     assert found == {r["doc_id"]: r["lang"] for r in asked.collect()}
+
+
+def test_little_labelled_text_is_no_handicap(spark):
+    # Two languages made up from the same letters, one with a fiftieth of the other's text.
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choice("aeioklmnrst") for _ in range(rng.randint(3, 8))) for _ in range(400)] for lang in ("much", "little")}
+    text = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    rows = [(i, text("much", 200), "much") for i in range(50)] + [(99, text("little", 200), "little")]
+    asked = [(i, text(lang, 60), lang) for i, lang in enumerate(["much", "little"] * 20)]
+    shape = "doc_id long, text string, lang string"
+    found = language_id.identify(spark.createDataFrame(asked, shape), language_id.fit(spark.createDataFrame(rows, shape))).collect()
+    assert np.mean([r["lang_pred"] == asked[r["doc_id"]][2] for r in found]) > 0.9
+
+
+def test_letters_and_their_marks():
+    assert language_id.normalised("5 ² ½ ⅷ ́ _") == b""
+    assert language_id.normalised("हिन्दी 12, É!").decode() == "हिन्दी é"
