@@ -23,6 +23,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _lines(text: str) -> Column:
+    """Lines of a text; an empty one has none."""
+    return F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, "\n")))
+
+
 def held_out() -> Column:
     """A quarter of all documents, by id, that no classifier learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -89,16 +94,16 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that earlier ones have, with line counts before and after."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
-    return line_dedup.without_repeated_lines(docs).withColumn("n_kept", F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", _lines("text").alias("n_lines"))
+    return line_dedup.without_repeated_lines(docs).withColumn("n_kept", _lines("text"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence of every document, filed as source/language/id."""
     docs = _table(spark, data_dir, "documents")
     part = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
-    found = license_scan.file_licenses(docs.select(F.concat_ws("/", part("source"), part("lang"), "doc_id").alias("path"), "text"))
-    return found.select(F.element_at(F.split("path", "/"), -1).cast("long").alias("doc_id"), "path", "license", "found_in", "cosine")
+    found = license_scan.file_licenses(docs.select(F.concat_ws("/", part("source"), part("lang"), part("doc_id")).alias("path"), "text"))
+    return found.select(F.element_at(F.split("path", "/"), -1).try_cast("long").alias("doc_id"), "path", "license", "found_in", "cosine")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
