@@ -10,35 +10,25 @@ texts of a batch advance together, one byte at a time, through transition arrays
 
 from __future__ import annotations
 
-import re
-import sys
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+#: Runs of anything but letters and their marks, such as accents and vowel signs.
+NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 PART = 512
 TASK_BYTES = 8 << 20
 
 
-@cache
-def _no_letters() -> re.Pattern:
-    """Runs of anything but letters and their marks, such as accents and vowel signs."""
-    kept = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] in "LM"]
-    starts = [a for a, b in zip(kept, [None, *kept]) if b is None or ord(a) != ord(b) + 1]
-    stops = [a for a, b in zip(kept, [*kept[1:], None]) if b is None or ord(b) != ord(a) + 1]
-    return re.compile("[^" + "".join(f"{a}-{b}" for a, b in zip(starts, stops)) + "]+")
-
-
 def normalised(text: str | None) -> bytes:
     """Lower-case letters in UTF-8, anything else as single spaces.  Marks alone are no text."""
-    found = _no_letters().sub(" ", (text or "").lower()).strip()
+    found = NO_LETTERS.sub(" ", (text or "").lower()).strip()
     return found.encode() if any(map(str.isalpha, found)) else b""
 
 
