@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
-from estatelens.operators import correlation, distributions, encoding, linear, prices, profile, segments
+from estatelens.operators import areas, correlation, distributions, encoding, hotspots, linear, prices, profile, segments
 from estatelens.operators.features import clean_districts
 from estatelens.sources.tables import read_districts
 
@@ -197,6 +197,16 @@ def geo_price_grid(spark: SparkSession, data_dir: str, cell: float = distributio
     return distributions.geo_price_grid(read_districts(spark, data_dir), cell)
 
 
+def price_hotspots(spark: SparkSession, data_dir: str, cell: float = 0.25) -> DataFrame:
+    """Grid cells that are dear or cheap together with, or unlike, their surroundings."""
+    return hotspots.price_hotspots(distributions.geo_price_grid(read_districts(spark, data_dir), cell))
+
+
+def market_areas(spark: SparkSession, data_dir: str, radius_km: float = 5.0, min_districts: int = 10) -> DataFrame:
+    """The connected housing area of every district, if it lies in one."""
+    return areas.connected_areas(read_districts(spark, data_dir), S.DISTRICT_KEY, radius_km, min_districts)
+
+
 # --- encodings and model inputs --------------------------------------------
 
 
