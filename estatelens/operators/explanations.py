@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,10 @@ from estatelens.operators.quantiles import exact_quantiles
 from estatelens.session import fresh_location
 
 
+#: Rows that pass the leaves together.
+ROWS_AT_ONCE = 20_000
+
+
 @dataclass
 class Leaf:
     """A leaf with, for each feature on its path, the range of values that leads there
@@ -65,32 +70,55 @@ def forest_leaves(forest: RandomForestRegressionModel) -> list[Leaf]:
     return leaves
 
 
+@cache
+def _sets(m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every set of ``m`` features, and the points and weights that integrate over 0 to 1."""
+    points, weights = np.polynomial.legendre.leggauss(m // 2 + 1)
+    return (np.arange(1 << m)[:, None] >> np.arange(m) & 1).astype(float), (points + 1) / 2, weights / 2
+
+
 def _leaf_table(leaf: Leaf) -> np.ndarray:
     """The leaf's part in the Shapley value of each of its features, for every set of features that agree."""
-    m = len(leaf.features)
-    agrees = (np.arange(1 << m)[:, None] >> np.arange(m) & 1).astype(float)
-    points, weights = np.polynomial.legendre.leggauss(m // 2 + 1)
-    points = (points + 1) / 2
+    agrees, points, weights = _sets(len(leaf.features))
     # Known with probability u, a feature lets a row pass with u * agrees + (1 - u) * share.
     passes = agrees[..., None] * points + leaf.share[None, :, None] * (1 - points)
     others = passes.prod(axis=1, keepdims=True) / passes
-    return (leaf.value * (agrees - leaf.share) * (others @ (weights / 2))).T
+    return np.ascontiguousarray((leaf.value * (agrees - leaf.share) * (others @ weights)).T)
 
 
 def shapley_values(x: np.ndarray, leaves: list[Leaf], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
     """Price and contributions (feature by row) for feature vectors ``x`` (row by feature)."""
     columns = np.ascontiguousarray(x.T)
     price, parts = np.zeros(len(x)), np.zeros(columns.shape)
+    # Neighbouring leaves share most of their path.
+    agrees: dict[tuple, np.ndarray] = {}
     for leaf in leaves:
-        code = np.zeros(len(x), np.int64)
-        for k, (feature, low, high) in enumerate(zip(leaf.features, leaf.low, leaf.high)):
-            code |= ((columns[feature] > low) & (columns[feature] <= high)).astype(np.int64) << k
+        code, old, agrees = np.zeros(len(x), np.int32), agrees, {}
+        for k, at in enumerate(zip(leaf.features, leaf.low.tolist(), leaf.high.tolist())):
+            known = old.get(at)
+            if known is None:
+                feature, low, high = at
+                known = ((columns[feature] > low) & (columns[feature] <= high)).astype(np.int32)
+            agrees[at] = known
+            code += known << k
         price += leaf.value * (code == (1 << len(leaf.features)) - 1)
         for feature, of_code in zip(leaf.features, _leaf_table(leaf)):
-            parts[feature] += of_code[code]
+            parts[feature] += of_code.take(code)
     return price / n_trees, parts / n_trees
 
 
+def _in_runs(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The batches joined to runs of at least ``rows`` rows, save for the last."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pd.concat(waiting)
+            waiting = []
+    if any(map(len, waiting)):
+        yield pd.concat(waiting)
+
+
 def contributions(rows: DataFrame, forest: RandomForestRegressionModel, key: str) -> DataFrame:
     """``key``, predicted_price, base_price and contributions of rows with an array of features.
 
@@ -102,10 +130,9 @@ def contributions(rows: DataFrame, forest: RandomForestRegressionModel, key: str
     shipped = rows.sparkSession.sparkContext.broadcast(leaves)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                price, parts = shapley_values(np.stack(batch["features"]), shipped.value, n_trees)
-                yield pd.DataFrame({key: batch[key], "predicted_price": price, "base_price": base, "contributions": list(parts.T)})
+        for batch in _in_runs(batches, ROWS_AT_ONCE):
+            price, parts = shapley_values(np.stack(batch["features"]), shipped.value, n_trees)
+            yield pd.DataFrame({key: batch[key].to_numpy(), "predicted_price": price, "base_price": base, "contributions": list(parts.T)})
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(key, "features").mapInPandas(run, f"{key} {kind}, predicted_price double, base_price double, contributions array<double>")
