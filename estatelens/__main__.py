@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from estatelens.plans import analysis, history_jobs, reports, scoring, training
-from estatelens.streaming import scoring_stream
+from estatelens.plans import analysis, explanations, history_jobs, model_selection, price_ranges, reports, scoring, training
+from estatelens.streaming import reject_monitor, scoring_stream, visits
 
-MODULES = [analysis, reports, training, scoring, history_jobs, scoring_stream]
+MODULES = [analysis, reports, training, model_selection, explanations, price_ranges, scoring, history_jobs, scoring_stream, reject_monitor, visits]
 
 
 def find_job(name: str):

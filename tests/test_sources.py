@@ -77,6 +77,7 @@ def test_command_line_finds_jobs():
 
     assert find_job("price_stats") is not None
     assert find_job("stream_score") is not None
+    assert all(map(find_job, ["select_price_model", "stream_reject_summary", "user_sessions", "explain_predictions", "price_intervals"]))
     assert find_job("clean_table") is not None
     assert find_job("no_such_job") is None
 
