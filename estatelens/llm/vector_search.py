@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.columns import to_batch
+from estatelens.session import stored
 
 DIMENSIONS_AT_ONCE = 16
 QUERIES_AT_ONCE = 128
@@ -101,7 +102,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     rank (from 1; ties to the smaller vec_id), vec_id and score.
 
     Each pass over the table answers about ``queries_per_pass`` queries, which
-    is all that is ever on the driver or broadcast.
+    is all that is ever on the driver or broadcast: a pass is stored, and its
+    queries are released, before the next one begins.
     """
     spark = vectors.sparkSession
     number = F.col("vector").cast("array<double>")
@@ -111,7 +113,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     asking = sound.where("asks").select("vec_id", "vector")
     passes = -(-asking.count() // queries_per_pass)
     schema = "query_id long, vec_id long, score long"
-    found = spark.createDataFrame([], schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     for turn in range(passes):
         block = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == turn).toArrow().combine_chunks()
         queries = [x for b in block.to_batches() for x in _by_length(b, scale).items()]
@@ -131,6 +134,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
                     scores, ids = (np.concatenate(x) for x in zip(*s.best))
                     yield to_batch(query_id=np.repeat(s.ids, sizes), vec_id=ids, score=scores)
 
-        found = found.union(sound.select("vec_id", "vector").mapInArrow(run, schema))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = sound.select("vec_id", "vector").mapInArrow(run, schema).withColumn("rank", rank)
+        best = best.union(stored(found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")))
+        shipped.destroy()
+    return best
