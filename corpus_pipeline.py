@@ -33,10 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id.  Documents without an id are in no group and stay."""
+    """One document of each SimHash group: the one with the smallest id.
+
+    Of rows that repeat both id and text, one stays.  Documents without an id are
+    in no group; of those with equal texts, one stays.
+    """
     groups = simhash_dedup.near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n_rows")))
+    rows_of = lambda chosen: docs.join(first.where(chosen).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = rows_of("n_rows = 1").union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    repeated = "n_rows > 1"
+    return kept if first.where(repeated).isEmpty() else kept.union(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
