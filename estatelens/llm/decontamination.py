@@ -48,7 +48,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFram
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Case and
     punctuation don't count.  Items of fewer than five words must occur whole;
-    null texts and texts without words neither contain nor are contained.
+    null texts and texts without words neither contain nor are contained, and
+    documents without an id are left out.
     Returns doc_id, item_id, n_shared, n_shingles and containment, a row for each
     pair; rows repeated in either table give one.
     """
@@ -79,5 +80,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFram
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, all columns kept."""
-    return docs.join(leaks(docs, benchmark, share).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item, all columns kept.
+
+    doc_id is a whole number.  Rows without one are judged by their text alone,
+    and rows that share one are judged together.
+    """
+    # A number made of the text stands in for a missing id; ids from 2^62 on are left to these.
+    of_text = F.xxhash64(docs["text"]).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    known = F.coalesce(docs["doc_id"].cast("long"), of_text)
+    found = leaks(docs.select(known.alias("doc_id"), docs["text"]), benchmark, share)
+    leaked = found.select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, known == leaked["leaked"], "left_anti")

@@ -52,3 +52,12 @@ def test_documents_without_id_stay(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "quite another one")], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, text), (0, "quite another one"), (1, text)]
+
+
+def test_identical_rows_leave_one(spark):
+    one, two = "a text of some words that stands twice in this small table", "quite another text that has no id at all"
+    rows = [(1, one, "x"), (1, one, "x"), (1, one, "x"), (2, one, "x"), (3, "the third one stands alone", "x"), (None, two, "x"), (None, two, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_rows string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[4], rows[5], rows[7]]))

@@ -68,3 +68,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert leaks(docs, items).count() == 0 and without_leaks(docs, items).count() == 1
     assert leaks(docs.limit(0), docs.select(docs.doc_id.alias("item_id"), "text")).count() == 0
+
+
+def test_rows_without_id_are_judged_by_text(spark):
+    item = "seven made up words stand in here"
+    rows = [(None, f"before it {item} and after", 1), (None, "a clean text of some other words", 2), (None, None, 3), (5, item, 4), (6, "clean", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, leaked int")
+    clean = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert clean.columns == docs.columns and sorted(r["leaked"] for r in clean.collect()) == [2, 3, 5]
