@@ -29,6 +29,10 @@ from estatelens.operators.encoding import TargetEncoding, target_encode_apply
 from estatelens.session import shuffle_partitions, path_exists
 
 
+#: Rows per task of a fit, and tasks that even a small table may take.
+ROWS_PER_TASK, FEW_TASKS = 500_000, 24
+
+
 @dataclass
 class ForestSettings:
     """Forest hyper-parameters.  The trees are grown on all features (as the
@@ -90,6 +94,16 @@ def deterministic_layout(df: DataFrame, key: str, order: list[str], n_parts: int
     return df.repartition(n_parts, key).sortWithinPartitions(key, *order)
 
 
+def fitting_tasks(rows: DataFrame) -> int:
+    """Number of tasks that fit a model on ``rows``.
+
+    For each node of its trees, every task sends statistics whose size doesn't depend on
+    its rows.  So the tasks follow the rows, and not the partitions that the
+    session's other shuffles need.
+    """
+    return min(shuffle_partitions(rows.sparkSession), max(FEW_TASKS, -(-rows.count() // ROWS_PER_TASK)))
+
+
 def encoded_frame(clean: DataFrame, encoding: TargetEncoding) -> DataFrame:
     """Clean rows with the category column replaced by its encoded value."""
     enc = target_encode_apply(clean, encoding, output="_encoded").drop("is_seen")
@@ -111,7 +125,7 @@ def fit_regressor(rows: DataFrame, feature_names: list[str], regressor: Estimato
     """Fit VectorAssembler + ``regressor`` on ``rows`` (one column per feature)."""
     label = regressor.getLabelCol()
     assembler = VectorAssembler(inputCols=feature_names, outputCol="features", handleInvalid="error")
-    laid_out = deterministic_layout(rows.select(key, *feature_names, label), key, feature_names + [label])
+    laid_out = deterministic_layout(rows.select(key, *feature_names, label), key, feature_names + [label], fitting_tasks(rows))
     laid_out = laid_out.persist()
     try:
         return Pipeline(stages=[assembler, regressor]).fit(laid_out)

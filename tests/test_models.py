@@ -119,3 +119,16 @@ def test_compare_models_laws(spark, sf001):
         r = rows[name]
         assert r["n_train"] + r["n_test"] == n
         assert r["r2"] >= 0.6 and r["rmse"] >= r["mae"]
+
+
+def test_a_fit_takes_tasks_by_its_rows_not_by_the_shuffle_setting(spark, monkeypatch):
+    monkeypatch.setattr(M, "shuffle_partitions", lambda spark: 200)
+    assert M.fitting_tasks(spark.range(1000)) == M.FEW_TASKS
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 10)
+    assert M.fitting_tasks(spark.range(1001)) == 101
+    seen = []
+    whole = M.deterministic_layout
+    monkeypatch.setattr(M, "deterministic_layout", lambda *args: seen.append(whole(*args)) or seen[-1])
+    rows = spark.range(300).selectExpr("id", "double(id) as x", "double(id) as y")
+    M.fit_forest(rows, ["x"], "y", M.ForestSettings(num_trees=2, max_depth=2), "id")
+    assert seen[0].rdd.getNumPartitions() == 30
