@@ -16,12 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from estatelens.llm.columns import to_batch, whole_partition
 
@@ -110,18 +108,6 @@ def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     return runs.repartition("name").mapInArrow(compare, "doc_id long, start long, stop long")
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def cut(text: str, gone) -> str:
-        lines = text.split("\n")
-        stay = np.ones(len(lines), dtype=bool)
-        for start, stop in zip(gone[::2], gone[1::2]):
-            stay[start:stop] = False
-        return "\n".join(line for line, s in zip(lines, stay) if s)
-
-    return pd.Series([t if t is None or g is None else cut(t, g) for t, g in zip(text, gone)], dtype=object)
-
-
 def without_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     """The documents with later repeats of lines deleted, all columns and rows kept.
 
@@ -129,6 +115,12 @@ def without_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     text stays null.
     """
     runs = repeated_lines(docs, window).distinct()
-    gone = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("_gone"))
-    text = _without(docs["text"], gone["_gone"]).alias("text")
-    return docs.join(gone, "doc_id", "left").select([text if c == "text" else docs[c] for c in docs.columns])
+    gone = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
+    # Spark's own functions cut the texts: with a Python worker fed by the join, a task was seen not to end.
+    lines = F.when(F.col("_gone").isNotNull(), F.split(docs["text"], "\n", -1)).alias("_lines")
+    found = docs.join(gone, "doc_id", "left").select(*[docs[c] for c in docs.columns], "_gone", lines)
+    numbers = F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1)
+    cut = F.flatten(F.transform("_gone", lambda run: F.sequence(run["start"], run["stop"] - 1)))
+    stay = F.transform(F.array_except(numbers, cut), lambda i: F.get("_lines", i.cast("int")))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")).alias("text")
+    return found.select([text if c == "text" else F.col(c) for c in docs.columns])

@@ -53,3 +53,10 @@ def test_short_line_repeated_alone(spark):
 
 def test_empty(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_python_worker_is_fed_by_the_join(spark, capsys):
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "two")], "doc_id long, text string")
+    without_repeated_lines(docs).explain()
+    above_join = capsys.readouterr().out.split("Join", 1)[0]
+    assert above_join and "Python" not in above_join
