@@ -117,10 +117,11 @@ def without_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     runs = repeated_lines(docs, window).distinct()
     gone = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
     # Spark's own functions cut the texts: with a Python worker fed by the join, a task was seen not to end.
-    lines = F.when(F.col("_gone").isNotNull(), F.split(docs["text"], "\n", -1)).alias("_lines")
-    found = docs.join(gone, "doc_id", "left").select(*[docs[c] for c in docs.columns], "_gone", lines)
-    numbers = F.sequence(F.lit(0).cast("long"), F.size("_lines").cast("long") - 1)
-    cut = F.flatten(F.transform("_gone", lambda run: F.sequence(run["start"], run["stop"] - 1)))
-    stay = F.transform(F.array_except(numbers, cut), lambda i: F.get("_lines", i.cast("int")))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")).alias("text")
-    return found.select([text if c == "text" else F.col(c) for c in docs.columns])
+    lines = F.when(gone["_gone"].isNotNull(), F.split(docs["text"], "\n", -1))
+    # As a struct, the documents may have columns of any name.
+    found = docs.join(gone, "doc_id", "left").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), gone["_gone"].alias("gone"), lines.alias("lines"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.size("lines").cast("long") - 1)
+    cut = F.flatten(F.transform("gone", lambda run: F.sequence(run["start"], run["stop"] - 1)))
+    stay = F.transform(F.array_except(numbers, cut), lambda i: F.get("lines", i.cast("int")))
+    text = F.when(F.col("lines").isNull(), F.col("doc")["text"]).otherwise(F.array_join(stay, "\n"))
+    return found.select([(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
