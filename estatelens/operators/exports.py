@@ -11,6 +11,14 @@ with more lines than one piece.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +27,7 @@ from estatelens.functions.numeric import currency_text, with_plain_decimal_texts
 from estatelens.functions.text import iso_timestamp_text, report_timestamp_text
 from estatelens.operators.history import newest_first_order
 from estatelens.operators.ordering import number_within_groups
-from estatelens.session import shuffle_partitions, stored
+from estatelens.session import disk_folder, path_exists, shuffle_partitions, stored
 
 EXPORT_FORMATS = ("csv", "json", "txt")
 
@@ -194,6 +202,60 @@ def json_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) ->
     return opening.unionByName(body).unionByName(closing)
 
 
+# How files are written as CSV: values stay as they are, also their spaces.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+
+
+def _folder_name(user: bytes) -> str:
+    """The folder of a user, named as Spark names those of partitioned tables."""
+    text = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", user.decode("utf-8", "replace"))
+    return f"user_email={text or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def write_on_disk(lines: DataFrame, path: str, folder: str, ending: str, lines_per_piece: int, header: str = "") -> None:
+    """Write (user_email, line_no, line) to ``folder``, the place of ``path`` on a disk.
+
+    The layout is that of :func:`write_lines`.  Each task opens its users' files itself:
+    on a disk, Spark's own writers start several processes for each file, which takes far
+    longer than writing a short report.  A file appears when it is whole, and has the same
+    name if its task runs again; ``_SUCCESS`` appears last.  Each file begins with
+    ``header``; a user whose only line is null gets nothing else.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, out, whole = None, None, ""
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                os.replace(out.name, whole)
+
+        for batch in batches:
+            rows = zip(*[column.to_pylist() for column in batch.columns])
+            for at, run in groupby(rows, itemgetter(0, 1)):
+                if at != key:
+                    finish()
+                    place = f"{folder}/{_folder_name(at[0])}"
+                    os.makedirs(place, exist_ok=True)
+                    key, whole = at, f"{place}/part-{at[1]:05d}.{ending}"
+                    out = open(f"{place}/.{uuid.uuid4().hex}", "wb")
+                    out.write(header.encode())
+                out.writelines(line + b"\n" for *_, line in run if line is not None)
+        finish()
+        yield from ()
+
+    os.makedirs(folder)
+    piece = F.floor((F.col("line_no") - 1) / F.lit(lines_per_piece)).cast("long")
+    placed = lines.withColumns({"_user": F.coalesce("user_email", F.lit("")), "_piece": piece})
+    placed = placed.repartitionByRange(shuffle_partitions(spark), "_user", "_piece").sortWithinPartitions("_user", "_piece", "user_email", "line_no")
+    placed = placed.select(F.col("_user").cast("binary"), "_piece", F.col("line").cast("binary"))
+    placed.mapInArrow(write, "done boolean").write.format("noop").mode("overwrite").save()
+    open(f"{folder}/_SUCCESS", "wb").close()
+
+
 # Lines per piece of a very large user's report; smaller reports are one piece.
 LINES_PER_PIECE = 1_000_000
 
@@ -208,6 +270,9 @@ def write_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PI
     lines in order.  No task ever holds more than its share of one user.
     """
     spark = lines.sparkSession
+    folder = disk_folder(spark, path)
+    if folder is not None:
+        return write_on_disk(lines, path, folder, "txt", lines_per_piece)
     piece = F.floor((F.col("line_no") - 1) / F.lit(lines_per_piece)).cast("long")
     (
         lines.withColumn("_piece", piece)
@@ -220,28 +285,36 @@ def write_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PI
     )
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000) -> None:
-    """Write each user's rows as CSV with the titled header row, newest first.
+def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000, users: DataFrame | None = None) -> None:
+    """Write each user's rows as CSV with the titled header row, newest first;
+    those of ``users`` without rows get the header alone.
 
     A user with more than ``rows_per_piece`` rows gets several part files, each
     with the header, whose name order is the order of the rows.
     """
     spark = rows.sparkSession
+    absent = None if users is None else users.join(rows.select("user_email").distinct(), "user_email", "left_anti")
+    folder = disk_folder(spark, path)
+    if folder is not None:
+        line = F.to_csv(F.struct(*CSV_COLUMNS), CSV_OPTIONS).alias("line")
+        lines = rows.select("user_email", F.col("ordinal").alias("line_no"), line)
+        if absent is not None:
+            lines = lines.unionByName(absent.select("user_email", F.lit(1).alias("line_no"), F.lit(None).cast("string").alias("line")))
+        return write_on_disk(lines, path, folder, "csv", rows_per_piece, ",".join(CSV_TITLES) + "\n")
     rows = rows.withColumn("_piece", F.floor((F.col("ordinal") - 1) / F.lit(rows_per_piece)).cast("long"))
     titled = rows.select("user_email", "ordinal", "_piece", *[F.col(c).alias(t) for c, t in zip(CSV_COLUMNS, CSV_TITLES)])
     titled = titled.repartitionByRange(shuffle_partitions(spark), "user_email", "_piece").sortWithinPartitions("user_email", "ordinal")
     _write_csv_files(titled.drop("ordinal", "_piece"), path, "errorifexists", header=True)
+    if absent is not None:
+        # The titles as the only row: Spark writes no header for a user without rows.
+        _write_csv_files(absent.select("user_email", *[F.lit(t).alias(t) for t in CSV_TITLES]), path, "append", header=False)
 
 
 def _write_csv_files(titled: DataFrame, path: str, mode: str, header: bool) -> None:
     (
         titled.write.mode(mode)
         .partitionBy("user_email")
-        .option("header", header)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
+        .options(header=header, **CSV_OPTIONS)
         .csv(path)
     )
 
@@ -264,11 +337,7 @@ def export_history(
     # Formatted once: the write and the returned frame share the stored rows.
     if fmt == "csv":
         rows = stored(csv_rows(log))
-        write_csv(rows, path)
-        if users is not None:
-            absent = users.join(rows.select("user_email").distinct(), "user_email", "left_anti")
-            # The titles as the only row: Spark writes no header for a user without rows.
-            _write_csv_files(absent.select("user_email", *[F.lit(t).alias(t) for t in CSV_TITLES]), path, "append", header=False)
+        write_csv(rows, path, users=users)
         return rows
     lines = stored(json_lines(log, as_of, users) if fmt == "json" else text_lines(log, as_of, users))
     write_lines(lines, path)

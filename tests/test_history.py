@@ -297,3 +297,28 @@ def test_large_user_report_is_written_in_ordered_pieces(spark, scratch):
         assert text == want
         if len(want) <= 500:
             assert len(parts) == 1
+
+
+def test_files_written_on_disk_equal_those_of_spark(spark, scratch, monkeypatch):
+    # Addresses and categories made up for the test.
+    users = ["a/b=c@x.example", "it's@x.example", "plain@x.example", "größe@x.example", ""]
+    odd = ['say "hi", twice', " spaced ", "two\nlines", "", "#1", "back\\slash"]
+    log = spark.createDataFrame(
+        [(f"id{i}", u, dt.datetime(2024, 1, 1, 0, i), (*[float(i)] * 8, odd[i]), 1234.5, i) for u in users for i in range(6)],
+        S.PREDICTION_LOG,
+    )
+    wanted = spark.createDataFrame([(u,) for u in [*users, "new@x.example"]], "user_email string")
+    as_of = F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")
+    written = {}
+    for where in ("disk", "spark"):
+        for fmt in exports.EXPORT_FORMATS:
+            exports.export_history(log, fmt, f"{scratch}/{where}/{fmt}", as_of, wanted)
+            for folder in Path(f"{scratch}/{where}/{fmt}").glob("user_email=*"):
+                files = sorted(folder.glob("part-*"))
+                written[where, fmt, folder.name] = b"".join(f.read_bytes() for f in files), {f.suffix for f in files}
+        # Any other storage is left to Spark's writers.
+        monkeypatch.setattr(exports, "disk_folder", lambda *_: None)
+    on_disk = {k[1:]: v for k, v in written.items() if k[0] == "disk"}
+    assert len(on_disk) == 18 and on_disk == {k[1:]: v for k, v in written.items() if k[0] == "spark"}
+    # One name for each piece, so that a repeated task replaces its own files.
+    assert [f.name for f in Path(f"{scratch}/disk/txt/user_email=plain@x.example").iterdir()] == ["part-00000.txt"]
