@@ -34,7 +34,8 @@ def near_spots(spots: DataFrame, radius_km: float) -> DataFrame:
     for a in AXES:
         around = around.select("*", step.alias("_d")).withColumn(f"c{a}", F.col(f"c{a}") + F.col("_d")).drop("_d")
     km = F.round(great_circle_km(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude")), 3)
-    pairs = here.join(around, [f"c{a}" for a in AXES]).where("a.longitude <> b.longitude or a.latitude <> b.latitude")
+    # Spots take little room in their file but much in memory, so neither side is broadcast.
+    pairs = here.hint("merge").join(around, [f"c{a}" for a in AXES]).where("a.longitude <> b.longitude or a.latitude <> b.latitude")
     return pairs.select("a", "b", km.alias("km")).where(F.col("km") <= radius_km)
 
 
@@ -54,7 +55,7 @@ def connected_areas(rows: DataFrame, key: str, radius_km: float = 5.0, least: in
     pairs = stored(near_spots(spots, radius_km))
     others = pairs.groupBy(F.col("a.spot").alias("spot")).agg(F.sum("b.n").alias("others"))
     core = stored(spots.join(others, "spot", "left").where(F.col("n") + F.coalesce("others", F.lit(0)) >= least).select("spot"))
-    is_core = lambda side: core.select(F.col("spot").alias(f"core_{side}"))
+    is_core = lambda side: core.select(F.col("spot").alias(f"core_{side}")).hint("merge")
     reached = stored(pairs.join(is_core("b"), F.col("b.spot") == F.col("core_b")).join(is_core("a"), F.col("a.spot") == F.col("core_a"), "left"))
     links = reached.where("core_a is not null").select(F.col("core_a").alias("a"), F.col("core_b").alias("b"))
     areas = connected_components(links).withColumnRenamed("node", "spot")

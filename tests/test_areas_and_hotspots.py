@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from estatelens.operators.areas import connected_areas
+from estatelens.operators.areas import connected_areas, near_spots
 from estatelens.operators.hotspots import price_hotspots
 
 
@@ -76,3 +77,12 @@ def test_shuffled_prices_have_no_hotspots(spark):
     same = price_hotspots(spark.createDataFrame([(0, 0, 5.0), (0, 1, 5.0)], shape)).collect()
     assert [(r["local_i"], r["p_value"]) for r in same] == [(None, 1.0)] * 2
     assert price_hotspots(spark.createDataFrame([], shape)).collect() == []
+
+
+def test_spots_are_compared_without_a_broadcast(spark, scratch):
+    rows = spark.range(500).select(F.col("id").alias("spot"), (F.col("id") / 100).alias("longitude"), F.lit(36.0).alias("latitude"))
+    rows.write.parquet(f"{scratch}/spots")
+    pairs = near_spots(spark.read.parquet(f"{scratch}/spots"), 5.0)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    # 0.01 degrees are about 0.9 km here, so a spot has five neighbours on each side.
+    assert pairs.count() == 2 * sum(500 - i for i in range(1, 6))
