@@ -6,12 +6,16 @@ it follows the row, at any other one it takes both branches, weighted by the tra
 each.  Along the path to a leaf, a feature either agrees with the row or not, and has a share
 of the training rows.  The leaf's part in a Shapley value is then an integral of a
 polynomial, which a few points give exactly, so no sets of features are enumerated.
+Neighbouring leaves share most of their path, so their parts are added up in one table
+before rows look them up.
 
 :func:`accumulated_effects` shows how the price moves with one input over the rows as they are.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,8 +30,8 @@ from estatelens.operators.quantiles import exact_quantiles
 from estatelens.session import fresh_location
 
 
-#: Rows that pass the leaves together.
-ROWS_AT_ONCE = 20_000
+#: Rows that pass the leaves together, and cases that a bunch of leaves may tell apart.
+ROWS_AT_ONCE, MOST_CASES = 100_000, 2048
 
 
 @dataclass
@@ -86,24 +90,68 @@ def _leaf_table(leaf: Leaf) -> np.ndarray:
     return np.ascontiguousarray((leaf.value * (agrees - leaf.share) * (others @ weights)).T)
 
 
-def shapley_values(x: np.ndarray, leaves: list[Leaf], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Bunch:
+    """Neighbouring leaves, with the values at which the features on their paths are split."""
+
+    leaves: list[Leaf]
+    edges: dict[int, list[float]]
+
+
+def bunches(leaves: list[Leaf], most_cases: int = MOST_CASES) -> list[Bunch]:
+    """The leaves in bunches whose features can fall between the edges in at most
+    ``most_cases`` ways, so that a row looks up its part in all of them at once."""
+    found: list[Bunch] = []
+    for leaf in leaves:
+        own = {f: {low, high} - {-np.inf, np.inf} for f, low, high in zip(leaf.features, leaf.low.tolist(), leaf.high.tolist())}
+        if found:
+            edges = found[-1].edges
+            joined = edges | {f: sorted({*edges.get(f, ()), *values}) for f, values in own.items()}
+            if math.prod(len(e) + 1 for e in joined.values()) <= most_cases:
+                found[-1].leaves.append(leaf)
+                found[-1].edges = joined
+                continue
+        found.append(Bunch([leaf], {f: sorted(values) for f, values in own.items()}))
+    return found
+
+
+def _bunch_table(bunch: Bunch) -> np.ndarray:
+    """For every case, the bunch's part in the price and in the Shapley value of each of its features."""
+    edges = bunch.edges
+    cells = dict(zip(edges, np.indices([len(e) + 1 for e in edges.values()]).reshape(len(edges), -1)))
+    place = {f: i for i, f in enumerate(edges, 1)}
+    table = np.zeros((len(edges) + 1, math.prod(len(e) + 1 for e in edges.values())))
+    for leaf in bunch.leaves:
+        code = np.zeros(table.shape[1], np.int64)
+        for k, (f, low, high) in enumerate(zip(leaf.features, leaf.low.tolist(), leaf.high.tolist())):
+            cell = cells[f]
+            code += ((cell >= bisect_right(edges[f], low)) & (cell <= bisect_left(edges[f], high))).astype(np.int64) << k
+        table[0] += leaf.value * (code == (1 << len(leaf.features)) - 1)
+        for f, of_code in zip(leaf.features, _leaf_table(leaf)):
+            table[place[f]] += of_code.take(code)
+    return table
+
+
+def shapley_values(x: np.ndarray, bunched: list[Bunch], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
     """Price and contributions (feature by row) for feature vectors ``x`` (row by feature)."""
     columns = np.ascontiguousarray(x.T)
     price, parts = np.zeros(len(x)), np.zeros(columns.shape)
-    # Neighbouring leaves share most of their path.
-    agrees: dict[tuple, np.ndarray] = {}
-    for leaf in leaves:
-        code, old, agrees = np.zeros(len(x), np.int32), agrees, {}
-        for k, at in enumerate(zip(leaf.features, leaf.low.tolist(), leaf.high.tolist())):
-            known = old.get(at)
-            if known is None:
-                feature, low, high = at
-                known = ((columns[feature] > low) & (columns[feature] <= high)).astype(np.int32)
-            agrees[at] = known
-            code += known << k
-        price += leaf.value * (code == (1 << len(leaf.features)) - 1)
-        for feature, of_code in zip(leaf.features, _leaf_table(leaf)):
-            parts[feature] += of_code.take(code)
+    # Neighbouring bunches share most of their edges.
+    cells: dict[tuple, np.ndarray] = {}
+    for bunch in bunched:
+        case, old, cells = np.zeros(len(x), np.int64), cells, {}
+        for f, edges in bunch.edges.items():
+            at = (f, *edges)
+            cell = old.get(at)
+            if cell is None:
+                cell = sum((columns[f] > edge).astype(np.int64) for edge in edges)
+            cells[at] = cell
+            case *= len(edges) + 1
+            case += cell
+        of_price, *of_parts = _bunch_table(bunch)
+        price += of_price.take(case)
+        for f, of_case in zip(bunch.edges, of_parts):
+            parts[f] += of_case.take(case)
     return price / n_trees, parts / n_trees
 
 
@@ -127,7 +175,7 @@ def contributions(rows: DataFrame, forest: RandomForestRegressionModel, key: str
     """
     leaves, n_trees = forest_leaves(forest), forest.getNumTrees
     base = float(sum(leaf.value * leaf.share.prod() for leaf in leaves) / n_trees)
-    shipped = rows.sparkSession.sparkContext.broadcast(leaves)
+    shipped = rows.sparkSession.sparkContext.broadcast(bunches(leaves))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _in_runs(batches, ROWS_AT_ONCE):

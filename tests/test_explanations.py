@@ -61,6 +61,18 @@ def test_shapley_values_equal_all_subsets(spark, small_forest):
             assert row["contributions"][i] == pytest.approx(value, abs=1e-9)
 
 
+def test_neighbouring_leaves_share_a_table(small_forest):
+    leaves = X.forest_leaves(small_forest[0])
+    rows = np.random.default_rng(7).uniform(-1, 10, (200, 4))
+    price, parts = X.shapley_values(rows, X.bunches(leaves, 1), 4)
+    for most_cases in (16, 256, 2048):
+        bunched = X.bunches(leaves, most_cases)
+        assert len(bunched) < len(leaves) and [leaf for b in bunched for leaf in b.leaves] == leaves
+        assert all(math.prod(len(e) + 1 for e in b.edges.values()) <= most_cases for b in bunched if len(b.leaves) > 1)
+        together = X.shapley_values(rows, bunched, 4)
+        assert together[0] == pytest.approx(price) and together[1] == pytest.approx(parts, abs=1e-9)
+
+
 def test_effects_of_a_linear_price(spark):
     rng = np.random.default_rng(5)
     rows = spark.createDataFrame([(float(a), float(b), 7.0) for a, b in rng.normal(size=(500, 2))], "a double, b double, c double")
