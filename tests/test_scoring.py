@@ -114,3 +114,14 @@ def test_clean_stage_counts_missing_keys(spark, sf0001):
     missing = districts.withColumn(S.DISTRICT_KEY, F.when(F.col(S.DISTRICT_KEY) % 2 == 0, F.col(S.DISTRICT_KEY)))
     got = {(r["stage"], r["column_name"]): r["n_null"] for r in profile.null_counts(missing).collect()}
     assert got["clean", S.DISTRICT_KEY] == clean_districts(missing).where(F.col(S.DISTRICT_KEY).isNull()).count() > 0
+
+
+def test_log_has_few_files_for_each_bucket(spark, scratch):
+    # Records made up for the test, spread over many tasks.
+    at = dt.datetime(2025, 3, 1)
+    rows = [(i, f"user{i % 3}@x.example", at, None, 1.0, f"id{i}") for i in range(600)]
+    records = spark.createDataFrame(rows, "request_id long, user_email string, logged_at timestamp_ntz, input_parameters string, predicted_price double, prediction_id string")
+    scoring.in_buckets(records.repartition(16)).write.partitionBy("user_bucket").parquet(f"{scratch}/log")
+    buckets = glob.glob(f"{scratch}/log/user_bucket=*")
+    assert buckets and all(len(glob.glob(f"{b}/part-*")) <= scoring.TASKS_PER_BUCKET for b in buckets)
+    assert spark.read.parquet(f"{scratch}/log").count() == 600
