@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelens.operators import requests as R
 from estatelens.session import fresh_location, path_exists
 from estatelens.sources.tables import read_score_requests
-from estatelens.streaming.scoring_stream import arriving_requests, replay_in_arrival_order
+from estatelens.streaming.scoring_stream import arriving_requests, files_per_trigger, replay_in_arrival_order
 
 VISITS = "user_email string, started_at timestamp_ntz, ended_at timestamp_ntz, n_requests long, n_accepted long, batch long"
 GAP_MINUTES = 30
@@ -102,7 +102,8 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = GAP_M
     """Run the request table through the stream in order of arrival, and return the visits."""
     run = fresh_location(spark, "visits")
     replay_in_arrival_order(read_score_requests(spark, data_dir), f"{run}/arrivals", n_slices)
-    start_visits(spark, f"{run}/arrivals", f"{run}/visits", f"{run}/checkpoint", gap_minutes, 2).awaitTermination()
+    at_once = files_per_trigger(spark, f"{run}/arrivals", n_slices)
+    start_visits(spark, f"{run}/arrivals", f"{run}/visits", f"{run}/checkpoint", gap_minutes, at_once).awaitTermination()
     if not path_exists(spark, f"{run}/visits"):
         return spark.createDataFrame([], VISITS).drop("batch")
     return read_visits(spark, f"{run}/visits")

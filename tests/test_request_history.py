@@ -16,7 +16,7 @@ from estatelens.operators.requests import validate_requests
 from estatelens.plans import scoring
 from estatelens.sources.tables import read_score_requests, read_table
 from estatelens.streaming import visits
-from estatelens.streaming.scoring_stream import replay_in_arrival_order
+from estatelens.streaming.scoring_stream import files_per_trigger, replay_in_arrival_order
 
 START = dt.datetime(2025, 3, 1, 12)
 GOOD = ["-121.5", "37.25", "20", "1000", "200", "600", "250", "4.5"]
@@ -102,6 +102,17 @@ def test_visits_across_batches_and_restarts(spark, scratch):
     assert sorted(map(tuple, visits.read_visits(spark, table).collect())) == want
 
 
+def test_more_files_do_not_mean_more_batches(spark, scratch):
+    requests, _ = made_up_requests(spark, random.Random(5), 250)
+    requests.repartition(12).write.option("maxRecordsPerFile", 5).parquet(f"{scratch}/arrivals")
+    n_files = len(spark.read.parquet(f"{scratch}/arrivals").inputFiles())
+    at_once = files_per_trigger(spark, f"{scratch}/arrivals", 4)
+    assert n_files > 40 and 4 * at_once >= n_files > 4 * (at_once - 1)
+    visits.start_visits(spark, f"{scratch}/arrivals", f"{scratch}/visits", f"{scratch}/ck", max_files_per_trigger=at_once).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/visits").agg(F.max("batch")).first()[0] == 3
+    assert sorted(map(tuple, visits.read_visits(spark, f"{scratch}/visits").collect())) == plain_visits(requests)
+
+
 def test_visits_of_the_request_table(spark, sf0001):
     assert sorted(map(tuple, visits.user_sessions(spark, sf0001).collect())) == plain_visits(read_score_requests(spark, sf0001))
 
