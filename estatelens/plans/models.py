@@ -30,7 +30,7 @@ from estatelens.session import shuffle_partitions, path_exists
 
 
 #: Rows per task of a fit, and tasks that even a small table may take.
-ROWS_PER_TASK, FEW_TASKS = 500_000, 24
+ROWS_PER_TASK, FEW_TASKS = 500_000, 12
 
 
 @dataclass

@@ -132,3 +132,8 @@ def test_a_fit_takes_tasks_by_its_rows_not_by_the_shuffle_setting(spark, monkeyp
     rows = spark.range(300).selectExpr("id", "double(id) as x", "double(id) as y")
     M.fit_forest(rows, ["x"], "y", M.ForestSettings(num_trees=2, max_depth=2), "id")
     assert seen[0].rdd.getNumPartitions() == 30
+
+
+def test_a_small_fit_sends_the_statistics_of_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(M, "shuffle_partitions", lambda spark: 200)
+    assert M.fitting_tasks(spark.range(1000)) <= 12
