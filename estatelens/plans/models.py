@@ -21,7 +21,7 @@ from datetime import UTC, datetime
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas as S
@@ -32,6 +32,9 @@ from estatelens.session import shuffle_partitions, path_exists
 #: Rows per task of a fit, and tasks that even a small table may take.
 ROWS_PER_TASK, FEW_TASKS = 500_000, 12
 
+#: Features that trees split on most, an amount first.
+MAIN_FEATURES = ["median_income", S.CATEGORY, "longitude", "latitude"]
+
 
 @dataclass
 class ForestSettings:
@@ -61,7 +64,8 @@ class ForestSettings:
             subsamplingRate=1.0,
             bootstrap=True,
             maxMemoryInMB=self.max_memory_mb,
-            cacheNodeIds=True,
+            # Kept ids take a number per row and tree, written anew at each level once memory is full.
+            cacheNodeIds=False,
         )
 
 
@@ -87,11 +91,20 @@ class PriceModelBundle:
         return self.settings.get("kind", "random_forest")
 
 
-def deterministic_layout(df: DataFrame, key: str, order: list[str], n_parts: int | None = None) -> DataFrame:
+def deterministic_layout(df: DataFrame, key: str, order: list[str | Column], n_parts: int | None = None) -> DataFrame:
     """Hash-partition by key and sort within partitions, so a seeded fit sees
     the same rows in the same order whatever the input's partitioning."""
     n_parts = n_parts or shuffle_partitions(df.sparkSession)
-    return df.repartition(n_parts, key).sortWithinPartitions(key, *order)
+    return df.repartition(n_parts, key).sortWithinPartitions(*order)
+
+
+def alike_first(main_features: list[str]) -> list[Column]:
+    """Sort order that brings rows together which reach the same nodes of a tree.
+
+    Their statistics then stay in the processor's cache.  The first feature counts in
+    bands, so that the others matter too.
+    """
+    return [F.floor(8 * F.log1p(c)) if i == 0 else F.col(c) for i, c in enumerate(main_features)]
 
 
 def fitting_tasks(rows: DataFrame) -> int:
@@ -116,16 +129,24 @@ def fit_forest(
     label: str = S.LABEL,
     settings: ForestSettings | None = None,
     key: str = S.DISTRICT_KEY,
+    main_features: list[str] = MAIN_FEATURES,
 ) -> PipelineModel:
     """Fit VectorAssembler + forest on ``rows`` (one column per feature)."""
-    return fit_regressor(rows, feature_names, (settings or ForestSettings()).estimator("features", label), key)
+    return fit_regressor(rows, feature_names, (settings or ForestSettings()).estimator("features", label), key, main_features)
+
 
+def fit_regressor(
+    rows: DataFrame, feature_names: list[str], regressor: Estimator, key: str = S.DISTRICT_KEY, main_features: list[str] = MAIN_FEATURES
+) -> PipelineModel:
+    """Fit VectorAssembler + ``regressor`` on ``rows`` (one column per feature).
 
-def fit_regressor(rows: DataFrame, feature_names: list[str], regressor: Estimator, key: str = S.DISTRICT_KEY) -> PipelineModel:
-    """Fit VectorAssembler + ``regressor`` on ``rows`` (one column per feature)."""
+    ``main_features`` are those that trees split on most; they only affect the speed and
+    which rows a forest's random samples hold.
+    """
     label = regressor.getLabelCol()
     assembler = VectorAssembler(inputCols=feature_names, outputCol="features", handleInvalid="error")
-    laid_out = deterministic_layout(rows.select(key, *feature_names, label), key, feature_names + [label], fitting_tasks(rows))
+    order = [*alike_first([c for c in main_features if c in feature_names]), key, *feature_names, label]
+    laid_out = deterministic_layout(rows.select(key, *feature_names, label), key, order, fitting_tasks(rows))
     laid_out = laid_out.persist()
     try:
         return Pipeline(stages=[assembler, regressor]).fit(laid_out)

@@ -137,3 +137,17 @@ def test_a_fit_takes_tasks_by_its_rows_not_by_the_shuffle_setting(spark, monkeyp
 def test_a_small_fit_sends_the_statistics_of_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(M, "shuffle_partitions", lambda spark: 200)
     assert M.fitting_tasks(spark.range(1000)) <= 12
+
+
+def test_fits_keep_no_node_ids_per_row_and_tree():
+    assert not M.ForestSettings().estimator().getCacheNodeIds()
+
+
+def test_rows_that_reach_the_same_nodes_lie_together(spark, monkeypatch):
+    seen, whole = [], M.deterministic_layout
+    monkeypatch.setattr(M, "deterministic_layout", lambda *args: seen.append(whole(*args)) or seen[-1])
+    rows = spark.range(400).select("id", (F.col("id") * 7 % 10).cast("double").alias("median_income"), F.col("id").cast("double").alias("y"))
+    M.fit_forest(rows, ["median_income"], "y", M.ForestSettings(num_trees=2, max_depth=2), "id")
+    for part in seen[0].select("median_income").rdd.glom().collect():
+        incomes = [r[0] for r in part]
+        assert sum(a != b for a, b in zip(incomes, incomes[1:])) < 10
