@@ -105,9 +105,10 @@ def _or_na(text: Column) -> Column:
     return F.coalesce(text, F.lit("N/A"))
 
 
-def text_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
-    """The plain-text report as (user_email, line_no, line): a 7-line header per
-    user (also for those of ``users`` without records), then 14 lines per record."""
+def text_blocks(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
+    """The plain-text report as (user_email, line_no, lines), where line_no is that of
+    the first of ``lines``: a 7-line header per user (also for those of ``users``
+    without records), then 14 lines per record."""
     n = _with_number_texts(numbered_history(log))
 
     def num(name: str) -> Column:
@@ -131,21 +132,23 @@ def text_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) ->
         F.concat(F.lit("Ocean Proximity: "), _or_na(_param(S.CATEGORY))),
         F.lit(""),
     )
-    body = n.select(
-        "user_email",
-        "ordinal",
-        "total",
-        F.posexplode(record).alias("k", "line"),
-    ).select(
-        "user_email",
-        (F.lit(HEADER_LINES) + (F.col("ordinal") - 1) * LINES_PER_RECORD + F.col("k") + 1).cast("int").alias("line_no"),
-        "line",
-    )
-    header = _header_lines(_totals(log, users), as_of)
-    return header.unionByName(body)
+    first = F.lit(HEADER_LINES) + (F.col("ordinal") - 1) * LINES_PER_RECORD + 1
+    body = n.select("user_email", first.cast("int").alias("line_no"), record.alias("lines"))
+    return _header_blocks(_totals(log, users), as_of).unionByName(body)
+
 
+def lines_of(blocks: DataFrame) -> DataFrame:
+    """The single lines of :func:`text_blocks`: user_email, line_no, line."""
+    lines = blocks.select("user_email", F.col("line_no").alias("_first"), F.posexplode("lines").alias("_k", "line"))
+    return lines.select("user_email", (F.col("_first") + F.col("_k")).alias("line_no"), "line")
 
-def _header_lines(totals: DataFrame, as_of: Column) -> DataFrame:
+
+def text_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
+    """The plain-text report as (user_email, line_no, line)."""
+    return lines_of(text_blocks(log, as_of, users))
+
+
+def _header_blocks(totals: DataFrame, as_of: Column) -> DataFrame:
     lines = F.array(
         F.lit(REPORT_TITLE),
         F.lit(HEADER_RULE),
@@ -155,9 +158,7 @@ def _header_lines(totals: DataFrame, as_of: Column) -> DataFrame:
         F.lit(HEADER_RULE),
         F.lit(""),
     )
-    return totals.select("user_email", F.posexplode(lines).alias("k", "line")).select(
-        "user_email", (F.col("k") + 1).cast("int").alias("line_no"), "line"
-    )
+    return totals.select("user_email", F.lit(1).alias("line_no"), lines.alias("lines"))
 
 
 def json_lines(log: DataFrame, as_of: Column, users: DataFrame | None = None) -> DataFrame:
@@ -339,6 +340,11 @@ def export_history(
         rows = stored(csv_rows(log))
         write_csv(rows, path, users=users)
         return rows
-    lines = stored(json_lines(log, as_of, users) if fmt == "json" else text_lines(log, as_of, users))
+    if fmt == "txt":
+        # A record's lines stay together on their way to the file.
+        blocks = stored(text_blocks(log, as_of, users))
+        write_lines(blocks.select("user_email", "line_no", F.array_join("lines", "\n").alias("line")), path)
+        return lines_of(blocks)
+    lines = stored(json_lines(log, as_of, users))
     write_lines(lines, path)
     return lines

@@ -322,3 +322,13 @@ def test_files_written_on_disk_equal_those_of_spark(spark, scratch, monkeypatch)
     assert len(on_disk) == 18 and on_disk == {k[1:]: v for k, v in written.items() if k[0] == "spark"}
     # One name for each piece, so that a repeated task replaces its own files.
     assert [f.name for f in Path(f"{scratch}/disk/txt/user_email=plain@x.example").iterdir()] == ["part-00000.txt"]
+
+
+def test_text_export_hands_on_one_row_per_record(spark, scratch, monkeypatch):
+    written, write = [], exports.write_lines
+    monkeypatch.setattr(exports, "write_lines", lambda lines, path: written.append(lines) or write(lines, path))
+    log = spark.createDataFrame(_log_rows(), S.PREDICTION_LOG)
+    lines = exports.export_history(log, "txt", f"{scratch}/txt")
+    n_users = len({r[1] for r in _log_rows()})
+    assert written[0].count() == n_users + len(_log_rows())
+    assert lines.count() == 7 * n_users + 14 * len(_log_rows())
