@@ -69,3 +69,10 @@ def test_ranges_hold_and_ignore_the_own_price(spark, sf001, scratch):
     # What was saved gives requests a range too.
     bundle, widths = price_ranges.load_range_model(spark, f"{scratch}/ranges/0")
     assert price_ranges.with_range(bundle, widths, clean.limit(5)).where("lower < upper").count() == 5
+
+
+def test_requests_are_judged_once_before_they_are_ranked(spark, sf0001, monkeypatch):
+    seen, number = [], scoring.number_within_groups
+    monkeypatch.setattr(scoring, "number_within_groups", lambda df, *args, **named: seen.append(df) or number(df, *args, **named))
+    scoring.unusual_requests(spark, sf0001)
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
