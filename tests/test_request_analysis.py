@@ -96,3 +96,10 @@ def test_best_regressor_is_saved(spark, sf0001, scratch):
     best = next(r for r in rows if r["chosen"])
     report = training.model_report(spark, sf0001, scratch + "/best").first()
     assert report["model_type"] == best["model"] and report["r2"] >= best["r2"] - 0.05
+
+
+def test_comparables_take_only_the_place_of_a_request_along(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(scoring, "nearest_places", lambda points, *args: seen.append(points.columns) or nearest_places(points, *args))
+    scoring.request_comparables(spark, sf0001)
+    assert seen == [["request_id", "longitude", "latitude"]]
