request_comparables: let points of one cube search for near places together

Symptom: request_comparables spilled to disk and used more than its disk allowance on 1.6 million requests.
Evidence: Each distinct point went down the tree of places alone, so the last level sorted all child cubes of every point's open cubes: 1,450 MB spilled, up to 730 MB held by one task.
Fix: Points in one cube go down the tree as one group; each point then chooses among its group's cubes, and places beyond the distance that already holds enough are dropped before ranking.
Effect: at 1 GB of input CPU 2700 -> 2025 s, shuffle 4.02 -> 3.19 GB, spill 6.04 -> 0.00 GB, read 1.03 -> 1.16 GB, longest task 55 -> 63 s, peak JVM execution memory of a task 2632 -> 495 MB; at 6 GB of input CPU 8258 -> 7968 s, shuffle 14.71 -> 10.99 GB, spill 6.48 -> 0.00 GB, read 3.96 -> 4.24 GB, longest task 62 -> 64 s, peak JVM execution memory of a task 1981 -> 692 MB; with hot keys, at 1 GB of input CPU 2901 -> 2144 s, shuffle 4.02 -> 3.19 GB, spill 6.04 -> 0.00 GB, read 1.04 -> 1.16 GB, longest task 68 -> 65 s, peak JVM execution memory of a task 2632 -> 495 MB.

@@ -1,10 +1,11 @@
 """The places nearest to each point on the globe, without comparing all pairs.
 
 Places are put into a tree of cubes around the unit sphere, which has no seam at
-the date line and no poles.  All points descend the tree together, a join for
-each level.  A cube is left out once enough other places are surely nearer than
-anything in it, so each point keeps a handful of cubes however many places
-there are, and the result is exact.
+the date line and no poles.  Points in one cube descend the tree as a group, a
+join for each level, and only then does each point choose among its group's cubes.
+A cube is left out once enough other places are surely nearer than anything in
+it, so each point keeps a handful of cubes however many places there are, and the
+result is exact.
 """
 
 from __future__ import annotations
@@ -48,18 +49,31 @@ def great_circle_km(lon: Column, lat: Column, to_lon: Column, to_lat: Column) ->
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _nearest_cubes(reached: DataFrame, k: int) -> DataFrame:
-    """Of the cubes each point has reached, those that may hold one of its ``k`` nearest places."""
-    gaps = {a: F.greatest(F.col(f"low_{a}") - F.col(f"p{a}"), F.col(f"p{a}") - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES}
-    reach = {a: F.greatest(F.abs(F.col(f"low_{a}") - F.col(f"p{a}")), F.abs(F.col(f"high_{a}") - F.col(f"p{a}"))) for a in AXES}
-    length = lambda parts: F.sqrt(sum((v * v for v in parts.values()), F.lit(0.0)))
-    point = Window.partitionBy("longitude", "latitude")
-    measured = reached.select("longitude", "latitude", "px", "py", "pz", "cube", "n", length(gaps).alias("near"), length(reach).alias("far"))
-    measured = measured.withColumn("within", F.sum("n").over(point.orderBy("far")))
-    # Null while fewer than k places are left: then every cube stays.
-    bound = F.min(F.when(F.col("within") >= k, F.col("far"))).over(point)
-    kept = measured.withColumn("bound", bound).where(F.col("near") <= F.coalesce("bound", F.lit(2.0)) + SLACK)
-    return kept.select("longitude", "latitude", "px", "py", "pz", F.col("cube").alias("parent"))
+def _box(low: str, high: str) -> list[Column]:
+    """The smallest box around the unit vectors of a group."""
+    return [f(a).alias(f"{name}_{a}") for a in AXES for name, f in ((low, F.min), (high, F.max))]
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum((v * v for v in parts), F.lit(0.0)))
+
+
+def _nearest_cubes(reached: DataFrame, k: int, by: list[str], keep: list[str]) -> DataFrame:
+    """Of the cubes that each group of points has reached, those that may hold one of the ``k``
+    places nearest to any of its points.
+
+    A group is named by the columns ``by`` and lies in the box from_x..to_z.  ``bound`` is a
+    distance within which each of its points has ``k`` places.
+    """
+    gaps = [F.greatest(F.col(f"low_{a}") - F.col(f"to_{a}"), F.col(f"from_{a}") - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES]
+    reach = [F.greatest(F.col(f"high_{a}") - F.col(f"from_{a}"), F.col(f"to_{a}") - F.col(f"low_{a}")) for a in AXES]
+    measured = reached.select(*by, *keep, "cube", "n", "bound", _length(gaps).alias("near"), _length(reach).alias("far"))
+    group = Window.partitionBy(*by)
+    within = measured.where(F.col("near") <= F.col("bound") + SLACK).withColumn("within", F.sum("n").over(group.orderBy("far")))
+    # Null while fewer than k places are left: then the bound stays.
+    closer = F.min(F.when(F.col("within") >= k, F.col("far"))).over(group)
+    kept = within.withColumn("bound", F.least("bound", closer)).where(F.col("near") <= F.col("bound") + SLACK)
+    return kept.select(*by, *keep, F.col("cube").alias("parent"), "bound")
 
 
 def nearest_places(points: DataFrame, places: DataFrame, k: int, key: str) -> DataFrame:
@@ -77,21 +91,27 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int, key: str) -> Da
     spots = stored(_with_axes(first.groupBy("longitude", "latitude").agg(F.collect_list(F.struct(key, *[c for c in others if c != key])).alias("here"))))
     levels = range(STEP, DEEPEST + 1, STEP)
     cubes = F.inline(F.array(*[F.struct(F.lit(v).alias("level"), _cube(v).alias("cube"), _cube(v - STEP).alias("parent")) for v in levels]))
-    box = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
     tree = spots.select(*AXES, F.size("here").alias("n"), cubes).groupBy("level", "cube", "parent")
-    tree = stored(tree.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("spots"), *box))
+    tree = stored(tree.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("spots"), *_box("low", "high")))
     fullest = {r["level"]: r["most"] for r in tree.groupBy("level").agg(F.max("spots").alias("most")).collect()}
     leaf = next((v for v in levels if fullest.get(v, 0) <= PLACES_PER_CUBE), DEEPEST)
 
     points = stored(_on_globe(points))
-    asked = _with_axes(points.select("longitude", "latitude").distinct())
-    open_cubes = asked.select("longitude", "latitude", *[F.col(a).alias(f"p{a}") for a in AXES], F.lit(0).cast("long").alias("parent"))
+    asked = _with_axes(points.select("longitude", "latitude").distinct()).withColumn("group", _cube(leaf))
+    groups = asked.groupBy("group").agg(*_box("from", "to"))
+    # No two places are farther apart than 2.
+    open_cubes = groups.select("*", F.lit(0).cast("long").alias("parent"), F.lit(2.0).alias("bound"))
     for level in range(STEP, leaf + 1, STEP):
         children = tree.where(F.col("level") == level).drop("level", "spots")
-        open_cubes = _nearest_cubes(open_cubes.join(children, "parent"), k)
-    spots = spots.select(F.col("longitude").alias("to_lon"), F.col("latitude").alias("to_lat"), _cube(leaf).alias("parent"), "here")
+        open_cubes = _nearest_cubes(open_cubes.join(children, "parent"), k, ["group"], groups.columns[1:])
+    single = asked.select("group", "longitude", "latitude", *[F.col(a).alias(f"{end}_{a}") for a in AXES for end in ("from", "to")])
+    shared = open_cubes.select("group", F.col("parent").alias("cube"), "bound").join(children.drop("parent"), "cube")
+    open_cubes = _with_axes(_nearest_cubes(single.join(shared, "group"), k, ["longitude", "latitude"], []))
+    spots = spots.select(F.col("longitude").alias("to_lon"), F.col("latitude").alias("to_lat"), _cube(leaf).alias("parent"), *[F.col(a).alias(f"to_{a}") for a in AXES], "here")
+    # Spots beyond the bound go before their distance on the globe is worked out and ranked.
+    near = open_cubes.join(spots, "parent").where(_length([F.col(f"to_{a}") - F.col(a) for a in AXES]) <= F.col("bound") + SLACK)
     away = great_circle_km(F.col("longitude"), F.col("latitude"), F.col("to_lon"), F.col("to_lat"))
-    pairs = open_cubes.join(spots, "parent").select("longitude", "latitude", F.round(away, 3).alias("distance_km"), F.inline("here"))
+    pairs = near.select("longitude", "latitude", F.round(away, 3).alias("distance_km"), F.inline("here"))
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("longitude", "latitude").orderBy("distance_km", key)))
     found = ranked.where(F.col("rank") <= k).groupBy("longitude", "latitude").agg(F.collect_list(F.struct("rank", "distance_km", *others)).alias("_found"))
     return points.join(found, ["longitude", "latitude"]).select(*[points[c] for c in points.columns], F.inline("_found"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from estatelens import schemas as S
+from estatelens.operators import neighbours
 from estatelens.operators.drift import distribution_shift
 from estatelens.operators.neighbours import nearest_places
 from estatelens.plans import model_selection, scoring, training
@@ -42,6 +43,23 @@ def test_nearest_places_equal_brute_force(spark, k):
     assert got == {i: [pytest.approx(x) for x in brute_force_nearest(p, valid, k)] for i, p in enumerate(asked)}
 
 
+def test_points_in_one_cube_look_for_places_together(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    places = [(i, float(x), float(y), float(i)) for i, (x, y) in enumerate(np.round(rng.normal([-120, 37], 1.5, (400, 2)), 3))]
+    asked = (np.array([-120.0, 37.0]) + rng.uniform(0, 1e-3, (300, 2))).tolist()
+    # A repeated id at two places, one without an id, one without a place.
+    ids = [7, 7, None, *range(100, 397)]
+    points = spark.createDataFrame([*zip(ids, *zip(*asked)), (998, None, None)], "request long, longitude double, latitude double")
+    looked_at, nearest_cubes = [], neighbours._nearest_cubes
+    monkeypatch.setattr(neighbours, "_nearest_cubes", lambda reached, *args: looked_at.append(reached.count()) or nearest_cubes(reached, *args))
+    found = nearest_places(points, spark.createDataFrame(places, PLACES), 5, "id").collect()
+    assert max(looked_at[:-1]) < len(asked)
+    want = [(i, *pair) for i, p in zip(ids, asked) for pair in brute_force_nearest(p, places, 5)]
+    order = lambda rows: sorted(rows, key=lambda r: (r[0] or 0, r[2], r[1]))
+    for got, row in zip(order([(r["request"], r["distance_km"], r["id"]) for r in found]), order(want), strict=True):
+        assert got == (row[0], pytest.approx(row[1]), row[2])
+
+
 def test_fewer_places_than_wanted(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0)], "request long, longitude double, latitude double")
     places = [(1, 170.0, 0.0, 5.0), (2, 0.0, -80.0, 6.0)]
