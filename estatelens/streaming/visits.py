@@ -55,15 +55,26 @@ def joined_visits(parts: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFra
     ).drop("_visit")
 
 
-def read_visits(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
-    """The current visits in a table, or those before a batch."""
+def read_visits(spark: SparkSession, table: str, before_batch: int | None = None, since: Column | None = None) -> DataFrame:
+    """The current visits in a table, or those before a batch; with ``since``, only those that end then or later."""
     rows = spark.read.schema(VISITS).parquet(table)
     if before_batch is not None:
         rows = rows.where(F.col("batch") < before_batch)
+    if since is not None:
+        # No row of a visit ends before an earlier one does, so the latest stays if any does.
+        rows = rows.where(F.col("ended_at") >= since)
     latest = F.max_by(F.struct("ended_at", "n_requests", "n_accepted"), "batch").alias("v")
     return rows.groupBy("user_email", "started_at").agg(latest).select("user_email", "started_at", "v.*").where("n_requests > 0")
 
 
+def visit_rows(changed: DataFrame, batch: int) -> DataFrame:
+    """What a batch adds to the table: a row for each changed visit, and one without
+    requests for each earlier visit that now lies inside it."""
+    rows = changed.withColumn("_start", F.explode(F.array_union("starts", F.array("started_at"))))
+    counts = [F.when(F.col("_start") == F.col("started_at"), F.col(c)).otherwise(0).alias(c) for c in ("n_requests", "n_accepted")]
+    return rows.select("user_email", F.col("_start").alias("started_at"), "ended_at", *counts, F.lit(batch).cast("long").alias("batch"))
+
+
 def add_batch(requests: DataFrame, batch: int, table: str, gap_minutes: float = GAP_MINUTES) -> None:
     """Bring the table of visits up to date with requests that it hasn't seen."""
     spark = requests.sparkSession
@@ -76,15 +87,11 @@ def add_batch(requests: DataFrame, batch: int, table: str, gap_minutes: float =
         if path_exists(spark, table):
             gap = F.expr(f"INTERVAL '{int(gap_minutes * 60)}' SECOND")
             at = lambda t: F.lit(t.isoformat()).cast("timestamp_ntz")
-            near = read_visits(spark, table, batch).where((F.col("ended_at") >= at(first) - gap) & (F.col("started_at") <= at(last) + gap))
+            near = read_visits(spark, table, batch, at(first) - gap).where(F.col("started_at") <= at(last) + gap)
             near = near.join(parts.select("user_email").distinct(), "user_email", "left_semi").withColumn("fresh", F.lit(False))
             everything = parts.unionByName(near)
         changed = joined_visits(everything, gap_minutes).where("fresh")
-        # A visit that now lies inside another ends with an empty row.
-        gone = changed.select("user_email", F.explode("starts").alias("_start"), "started_at", "ended_at").where("_start > started_at")
-        gone = gone.select("user_email", F.col("_start").alias("started_at"), "ended_at", F.lit(0).cast("long").alias("n_requests"), F.lit(0).cast("long").alias("n_accepted"))
-        rows = changed.drop("starts", "fresh").unionByName(gone).withColumn("batch", F.lit(batch).cast("long"))
-        rows.write.mode("append").parquet(table)
+        visit_rows(changed, batch).write.mode("append").parquet(table)
     finally:
         parts.unpersist()
 

@@ -96,12 +96,25 @@ def test_visits_across_batches_and_restarts(spark, scratch):
         visits.start_visits(spark, source, table, checkpoint, max_files_per_trigger=2).awaitTermination()
     want = plain_visits(requests)
     assert sorted(map(tuple, visits.read_visits(spark, table).collect())) == want
+    middle = START + dt.timedelta(days=2)
+    assert sorted(map(tuple, visits.read_visits(spark, table, since=F.lit(middle.isoformat()).cast("timestamp_ntz")).collect())) == [v for v in want if v[2] >= middle]
     # A batch written again after a failure changes nothing.
     last = spark.read.parquet(table).agg(F.max("batch")).first()[0]
     spark.read.parquet(table).where(F.col("batch") == last).write.mode("append").parquet(table)
     assert sorted(map(tuple, visits.read_visits(spark, table).collect())) == want
 
 
+def test_changed_visits_are_worked_out_once(spark):
+    at = lambda minutes: START + dt.timedelta(minutes=minutes)
+    # A late request joins two visits; one of user b begins alone.
+    parts = [("a", at(0), at(10), 2, 1, False), ("a", at(50), at(60), 3, 3, False), ("a", at(30), at(30), 1, 0, True), ("b", at(5), at(5), 1, 1, True)]
+    changed = visits.joined_visits(spark.createDataFrame(parts, "user_email string, started_at timestamp_ntz, ended_at timestamp_ntz, n_requests long, n_accepted long, fresh boolean"))
+    rows = visits.visit_rows(changed, 4)
+    assert sorted(map(tuple, rows.collect())) == [("a", at(0), at(60), 6, 4, 4), ("a", at(50), at(60), 0, 0, 4), ("b", at(5), at(5), 1, 1, 4)]
+    windows = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert windows(rows) == windows(changed) > 0
+
+
 def test_more_files_do_not_mean_more_batches(spark, scratch):
     requests, _ = made_up_requests(spark, random.Random(5), 250)
     requests.repartition(12).write.option("maxRecordsPerFile", 5).parquet(f"{scratch}/arrivals")
