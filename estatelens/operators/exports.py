@@ -71,7 +71,10 @@ def numbered_history(log: DataFrame) -> DataFrame:
 
 
 def _totals(log: DataFrame, users: DataFrame | None) -> DataFrame:
-    """Records per user; with ``users``, theirs alone, 0 for those without records."""
+    """Records per user; with ``users``, theirs alone, 0 for those without records.
+    Users that are counted already (total) stay as they are."""
+    if users is not None and "total" in users.columns:
+        return users.select("user_email", "total")
     totals = log.groupBy("user_email").agg(F.count(F.lit(1)).alias("total"))
     if users is None:
         return totals
@@ -294,7 +297,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_piece: int = 1_000_000, users
     with the header, whose name order is the order of the rows.
     """
     spark = rows.sparkSession
-    absent = None if users is None else users.join(rows.select("user_email").distinct(), "user_email", "left_anti")
+    absent = None if users is None else _totals(rows, users).where("total = 0")
     folder = disk_folder(spark, path)
     if folder is not None:
         line = F.to_csv(F.struct(*CSV_COLUMNS), CSV_OPTIONS).alias("line")
@@ -328,11 +331,12 @@ def export_history(
 
     ``users`` (a table with user_email) limits the export to these users.  Those
     without records get a file too: the header alone, with a count of 0 where
-    the format has one.
+    the format has one.  If it also has each user's ``total`` of records, each user
+    must be in it once and ``log`` must hold their records alone.
     """
     check_format(fmt)
     as_of = as_of if as_of is not None else F.localtimestamp()
-    if users is not None:
+    if users is not None and "total" not in users.columns:
         users = stored(users.select("user_email").where("user_email is not null").distinct())
         log = log.join(users, "user_email", "left_semi").select(log.columns)
     # Formatted once: the write and the returned frame share the stored rows.

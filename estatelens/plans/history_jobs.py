@@ -99,15 +99,16 @@ def history_report_delivery(
     log = read_prediction_log(spark, data_dir).join(users, "user_email", "left_semi")
     # Numbered once for all report types.
     log = stored(exports.numbered_history(log))
-    for fmt in report_types:
-        exports.export_history(log, fmt, f"{path}/{fmt}", as_of, users)
     totals = log.groupBy("user_email").agg(
         F.count(F.lit(1)).alias("n"), F.min("logged_at").alias("oldest_at"), F.max("logged_at").alias("newest_at")
     )
+    # Counted once, for all report types and the list.
+    total = F.coalesce("n", F.lit(0)).cast("long").alias("total")
+    users = stored(users.join(totals, "user_email", "left").select("user_email", total, "oldest_at", "newest_at"))
+    for fmt in report_types:
+        exports.export_history(log, fmt, f"{path}/{fmt}", as_of, users)
     types = F.explode(F.lit(list(report_types))).alias("report_type")
-    return users.join(totals, "user_email", "left").select(
-        "user_email", types, F.coalesce("n", F.lit(0)).cast("long").alias("total_predictions"), "oldest_at", "newest_at"
-    )
+    return users.select("user_email", types, F.col("total").alias("total_predictions"), "oldest_at", "newest_at")
 
 
 def prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:

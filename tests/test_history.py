@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas as S
 from estatelens.operators import exports, history, requests
 from estatelens.operators.ordering import number_within_groups
+from estatelens.plans import history_jobs
 from estatelens.sources import legacy_logs
 from estatelens.sources.tables import read_log_files, read_prediction_log, read_score_requests
 from test_functions import python_parse
@@ -332,3 +333,33 @@ def test_text_export_hands_on_one_row_per_record(spark, scratch, monkeypatch):
     n_users = len({r[1] for r in _log_rows()})
     assert written[0].count() == n_users + len(_log_rows())
     assert lines.count() == 7 * n_users + 14 * len(_log_rows())
+
+
+def test_delivered_reports_count_records_once(spark, scratch, monkeypatch):
+    # Addresses made up for the test: repeated, in another case, empty, missing, without records, without requests.
+    at = lambda day: dt.datetime(2024, 1, day)
+    asked = ["a@x.example", "a@x.example", "A@x.example", "", None, "new@x.example"]
+    record = lambda i, user, day: (f"id{i}", user, day and at(day), None, 1.0, i)
+    logged = [record(1, "a@x.example", 3), record(1, "a@x.example", 3), record(2, "a@x.example", 1), record(3, "a@x.example", None),
+              record(4, "A@x.example", None), record(5, "", 2), record(6, None, 4), record(7, "other@x.example", 5)]
+    requests = [(i, user, at(1), at(1), *["1"] * 8, "INLAND") for i, user in enumerate(asked)]
+    spark.createDataFrame(requests, S.SCORE_REQUESTS).write.parquet(f"{scratch}/score_requests.parquet")
+    spark.createDataFrame(logged, S.PREDICTION_LOG).write.parquet(f"{scratch}/prediction_log.parquet")
+    plans, totals = [], exports._totals
+
+    def seen(log, users):
+        found = totals(log, users)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(exports, "_totals", seen)
+    listed = history_jobs.history_report_delivery(spark, scratch, f"{scratch}/reports").collect()
+    want = {"a@x.example": (4, at(1), at(3)), "A@x.example": (1, None, None), "": (1, at(2), at(2)), "new@x.example": (0, None, None)}
+    assert sorted(map(tuple, listed)) == sorted(((u, fmt, *v) for u, v in want.items() for fmt in exports.EXPORT_FORMATS), key=lambda r: r[:2])
+    assert len(plans) == 3 and not any("Aggregate" in p or "Join" in p for p in plans)
+    for user, (n, *_) in want.items():
+        text = {fmt: (Path(scratch, "reports", fmt, exports._folder_name(user.encode())) / f"part-00000.{fmt if fmt == 'csv' else 'txt'}").read_text() for fmt in exports.EXPORT_FORMATS}
+        assert len(text["csv"].splitlines()) == 1 + n
+        assert json.loads(text["json"])["total_predictions"] == n == len(json.loads(text["json"])["predictions"])
+        assert f"Total Predictions: {n}\n" in text["txt"] and text["txt"].count("PREDICTION #") == n
+    assert all(len(list(Path(scratch, "reports", fmt).glob("user_email=*"))) == len(want) for fmt in exports.EXPORT_FORMATS)
